@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tsrefinery.plans import catalog, observations, population, serving
+from pyspark.sql import functions as F
+
+from tsrefinery.plans import catalog, history, observations, population, quality, refresh, serving, statistics, sync
+from tsrefinery.session import run_dir, shared_dir
 from tsrefinery.sources.tables import read_table
 
 HEADLINE_SERIES = "PQS0100010000000"
+AS_OF = "2025-06-30 00:00:00"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -172,3 +176,288 @@ def sector_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
 def sector_series_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Series per sector including sub-sectors."""
     return catalog.sector_series_rollup(_dim(spark, root), _t(spark, root, "sectors"))
+
+
+# -- star model pieces -------------------------------------------------------------------
+
+def _fact(spark: SparkSession, root: str) -> DataFrame:
+    return observations.clean_observations(_t(spark, root, "observations"))
+
+
+def _pop(spark: SparkSession, root: str) -> DataFrame:
+    return population.current_population(_t(spark, root, "population"))
+
+
+def fact_with_population(spark: SparkSession, root: str) -> DataFrame:
+    """Every current observation with its year's national population."""
+    return serving.fact_with_population(_fact(spark, root), _pop(spark, root))
+
+
+def enriched_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Current observations with label, code texts, period name and population."""
+    periods = catalog.code_list_texts(_t(spark, root, "code_lists"), "period", "period", "period_text")
+    return serving.enriched_fact(_fact(spark, root), _dim(spark, root), periods, _pop(spark, root))
+
+
+def sector_measure_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Annual figures summarised per sector, measure and year."""
+    return serving.sector_measure_year_summary(_fact(spark, root), _dim(spark, root))
+
+
+def series_dimension_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The series dimension as it stood at ``as_of``."""
+    return _dim(spark, root, as_of)
+
+
+def best_year_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The best-year report as it read at ``as_of``, before later revisions and catalogue changes."""
+    obs = _t(spark, root, "observations").filter(F.col("landed_at") <= F.lit(as_of).cast("timestamp"))
+    return serving.best_year(observations.clean_observations(obs), _dim(spark, root, as_of))
+
+
+# -- quality checks ------------------------------------------------------------------------
+
+def bronze_expectation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and key rule, passing and failing raw rows."""
+    return quality.bronze_expectation_report(_t(spark, root, "observations"))
+
+
+def drop_failing_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows passing every key rule, unchanged."""
+    kept, _report = quality.drop_failing_observations(_t(spark, root, "observations"))
+    return kept
+
+
+def cast_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows trimmed and typed, unreadable numbers as NULL."""
+    return quality.cast_observations(_t(spark, root, "observations"))
+
+
+def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Texts that do not parse as numbers, per file and column."""
+    return quality.cast_failure_report(_t(spark, root, "observations"))
+
+
+def quarantine_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that break a rule, labelled with the rules."""
+    _clean, bad = quality.quarantine_observations(_t(spark, root, "observations"))
+    return bad
+
+
+def duplicate_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys repeated inside a file and whether the repeats disagree."""
+    return quality.duplicate_key_conflicts(_t(spark, root, "observations"))
+
+
+def file_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One quality line per landed data file."""
+    return quality.file_quality_report(_t(spark, root, "observations"))
+
+
+def orphan_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Observed series missing from the catalogue."""
+    return quality.orphan_observations(_t(spark, root, "observations"), _t(spark, root, "series"))
+
+
+def series_coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Declared against observed year span per catalogue series."""
+    return quality.series_coverage_check(_t(spark, root, "observations"), _t(spark, root, "series"))
+
+
+# -- history ---------------------------------------------------------------------------------
+
+def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch in which an observation's value changed."""
+    return history.observation_revisions(_t(spark, root, "observations"))
+
+
+def default_snapshot_pair(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The two latest full republications (older first), else the two latest files."""
+    raw = _t(spark, root, "observations")
+    picked = history.latest_files(raw, ".AllData").collect()
+    if len(picked) < 2:
+        picked = history.latest_files(raw).collect()
+    names = [r["file_name"] for r in picked]
+    if len(names) == 1:
+        names = names * 2
+    return names[1], names[0]
+
+
+def snapshot_diff(spark: SparkSession, root: str, file_a: str | None = None, file_b: str | None = None) -> DataFrame:
+    """Keys added, removed or changed between two landed files."""
+    if file_a is None or file_b is None:
+        file_a, file_b = default_snapshot_pair(spark, root)
+    return history.snapshot_diff(_t(spark, root, "observations"), file_a, file_b)
+
+
+def replace_fact_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after the latest full republication, with later batches merged on top."""
+    raw = _t(spark, root, "observations")
+    full = history.latest_files(raw, ".AllData", 1).collect()
+    if not full:
+        return history.replace_fact_snapshot(raw, None, None)
+    return history.replace_fact_snapshot(raw, full[0]["file_name"], full[0]["landed_at"])
+
+
+def series_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of every series catalogue version."""
+    return history.series_scd2(_t(spark, root, "series"))
+
+
+# -- sync ------------------------------------------------------------------------------------
+
+def _listed(spark: SparkSession, root: str) -> DataFrame:
+    return sync.listed_names(_t(spark, root, "listing_pages"))
+
+
+def extract_listing_names(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sorted file names linked from the current listing pages."""
+    return sync.extract_listing_names(_t(spark, root, "listing_pages"))
+
+
+def plan_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Skip or fetch per listed remote file."""
+    return sync.plan_fetch(
+        _listed(spark, root), _t(spark, root, "remote_files"), _t(spark, root, "manifest_entries"),
+        _t(spark, root, "landed_files"),
+    )
+
+
+def plan_removals(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked files the remote folder no longer lists."""
+    return sync.plan_removals(_listed(spark, root), _t(spark, root, "manifest_entries"), _t(spark, root, "landed_files"))
+
+
+def advance_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest after a sync."""
+    manifest = _t(spark, root, "manifest_entries")
+    return sync.advance_manifest(manifest, plan_fetch(spark, root), plan_removals(spark, root))
+
+
+def land_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The landing zone after a sync, with stand-in payloads for fetched files."""
+    plan = plan_fetch(spark, root)
+    fetched = plan.filter(F.col("action") == "fetch").select(
+        "name", sync.stand_in_payload(F.col("name"), F.col("remote_version")).alias("content")
+    )
+    landed = _t(spark, root, "landed_files")
+    population_doc = spark.range(1).select(F.encode(F.lit("population"), "UTF-8").alias("content"))
+    return sync.land_payloads(landed, fetched, plan_removals(spark, root), population_doc)
+
+
+def landing_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Sync action and next manifest entry of every known name."""
+    return sync.landing_sync(
+        _listed(spark, root), _t(spark, root, "remote_files"), _t(spark, root, "manifest_entries"),
+        _t(spark, root, "landed_files"),
+    )
+
+
+def sync_restart(spark: SparkSession, root: str) -> DataFrame:
+    """The plan of a re-run after a stop between landing payloads and writing the manifest."""
+    return sync.sync_restart(
+        _listed(spark, root), _t(spark, root, "remote_files"), _t(spark, root, "manifest_entries"),
+        _t(spark, root, "landed_files"),
+    )
+
+
+def listing_link_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing page, links caught and missed by the strict name pattern."""
+    return sync.listing_link_audit(_t(spark, root, "listing_pages"))
+
+
+# -- merges and serving views that write -------------------------------------------------------
+
+def file_order(raw: DataFrame) -> list[str]:
+    """File names in the order they first appear in the input (one name per landed file)."""
+    first = raw.select("file_name", F.monotonically_increasing_id().alias("pos")).groupBy("file_name").agg(
+        F.min("pos").alias("pos")
+    )
+    return [r["file_name"] for r in first.orderBy("pos").collect()]
+
+
+def upsert_fact_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the landed batches one file at a time into a keyed fact table and return the table.
+
+    Each merge writes a new version of the table to the shared folder and the next merge
+    reads it back, so lineage stays one merge long and a stopped run resumes from the
+    last written version; re-applying a batch changes nothing.
+    """
+    raw = _t(spark, root, "observations")
+    folder = run_dir(spark, "fact")
+    fact = history.fact_rows(raw.limit(0))
+    for i, name in enumerate(file_order(raw)):
+        merged = history.merge_batch(fact, raw.filter(F.col("file_name") == name))
+        merged.write.parquet(f"{folder}/v{i:06d}")
+        fact = spark.read.parquet(f"{folder}/v{i:06d}")
+    return fact
+
+
+def warehouse_layout(spark: SparkSession, landing: str | None = None) -> refresh.Layout:
+    """The default layout: tables under ``<shared>/tsrefinery/warehouse``."""
+    base = f"{shared_dir(spark)}/tsrefinery"
+    return refresh.Layout(landing=landing or f"{base}/landing", warehouse=f"{base}/warehouse")
+
+
+def _publish(spark: SparkSession, root: str) -> refresh.Layout:
+    layout = warehouse_layout(spark)
+    refresh.write_star_from_tables(
+        spark, layout, _t(spark, root, "observations"), _t(spark, root, "series"), _t(spark, root, "measures"),
+        _t(spark, root, "sectors"), _t(spark, root, "code_lists"), _t(spark, root, "population"),
+    )
+    return layout
+
+
+def publish_serving_views(spark: SparkSession, root: str) -> DataFrame:
+    """Write the star tables and store the three answer queries as views over them."""
+    layout = _publish(spark, root)
+    return refresh.publish_serving_views(spark, layout, HEADLINE_SERIES)
+
+
+def serving_view_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each published serving view."""
+    layout = _publish(spark, root)
+    refresh.publish_serving_views(spark, layout, HEADLINE_SERIES)
+    return refresh.serving_view_counts(spark, layout)
+
+
+# -- statistics ---------------------------------------------------------------------------------
+
+def series_trend_slope(spark: SparkSession, root: str) -> DataFrame:
+    """Linear trend of each series' annual figures."""
+    return statistics.series_trend_slope(_t(spark, root, "observations"))
+
+
+def approx_distinct_series_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct series per landed file."""
+    return statistics.approx_distinct_series_per_file(_t(spark, root, "observations"))
+
+
+def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each series' current values."""
+    return statistics.approx_value_quantiles(_t(spark, root, "observations"))
+
+
+def approx_top_revised_series(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most revised series."""
+    return statistics.top_revised_series(history.observation_revisions(_t(spark, root, "observations")), 20)
+
+
+def sample_observations_per_series(spark: SparkSession, root: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """Up to ``k`` current observations of every series, seeded."""
+    return statistics.sample_per_series(_t(spark, root, "observations"), k, seed)
+
+
+def value_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Observations and revisions scored against each series' normal quarter-to-quarter moves."""
+    return statistics.value_anomaly_model(_t(spark, root, "observations"))
+
+
+def series_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next four quarters of every series from trend and quarter effects."""
+    return statistics.series_forecast(_t(spark, root, "observations"))
+
+
+def series_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Series grouped by the shape of their history, with measure and sector codes."""
+    return statistics.series_clustering(_t(spark, root, "observations"), _t(spark, root, "series"))

@@ -98,6 +98,12 @@ def code_list_lookup(code_lists: DataFrame, list_name: str, code: str = "code",
     return rows.filter(F.col(code).isNotNull()).groupBy(code).agg(F.min(text).alias(text))
 
 
+def code_list_texts(code_lists: DataFrame, list_name: str, code: str, text: str) -> DataFrame:
+    """One code list as ``(code, text)`` by trimmed code, keeping the text as written (smallest)."""
+    rows = code_lists.filter(F.col("list_name") == list_name).select(strip_spaces("code").alias(code), F.col("text"))
+    return rows.filter(F.col(code).isNotNull()).groupBy(code).agg(F.min("text").alias(text))
+
+
 def clean_lookups(measures: DataFrame, sectors: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Long form ``(lookup, code, text)`` of the measure, sector and seasonal lists, trimmed."""
     m = measures.select(F.lit("measure").alias("lookup"), strip_spaces("measure_code").alias("code"),
@@ -227,3 +233,117 @@ def sector_series_rollup(dim: DataFrame, sectors: DataFrame) -> DataFrame:
     return own_in_tree.join(totals, own_in_tree.sector_code == totals.ancestor).select(
         "sector_code", F.col("n").cast("bigint").alias("own_series"), F.col("total_series").cast("bigint")
     )
+
+
+# -- reference SQL (DuckDB dialect, over the raw tables) ------------------------------------
+
+# Current catalogue row per trimmed id, the three de-duplicated lookups and the labelled
+# dimension, as CTEs (``cat``, ``m``, ``s``, ``z``, ``dim``) to be placed after ``WITH``.
+SERIES_DIMENSION_CTES = """
+cat AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT trim(series_id, ' ') AS series_id, trim(sector_code, ' ') AS sector_code, trim(class_code, ' ') AS class_code,
+           trim(measure_code, ' ') AS measure_code, trim(duration_code, ' ') AS duration_code,
+           trim(seasonal, ' ') AS seasonal_code, trim(base_year, ' ') AS base_year, trim(begin_year, ' ') AS begin_year,
+           trim(end_year, ' ') AS end_year,
+           row_number() OVER (PARTITION BY trim(series_id, ' ')
+                              ORDER BY landed_at DESC, trim(measure_code, ' ') NULLS LAST, trim(sector_code, ' ') NULLS LAST,
+                                       trim(seasonal, ' ') NULLS LAST, trim(class_code, ' ') NULLS LAST,
+                                       trim(duration_code, ' ') NULLS LAST, trim(base_year, ' ') NULLS LAST,
+                                       trim(begin_year, ' ') NULLS LAST, trim(end_year, ' ') NULLS LAST) AS rn
+    FROM series WHERE series_id IS NOT NULL) WHERE rn = 1
+),
+m AS (
+  SELECT code AS measure_code, text AS measure_text FROM (
+    SELECT trim(measure_code, ' ') AS code, trim(measure_text, ' ') AS text,
+           row_number() OVER (PARTITION BY trim(measure_code, ' ')
+                              ORDER BY TRY_CAST(sort_sequence AS INTEGER) NULLS LAST, trim(measure_text, ' ') NULLS LAST) AS rn
+    FROM measures WHERE measure_code IS NOT NULL) WHERE rn = 1
+),
+s AS (
+  SELECT code AS sector_code, text AS sector_name FROM (
+    SELECT trim(sector_code, ' ') AS code, trim(sector_name, ' ') AS text,
+           row_number() OVER (PARTITION BY trim(sector_code, ' ')
+                              ORDER BY TRY_CAST(sort_sequence AS INTEGER) NULLS LAST, trim(sector_name, ' ') NULLS LAST) AS rn
+    FROM sectors WHERE sector_code IS NOT NULL) WHERE rn = 1
+),
+z AS (
+  SELECT trim(code, ' ') AS seasonal_code, min(trim(text, ' ')) AS seasonal_text
+  FROM code_lists WHERE list_name = 'seasonal' AND code IS NOT NULL GROUP BY 1
+),
+dim AS (
+  SELECT c.series_id, concat_ws(' - ', m.measure_text, s.sector_name, z.seasonal_text) AS series_label,
+         c.sector_code, s.sector_name, c.measure_code, m.measure_text, c.seasonal_code, z.seasonal_text,
+         c.class_code, c.duration_code
+  FROM cat c LEFT JOIN m USING (measure_code) LEFT JOIN s USING (sector_code) LEFT JOIN z USING (seasonal_code)
+)"""
+
+BUILD_SERIES_DIMENSION_SQL = "WITH " + SERIES_DIMENSION_CTES + "\nSELECT * FROM dim"
+
+CLEAN_SERIES_SQL = """
+SELECT trim(series_id, ' ') AS series_id, trim(sector_code, ' ') AS sector_code, trim(class_code, ' ') AS class_code,
+       trim(measure_code, ' ') AS measure_code, trim(duration_code, ' ') AS duration_code, trim(seasonal, ' ') AS seasonal_code
+FROM series WHERE series_id IS NOT NULL
+"""
+
+CLEAN_LOOKUPS_SQL = """
+SELECT 'measure' AS lookup, trim(measure_code, ' ') AS code, trim(measure_text, ' ') AS text FROM measures
+UNION ALL SELECT 'sector', trim(sector_code, ' '), trim(sector_name, ' ') FROM sectors
+UNION ALL SELECT 'seasonal', trim(code, ' '), trim(text, ' ') FROM code_lists WHERE list_name = 'seasonal'
+"""
+
+UNMATCHED_LOOKUP_CODES_SQL = "WITH " + SERIES_DIMENSION_CTES + """
+SELECT 'measure' AS lookup, measure_code AS code, count(*) AS series FROM cat
+WHERE measure_code IS NOT NULL AND measure_code NOT IN (SELECT trim(measure_code, ' ') FROM measures
+                                                        WHERE measure_code IS NOT NULL) GROUP BY 1, 2
+UNION ALL
+SELECT 'sector', sector_code, count(*) FROM cat
+WHERE sector_code IS NOT NULL AND sector_code NOT IN (SELECT trim(sector_code, ' ') FROM sectors
+                                                      WHERE sector_code IS NOT NULL) GROUP BY 1, 2
+UNION ALL
+SELECT 'seasonal', seasonal_code, count(*) FROM cat
+WHERE seasonal_code IS NOT NULL AND seasonal_code NOT IN (SELECT trim(code, ' ') FROM code_lists
+                                                          WHERE list_name = 'seasonal' AND code IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+LABEL_COLLISIONS_SQL = "WITH " + SERIES_DIMENSION_CTES + """
+SELECT series_label, count(DISTINCT series_id) AS series_count FROM dim
+WHERE series_label IS NOT NULL AND series_label <> ''
+GROUP BY 1 HAVING count(DISTINCT series_id) >= 2
+"""
+
+SERIES_DIMENSION_AS_OF_SQL = BUILD_SERIES_DIMENSION_SQL.replace(
+    "FROM series WHERE series_id IS NOT NULL",
+    "FROM series WHERE series_id IS NOT NULL AND landed_at <= TIMESTAMP '2025-06-30 00:00:00'",
+)
+
+# The sector tree by recursion: parent is the nearest earlier row with a smaller level.
+SECTOR_TREE_CTES = """
+nodes AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT trim(sector_code, ' ') AS sector_code, trim(sector_name, ' ') AS sector_name,
+           TRY_CAST(display_level AS INTEGER) AS lvl, TRY_CAST(sort_sequence AS INTEGER) AS seq,
+           row_number() OVER (PARTITION BY trim(sector_code, ' ')
+                              ORDER BY TRY_CAST(sort_sequence AS INTEGER) NULLS LAST, trim(sector_name, ' ')) AS rn
+    FROM sectors WHERE sector_code IS NOT NULL) WHERE rn = 1
+),
+parents AS (
+  SELECT n.sector_code, n.sector_name,
+         (SELECT p.sector_code FROM nodes p WHERE p.seq < n.seq AND p.lvl < n.lvl
+          ORDER BY p.seq DESC LIMIT 1) AS parent_code
+  FROM nodes n
+),
+RECURSIVE_MARKER"""
+
+SECTOR_HIERARCHY_PATHS_SQL = "WITH RECURSIVE " + SECTOR_TREE_CTES.replace("RECURSIVE_MARKER", """
+walk AS (
+  SELECT sector_code, parent_code AS anc, sector_code AS path, 0 AS depth, sector_code AS root_code
+  FROM parents
+  UNION ALL
+  SELECT w.sector_code, p.parent_code, p.sector_code || '/' || w.path, w.depth + 1, p.sector_code
+  FROM walk w JOIN parents p ON w.anc = p.sector_code
+)""") + """
+SELECT p.sector_code, p.sector_name, p.parent_code, CAST(w.depth AS INTEGER) AS depth, w.root_code, w.path
+FROM parents p JOIN walk w ON w.sector_code = p.sector_code AND w.anc IS NULL
+"""

@@ -21,6 +21,74 @@ KEY = ("series_id", "year", "period")
 QUARTERS = ("Q01", "Q02", "Q03", "Q04")
 PERIODS = ("Q01", "Q02", "Q03", "Q04", "Q05")
 
+# Reference SQL (DuckDB dialect, over the raw ``observations`` table) for the parsing and
+# current-observation rules; the oracle queries of this module build on it.
+PARSED_OBSERVATIONS_SQL = r"""
+parsed AS (
+  SELECT file_name,
+         trim(series_id, ' ') AS series_id,
+         CASE WHEN regexp_full_match(trim(year, ' '), '[0-9]+') THEN TRY_CAST(trim(year, ' ') AS INTEGER) END AS year,
+         trim(period, ' ') AS period,
+         CASE WHEN regexp_full_match(trim(value, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(value, ' ') AS DOUBLE) END AS value,
+         trim(footnote_codes, ' ') AS footnote_codes,
+         landed_at
+  FROM observations
+),
+keyed AS (
+  SELECT * FROM parsed WHERE series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL
+)"""
+
+CURRENT_OBSERVATIONS_SQL = "WITH " + PARSED_OBSERVATIONS_SQL + r""",
+current_obs AS (
+  SELECT series_id, year, period, value, footnote_codes, file_name, landed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, year, period
+                                 ORDER BY landed_at DESC, value DESC NULLS LAST,
+                                          footnote_codes ASC NULLS FIRST, file_name ASC NULLS FIRST) AS rn
+    FROM keyed) WHERE rn = 1
+)
+"""
+
+LATEST_OBSERVATIONS_SQL = CURRENT_OBSERVATIONS_SQL + "SELECT * FROM current_obs"
+
+CLEAN_OBSERVATIONS_SQL = CURRENT_OBSERVATIONS_SQL + (
+    "SELECT series_id, year, period, value, footnote_codes FROM current_obs"
+)
+
+CAST_OBSERVATIONS_SQL = "WITH " + PARSED_OBSERVATIONS_SQL + " SELECT * FROM parsed"
+
+QUARTERLY_SUMS_SQL = CURRENT_OBSERVATIONS_SQL + """
+SELECT series_id, year, sum(value) AS summed_value, CAST(count(*) AS INTEGER) AS quarters,
+       CAST(count(value) AS INTEGER) AS valued_quarters
+FROM current_obs WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04')
+GROUP BY series_id, year
+"""
+
+ANNUAL_AVERAGE_CONSISTENCY_SQL = CURRENT_OBSERVATIONS_SQL + """
+SELECT series_id, year, max(value) FILTER (WHERE period = 'Q05') AS annual_value,
+       avg(value) FILTER (WHERE period <> 'Q05') AS quarter_mean,
+       max(value) FILTER (WHERE period = 'Q05') - avg(value) FILTER (WHERE period <> 'Q05') AS difference
+FROM current_obs
+WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04', 'Q05') AND value IS NOT NULL
+GROUP BY series_id, year
+HAVING count(*) = 5
+"""
+
+OBSERVATION_FOOTNOTES_SQL = CURRENT_OBSERVATIONS_SQL + """,
+codes AS (
+  SELECT DISTINCT series_id, year, period, trim(c, ' ') AS footnote_code
+  FROM (SELECT series_id, year, period, unnest(string_split(footnote_codes, ',')) AS c
+        FROM current_obs WHERE footnote_codes IS NOT NULL)
+  WHERE trim(c, ' ') <> ''
+),
+texts AS (
+  SELECT trim(code, ' ') AS footnote_code, min(text) AS footnote_text
+  FROM code_lists WHERE list_name = 'footnote' AND code IS NOT NULL GROUP BY 1
+)
+SELECT c.series_id, c.year, c.period, c.footnote_code, t.footnote_text
+FROM codes c LEFT JOIN texts t USING (footnote_code)
+"""
+
 CURRENT_ORDER = (
     F.col("landed_at").desc(),
     F.col("value").desc_nulls_last(),

@@ -105,3 +105,56 @@ def population_trend_forecast(raw: DataFrame) -> DataFrame:
         F.col("next_year").cast("int").alias("next_year"),
         (F.col("intercept") + F.col("slope") * F.col("next_year")).alias("forecast"),
     )
+
+
+# -- reference SQL (DuckDB dialect, over the raw ``population`` table) ----------------------
+
+CURRENT_POPULATION_CTE = """
+cur_pop AS (
+  SELECT year, population, nation FROM (
+    SELECT TRY_CAST(trim(year, ' ') AS INTEGER) AS year, CAST(trunc(population) AS BIGINT) AS population, nation,
+           row_number() OVER (PARTITION BY TRY_CAST(trim(year, ' ') AS INTEGER)
+                              ORDER BY fetched_at DESC, population DESC) AS rn
+    FROM population
+    WHERE nation = 'United States' AND regexp_full_match(trim(year, ' '), '[0-9]+') AND population IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+LATEST_POPULATION_CTE = """
+latest_pop AS (
+  SELECT nation_id, nation, year, population, fetched_at FROM (
+    SELECT id_nation AS nation_id, nation, TRY_CAST(trim(year, ' ') AS INTEGER) AS year,
+           CAST(trunc(population) AS BIGINT) AS population, fetched_at,
+           row_number() OVER (PARTITION BY id_nation, TRY_CAST(trim(year, ' ') AS INTEGER)
+                              ORDER BY fetched_at DESC, population DESC) AS rn
+    FROM population
+    WHERE id_nation IS NOT NULL AND regexp_full_match(trim(year, ' '), '[0-9]+') AND population IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+CLEAN_POPULATION_SQL = "WITH " + CURRENT_POPULATION_CTE + " SELECT * FROM cur_pop"
+
+LATEST_POPULATION_SQL = "WITH " + LATEST_POPULATION_CTE + " SELECT * FROM latest_pop"
+
+POPULATION_STATS_SQL = "WITH " + CURRENT_POPULATION_CTE + """
+SELECT avg(population) AS mean_population, stddev_samp(population) AS stddev_population
+FROM cur_pop WHERE year BETWEEN 2013 AND 2018
+"""
+
+POPULATION_STATS_BY_NATION_SQL = "WITH " + LATEST_POPULATION_CTE + """
+SELECT nation_id, count(*) AS years, avg(population) AS mean_population, stddev_samp(population) AS stddev_population
+FROM latest_pop WHERE year BETWEEN 2013 AND 2018 GROUP BY nation_id
+"""
+
+POPULATION_GAPS_SQL = "WITH " + CURRENT_POPULATION_CTE + """
+SELECT CAST(y AS INTEGER) AS year
+FROM (SELECT unnest(range(min(year), max(year) + 1)) AS y FROM cur_pop HAVING count(*) > 0)
+WHERE y NOT IN (SELECT year FROM cur_pop)
+"""
+
+POPULATION_TREND_FORECAST_SQL = "WITH " + LATEST_POPULATION_CTE + """
+SELECT nation_id, count(*) AS years, regr_slope(population, year) AS slope,
+       regr_intercept(population, year) AS intercept, CAST(max(year) + 1 AS INTEGER) AS next_year,
+       regr_intercept(population, year) + regr_slope(population, year) * (max(year) + 1) AS forecast
+FROM latest_pop GROUP BY nation_id HAVING count(DISTINCT year) >= 2
+"""

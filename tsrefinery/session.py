@@ -14,18 +14,21 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        try:
-            conf = spark.conf.get("spark.checkpoint.dir", None)
-        except Exception:  # pragma: no cover - conf lookups differ between deployments
-            conf = None
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    return conf.rstrip("/")
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A local session without either (a developer machine, a test) gets a fresh private
+    folder, registered as its checkpoint dir; on a cluster the setting is required.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="tsrefinery-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir() or folder
+    return folder.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
