@@ -193,7 +193,8 @@ def sector_tree(sectors: DataFrame) -> DataFrame:
     for lv in sorted(levels):
         below = F.last(F.when(F.col("level") < lv, F.col("sector_code")), ignorenulls=True).over(w)
         parent = F.when(F.col("level") == lv, below).otherwise(parent)
-    tree = nodes.withColumn("parent_code", parent)
+    # A row without a sort position has no earlier rows, so it is a root.
+    tree = nodes.withColumn("parent_code", F.when(F.col("sort_key").isNotNull(), parent))
 
     links = tree.select(F.col("sector_code").alias("anc"), F.col("parent_code").alias("anc_parent"))
     cur = tree.select(

@@ -31,11 +31,13 @@ FACT_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes", "lande
 # Merge order of the keyed fact: later landing wins, then the greater value (NULL last),
 # then the smaller footnote text (NULL first).  A total order on rows makes merging
 # associative and idempotent, so batches can be re-applied or applied in any grouping.
-MERGE_ORDER = (
-    F.col("landed_at").desc(),
-    F.col("value").desc_nulls_last(),
-    F.col("footnote_codes").asc_nulls_first(),
-)
+def merge_order() -> list[Column]:
+    """Order of competing rows of one key in the merged fact; the first wins."""
+    return [
+        F.col("landed_at").desc(),
+        F.col("value").desc_nulls_last(),
+        F.col("footnote_codes").asc_nulls_first(),
+    ]
 
 
 def batch_values(raw: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def replace_fact_snapshot(raw: DataFrame, full_file: str | None, full_landed_at:
 
 def fact_rows(raw: DataFrame) -> DataFrame:
     """Raw lines as keyed fact rows ready to merge: parsed, keys present, one per key."""
-    return latest_per_key(keyed_observations(raw), KEY, MERGE_ORDER).select(*FACT_COLUMNS)
+    return latest_per_key(keyed_observations(raw), KEY, merge_order()).select(*FACT_COLUMNS)
 
 
 def merge_batch(fact: DataFrame, batch: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def merge_batch(fact: DataFrame, batch: DataFrame) -> DataFrame:
     same moment with a greater value); new keys are inserted and keys absent from the
     batch stay.  Re-applying a batch returns the same table.
     """
-    return latest_per_key(fact.select(*FACT_COLUMNS).unionByName(fact_rows(batch)), KEY, MERGE_ORDER)
+    return latest_per_key(fact.select(*FACT_COLUMNS).unionByName(fact_rows(batch)), KEY, merge_order())
 
 
 def series_versions(series: DataFrame, attributes: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ shuffle stays balanced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsrefinery.functions import parse_decimal, parse_digits_int, strip_spaces
@@ -89,12 +89,14 @@ SELECT c.series_id, c.year, c.period, c.footnote_code, t.footnote_text
 FROM codes c LEFT JOIN texts t USING (footnote_code)
 """
 
-CURRENT_ORDER = (
-    F.col("landed_at").desc(),
-    F.col("value").desc_nulls_last(),
-    F.col("footnote_codes").asc_nulls_first(),
-    F.col("file_name").asc_nulls_first(),
-)
+def current_order() -> list[Column]:
+    """Order in which a key's rows compete; the first row is the current one."""
+    return [
+        F.col("landed_at").desc(),
+        F.col("value").desc_nulls_last(),
+        F.col("footnote_codes").asc_nulls_first(),
+        F.col("file_name").asc_nulls_first(),
+    ]
 
 
 def parse_observations(raw: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def current_observations(raw: DataFrame) -> DataFrame:
 
     Columns: series_id, year, period, value, footnote_codes, file_name, landed_at.
     """
-    cur = latest_per_key(keyed_observations(raw), KEY, CURRENT_ORDER)
+    cur = latest_per_key(keyed_observations(raw), KEY, current_order())
     return cur.select("series_id", "year", "period", "value", "footnote_codes", "file_name", "landed_at")
 
 

@@ -14,7 +14,11 @@ from tsrefinery.functions import is_digits, strip_spaces
 from tsrefinery.operators import filter_range, latest_per_key, mean_stddev
 
 NATION = "United States"
-_FETCH_ORDER = (F.col("fetched_at").desc(), F.col("population").desc())
+
+
+def _fetch_order() -> list:
+    """Later fetch first, then the greater population."""
+    return [F.col("fetched_at").desc(), F.col("population").desc()]
 
 
 def _usable(raw: DataFrame) -> DataFrame:
@@ -25,7 +29,7 @@ def _usable(raw: DataFrame) -> DataFrame:
 def current_population(raw: DataFrame, nation: str = NATION) -> DataFrame:
     """One row per year for one nation (matched exactly): year int, population bigint, nation."""
     rows = _usable(raw.filter(F.col("nation") == F.lit(nation)))
-    best = latest_per_key(rows, ["year_int"], _FETCH_ORDER)
+    best = latest_per_key(rows, ["year_int"], _fetch_order())
     return best.select(
         F.col("year_int").alias("year"),
         F.col("population").cast("bigint").alias("population"),
@@ -41,7 +45,7 @@ def clean_population(raw: DataFrame, nation: str = NATION) -> DataFrame:
 def latest_population(raw: DataFrame) -> DataFrame:
     """Latest known population per nation id and year across all fetched documents."""
     rows = _usable(raw.filter(F.col("id_nation").isNotNull()))
-    best = latest_per_key(rows, ["id_nation", "year_int"], _FETCH_ORDER)
+    best = latest_per_key(rows, ["id_nation", "year_int"], _fetch_order())
     return best.select(
         F.col("id_nation").alias("nation_id"),
         "nation",

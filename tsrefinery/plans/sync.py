@@ -234,7 +234,7 @@ WITH l AS (
   FROM listing_pages
 )
 SELECT page_id, status_code, len(links) AS links, len(strict) AS strict_matches,
-       len(list_filter(links, x ->
+       len(list_filter(links, lambda x:
            starts_with(string_split(regexp_extract(x, '(?i)href="([^"]*)"', 1), '/')[-1], 'pq.')
            AND NOT ends_with(regexp_extract(x, '(?i)href="([^"]*)"', 1), '/')
            AND NOT regexp_full_match(x, 'HREF="[^"]*/pq\.([^"/]+)"'))) AS missed,
