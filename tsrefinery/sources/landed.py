@@ -151,8 +151,10 @@ def read_population_records(spark: SparkSession, paths: str | Sequence[str]) ->
 
 def scan_text_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Each file as one text row ``(file_name, content)``."""
-    df = spark.read.option("wholetext", "true").text(_paths(paths))
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    df = spark.read.format("binaryFile").load(_paths(paths))
+    return df.select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), F.decode("content", "UTF-8").alias("content")
+    )
 
 
 def count_json_records(docs: DataFrame, json_col: str = "content", field: str = "data") -> DataFrame:
