@@ -175,7 +175,13 @@ def build_star(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     code_lists = seasonal.select(F.lit("seasonal").alias("list_name"), F.col(seasonal.columns[0]).alias("code"),
                                  F.col(seasonal.columns[1]).alias("text"))
     dim = catalog.build_series_dimension(raw_series, measures, sectors, code_lists)
-    fact = _table(spark, layout.cleaned_db, "clean_data").select("series_id", "year", "period", "value", "footnote_codes")
+    # Sorted by key inside each file, so Parquet row-group statistics let a query for one
+    # series skip the rest of the fact.
+    fact = (
+        _table(spark, layout.cleaned_db, "clean_data")
+        .select("series_id", "year", "period", "value", "footnote_codes")
+        .sortWithinPartitions(*observations.KEY)
+    )
     ref = _table(spark, layout.cleaned_db, "clean_population").select("year", "population")
     return {"dim_series": dim, "fact_observations": fact, "ref_population": ref}
 
