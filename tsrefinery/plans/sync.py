@@ -241,3 +241,35 @@ SELECT page_id, status_code, len(links) AS links, len(strict) AS strict_matches,
        len(list_distinct(names)) AS distinct_names
 FROM l
 """
+
+
+class ListingFetchError(RuntimeError):
+    """The latest fetch of a listing page failed; syncing now could drop tracked files."""
+
+
+def run_sync(spark, state_root: str, pages: DataFrame, remote: DataFrame, manifest: DataFrame, landed: DataFrame,
+             fetch, population_doc: DataFrame, landing_prefix: str = LANDING_PREFIX) -> dict[str, str]:
+    """Carry out one sync and return the folders of the next landing snapshot and manifest.
+
+    ``fetch`` maps the rows to fetch ``(name, remote_version)`` to ``(name, content)``.
+    The run stops before writing anything when the latest fetch of a listing url failed.
+    The next landing zone is written first as a new snapshot (the old one stays intact),
+    and the next manifest last, so a run that stops early fetches again next time.
+    """
+    import uuid
+
+    latest = pages.withColumn(
+        "__r", F.row_number().over(Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc()))
+    ).filter(F.col("__r") == 1)
+    failed = [r["url"] for r in latest.filter(F.col("status_code") != 200).select("url").limit(20).collect()]
+    if failed:
+        raise ListingFetchError(f"listing fetch failed for: {', '.join(failed)}")
+    listed = listed_names(pages)
+    plan = plan_fetch(listed, remote, manifest, landed, landing_prefix)
+    removals = plan_removals(listed, manifest, landed, landing_prefix=landing_prefix)
+    fetched = fetch(plan.filter(F.col("action") == "fetch").select("name", "remote_version"))
+    run = uuid.uuid4().hex
+    out = {"landing": f"{state_root.rstrip('/')}/landing/v-{run}", "manifest": f"{state_root.rstrip('/')}/manifest/v-{run}"}
+    land_payloads(landed, fetched, removals, population_doc, landing_prefix).write.parquet(out["landing"])
+    advance_manifest(manifest, plan, removals).write.parquet(out["manifest"])
+    return out
