@@ -182,6 +182,10 @@ def test_no_python_in_plans_and_top_one_limited_before_shuffle(spark, data_root)
     assert "Python" not in plan and "ArrowEval" not in plan
     latest = jobs.latest_observations(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in latest
+    one = jobs.series_with_population(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "StringContains(series_id" in one
+    stats = jobs.population_stats(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(nation,United States)" in stats
 
 
 def test_approximate_answers_stay_within_their_bounds(spark, data_root):

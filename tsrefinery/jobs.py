@@ -73,8 +73,16 @@ def series_best_year(spark: SparkSession, root: str) -> DataFrame:
 def series_with_population(
     spark: SparkSession, root: str, series_id: str = HEADLINE_SERIES, period: str = "Q01"
 ) -> DataFrame:
-    """One series and period by year with the national population."""
-    fact = observations.clean_observations(_t(spark, root, "observations"))
+    """One series and period by year with the national population.
+
+    A raw id or period that trims to the wanted one contains it, so the scan gets an extra
+    ``contains`` filter, which Parquet evaluates against column dictionaries to skip row
+    groups without the series before any parsing.
+    """
+    raw = _t(spark, root, "observations").filter(
+        F.col("series_id").contains(series_id) & F.col("period").contains(period)
+    )
+    fact = observations.clean_observations(raw)
     pop = population.current_population(_t(spark, root, "population"))
     return serving.series_with_population(fact, pop, series_id, period)
 
