@@ -273,3 +273,47 @@ def run_sync(spark, state_root: str, pages: DataFrame, remote: DataFrame, manife
     land_payloads(landed, fetched, removals, population_doc, landing_prefix).write.parquet(out["landing"])
     advance_manifest(manifest, plan, removals).write.parquet(out["manifest"])
     return out
+
+LANDING_SYNC_SQL = LISTED_NAMES_SQL + """,
+fx AS (
+  SELECT l.name, r.last_modified AS remote_version,
+         CASE WHEN r.last_modified IS NOT DISTINCT FROM m.version
+                   AND EXISTS (SELECT 1 FROM landed_files f WHERE f.path = '/landing/ts/pq/' || l.name)
+              THEN 'skip' ELSE 'fetch' END AS action
+  FROM listed l LEFT JOIN remote_files r USING (name) LEFT JOIN manifest_entries m USING (name)
+),
+removed AS (
+  SELECT name FROM manifest_entries WHERE starts_with(name, 'pq.') AND name NOT IN (SELECT name FROM listed)
+),
+nxt AS (
+  SELECT name, remote_version AS version FROM fx WHERE action = 'fetch'
+  UNION ALL
+  SELECT name, version FROM manifest_entries
+  WHERE name NOT IN (SELECT name FROM fx WHERE action = 'fetch') AND name NOT IN (SELECT name FROM removed)
+),
+names AS (
+  SELECT name FROM listed UNION SELECT name FROM manifest_entries UNION SELECT name FROM landed_files
+)
+SELECT n.name,
+       coalesce(fx.action, CASE WHEN n.name IN (SELECT name FROM removed) THEN 'remove' END, 'none') AS action,
+       nxt.version AS next_version, nxt.name IS NOT NULL AS tracked
+FROM names n LEFT JOIN fx USING (name) LEFT JOIN nxt USING (name)
+"""
+
+SYNC_RESTART_SQL = LISTED_NAMES_SQL + """,
+first AS (
+  SELECT l.name,
+         CASE WHEN r.last_modified IS NOT DISTINCT FROM m.version
+                   AND EXISTS (SELECT 1 FROM landed_files f WHERE f.path = '/landing/ts/pq/' || l.name)
+              THEN 'skip' ELSE 'fetch' END AS action
+  FROM listed l LEFT JOIN remote_files r USING (name) LEFT JOIN manifest_entries m USING (name)
+),
+now_landed AS (
+  SELECT path FROM landed_files UNION SELECT '/landing/ts/pq/' || name FROM first WHERE action = 'fetch'
+)
+SELECT l.name,
+       CASE WHEN r.last_modified IS NOT DISTINCT FROM m.version
+                 AND EXISTS (SELECT 1 FROM now_landed f WHERE f.path = '/landing/ts/pq/' || l.name)
+            THEN 'skip' ELSE 'fetch' END AS action
+FROM listed l LEFT JOIN remote_files r USING (name) LEFT JOIN manifest_entries m USING (name)
+"""
