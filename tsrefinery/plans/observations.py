@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsrefinery.functions import parse_decimal, parse_digits_int, strip_spaces
+from tsrefinery.functions import parse_decimal, parse_digits_int, parse_signed_int, strip_spaces
 from tsrefinery.operators import latest_per_key
 
 KEY = ("series_id", "year", "period")
@@ -55,7 +55,9 @@ CLEAN_OBSERVATIONS_SQL = CURRENT_OBSERVATIONS_SQL + (
     "SELECT series_id, year, period, value, footnote_codes FROM current_obs"
 )
 
-CAST_OBSERVATIONS_SQL = "WITH " + PARSED_OBSERVATIONS_SQL + " SELECT * FROM parsed"
+CAST_OBSERVATIONS_SQL = "WITH " + PARSED_OBSERVATIONS_SQL.replace(
+    "regexp_full_match(trim(year, ' '), '[0-9]+')", "regexp_full_match(trim(year, ' '), '[+-]?[0-9]+')"
+) + " SELECT * FROM parsed"
 
 QUARTERLY_SUMS_SQL = CURRENT_OBSERVATIONS_SQL + """
 SELECT series_id, year, sum(value) AS summed_value, CAST(count(*) AS INTEGER) AS quarters,
@@ -99,12 +101,15 @@ def current_order() -> list[Column]:
     ]
 
 
-def parse_observations(raw: DataFrame) -> DataFrame:
-    """Trim and type raw observation rows; unreadable numbers become NULL, nothing is dropped."""
+def parse_observations(raw: DataFrame, signed_year: bool = False) -> DataFrame:
+    """Trim and type raw observation rows; unreadable numbers become NULL, nothing is dropped.
+
+    The year must be digits only, or digits with an optional sign when ``signed_year``.
+    """
     return raw.select(
         "file_name",
         strip_spaces("series_id").alias("series_id"),
-        parse_digits_int("year").alias("year"),
+        (parse_signed_int("year") if signed_year else parse_digits_int("year")).alias("year"),
         strip_spaces("period").alias("period"),
         parse_decimal("value").alias("value"),
         strip_spaces("footnote_codes").alias("footnote_codes"),
@@ -114,8 +119,10 @@ def parse_observations(raw: DataFrame) -> DataFrame:
 
 def keyed_observations(raw: DataFrame) -> DataFrame:
     """Parsed rows with all three key columns present."""
-    parsed = parse_observations(raw)
-    return parsed.filter(F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("period").isNotNull())
+    # Trimming keeps NULL and non-NULL apart, so the id and period tests run on the raw
+    # columns, where Parquet can apply them; only the year needs parsing first.
+    present = raw.filter(F.col("series_id").isNotNull() & F.col("period").isNotNull())
+    return parse_observations(present).filter(F.col("year").isNotNull())
 
 
 def current_observations(raw: DataFrame) -> DataFrame:
