@@ -253,3 +253,18 @@ def test_run_sync_writes_manifest_last_and_second_run_fetches_nothing(spark, tmp
         [(2, "u", T0 + dt.timedelta(days=1), 503, "")], pages.schema))
     with pytest.raises(sync.ListingFetchError):
         sync.run_sync(spark, str(tmp_path), failed_pages, remote, manifest, landed_df, fetch, population_doc)
+
+
+def test_trim_and_cast_columns(spark):
+    from pyspark.errors import PySparkException
+
+    from tsrefinery.operators import cast_columns, trim_columns
+
+    # Made-up rows for the test: a padded number, a dash and an empty text.
+    df = spark.createDataFrame([(" 12 ", "x"), ("-", "y"), ("", "z")], "a string, b string")
+    trimmed = trim_columns(df, ["a"])
+    assert [r["a"] for r in trimmed.collect()] == ["12", "-", ""]
+    assert [r["a"] for r in cast_columns(trimmed, {"a": "int"}, on_error="null").collect()] == [12, None, None]
+    if spark.conf.get("spark.sql.ansi.enabled") == "true":
+        with pytest.raises(PySparkException):
+            cast_columns(trimmed, {"a": "int"}).collect()

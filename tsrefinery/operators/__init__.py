@@ -2,6 +2,7 @@
 
 from tsrefinery.operators.relational import (
     attach_label,
+    cast_columns,
     count_rows,
     filter_equals,
     filter_in,
@@ -12,12 +13,14 @@ from tsrefinery.operators.relational import (
     project_rename,
     sort_by,
     sum_by_key,
+    trim_columns,
 )
 from tsrefinery.operators.ranking import dedupe_by_key, latest_per_key, top_per_group
 from tsrefinery.operators.quality import expect_or_drop, expect_warn, rule_failures
 
 __all__ = [
     "attach_label",
+    "cast_columns",
     "count_rows",
     "dedupe_by_key",
     "expect_or_drop",
@@ -34,4 +37,5 @@ __all__ = [
     "sort_by",
     "sum_by_key",
     "top_per_group",
+    "trim_columns",
 ]

@@ -182,3 +182,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         rows.append((rel or "/", st.getPath().getName(), int(st.getLen())))
     schema = "path string, name string, length bigint"
     return spark.createDataFrame(rows, schema)
+
+
+def scan_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files present in a landing zone: path (relative to ``root``), name and length."""
+    return list_files(spark, root)

@@ -32,3 +32,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, root: str, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
     """Several tables at once, keyed by name."""
     return {n: read_table(spark, root, n) for n in names}
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table or view by (qualified) name."""
+    return spark.table(name)
