@@ -348,3 +348,19 @@ walk AS (
 SELECT p.sector_code, p.sector_name, p.parent_code, CAST(w.depth AS INTEGER) AS depth, w.root_code, w.path
 FROM parents p JOIN walk w ON w.sector_code = p.sector_code AND w.anc IS NULL
 """
+
+SECTOR_SERIES_ROLLUP_SQL = "WITH RECURSIVE " + SERIES_DIMENSION_CTES + "," + SECTOR_TREE_CTES.replace(
+    "RECURSIVE_MARKER",
+    """
+up AS (
+  SELECT sector_code AS leaf, sector_code AS node FROM parents
+  UNION ALL
+  SELECT u.leaf, p.parent_code FROM up u JOIN parents p ON u.node = p.sector_code WHERE p.parent_code IS NOT NULL
+),
+own AS (SELECT sector_code, count(*) AS n FROM dim GROUP BY sector_code)""",
+) + """
+SELECT p.sector_code, coalesce(o.n, 0) AS own_series,
+       (SELECT coalesce(sum(o2.n), 0) FROM up u JOIN own o2 ON o2.sector_code = u.leaf WHERE u.node = p.sector_code)
+         AS total_series
+FROM parents p LEFT JOIN own o USING (sector_code)
+"""
