@@ -317,3 +317,25 @@ SELECT l.name,
             THEN 'skip' ELSE 'fetch' END AS action
 FROM listed l LEFT JOIN remote_files r USING (name) LEFT JOIN manifest_entries m USING (name)
 """
+
+LAND_PAYLOADS_SQL = LISTED_NAMES_SQL + """,
+fx AS (
+  SELECT l.name, r.last_modified AS remote_version
+  FROM listed l LEFT JOIN remote_files r USING (name) LEFT JOIN manifest_entries m USING (name)
+  WHERE NOT (r.last_modified IS NOT DISTINCT FROM m.version
+             AND EXISTS (SELECT 1 FROM landed_files f WHERE f.path = '/landing/ts/pq/' || l.name))
+),
+removed AS (
+  SELECT '/landing/ts/pq/' || name AS path FROM manifest_entries
+  WHERE starts_with(name, 'pq.') AND name NOT IN (SELECT name FROM listed)
+),
+new_files AS (
+  SELECT '/landing/ts/pq/' || name AS path, encode(name || '|' || coalesce(remote_version, '')) AS content FROM fx
+  UNION ALL
+  SELECT '/landing/population/population.json', encode('population')
+)
+SELECT path, CAST(octet_length(content) AS BIGINT) AS length, content FROM new_files
+UNION ALL
+SELECT path, CAST(octet_length(content) AS BIGINT), content FROM landed_files
+WHERE path NOT IN (SELECT path FROM new_files) AND path NOT IN (SELECT path FROM removed)
+"""
