@@ -268,3 +268,22 @@ def test_trim_and_cast_columns(spark):
     if spark.conf.get("spark.sql.ansi.enabled") == "true":
         with pytest.raises(PySparkException):
             cast_columns(trimmed, {"a": "int"}).collect()
+
+
+def test_merge_is_idempotent_and_late_batches_lose(spark):
+    from tsrefinery.plans import history
+
+    later = T0 + dt.timedelta(days=2)
+    # Made-up batches for the test: a newer batch, then a late one that landed earlier.
+    new = spark.createDataFrame([("b2", "S", "2000", "Q01", "5", "n", later), ("b2", "S", "2000", "Q02", "1", None, later)],
+                                OBS_SCHEMA)
+    late = spark.createDataFrame([("b1", "S", "2000", "Q01", "9", None, T0), ("b1", "S", "2001", "Q01", "2", None, T0)],
+                                 OBS_SCHEMA)
+    empty = history.fact_rows(new.limit(0))
+    fact = history.merge_batch_by_join(history.merge_batch_by_join(empty, new), late)
+    again = history.merge_batch_by_join(fact, late)
+    want = {("S", 2000, "Q01"): 5.0, ("S", 2000, "Q02"): 1.0, ("S", 2001, "Q01"): 2.0}
+    assert {(r[0], r[1], r[2]): r["value"] for r in fact.collect()} == want
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fact.collect()))
+    assert sorted(map(tuple, history.merge_batch(history.merge_batch(empty, new), late).collect())) == sorted(
+        map(tuple, fact.collect()))

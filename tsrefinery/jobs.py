@@ -384,20 +384,26 @@ def file_order(raw: DataFrame) -> list[str]:
     return [r["file_name"] for r in first.orderBy("pos").collect()]
 
 
-def upsert_fact_batch(spark: SparkSession, root: str) -> DataFrame:
+def upsert_fact_batch(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Merge the landed batches one file at a time into a keyed fact table and return the table.
 
-    Each merge writes a new version of the table to the shared folder and the next merge
-    reads it back, so lineage stays one merge long and a stopped run resumes from the
-    last written version; re-applying a batch changes nothing.
+    The fact is stored bucketed by its key.  Each merge joins the batch against the stored
+    version without shuffling it, writes the next version (also bucketed) to the shared
+    folder, and the next merge reads that version back, so lineage stays one merge long and
+    a stopped run resumes from the last written version; re-applying a batch changes
+    nothing.
     """
     raw = _t(spark, root, "observations")
+    # The bucket count follows the session's shuffle width, which a cluster sizes to its data.
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = run_dir(spark, "fact")
+    tag = folder.rstrip("/").split("/")[-1][:12]
     fact = history.fact_rows(raw.limit(0))
     for i, name in enumerate(file_order(raw)):
-        merged = history.merge_batch(fact, raw.filter(F.col("file_name") == name))
-        merged.write.parquet(f"{folder}/v{i:06d}")
-        fact = spark.read.parquet(f"{folder}/v{i:06d}")
+        merged = history.merge_batch_by_join(fact, raw.filter(F.col("file_name") == name))
+        table = f"fact_{tag}_v{i:06d}"
+        merged.write.bucketBy(buckets, *observations.KEY).option("path", f"{folder}/v{i:06d}").saveAsTable(table)
+        fact = spark.table(table)
     return fact
 
 

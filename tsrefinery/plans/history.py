@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tsrefinery.functions import descending_text_key
 from tsrefinery.operators import latest_per_key
 from tsrefinery.plans.catalog import trimmed_series
 from tsrefinery.plans.observations import (
@@ -127,6 +128,38 @@ def merge_batch(fact: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(fact.select(*FACT_COLUMNS).unionByName(fact_rows(batch)), KEY, merge_order())
 
 
+def merge_rank(prefix: str = "") -> Column:
+    """A struct that orders competing fact rows like :func:`merge_order`: its greatest wins.
+
+    Later landing, then a non-NULL and greater value, then the smaller footnote text
+    (NULL first, via a text key that sorts in reverse).
+    """
+    def c(name: str) -> Column:
+        return F.col(f"{prefix}{name}")
+
+    return F.struct(
+        c("landed_at").alias("landed_at"),
+        c("value").isNotNull().alias("has_value"),
+        c("value").alias("value"),
+        F.coalesce(descending_text_key(c("footnote_codes")), F.array(F.lit(1))).alias("footnote_rank"),
+        c("footnote_codes").alias("footnote_codes"),
+    )
+
+
+def merge_batch_by_join(fact: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert one batch into a keyed fact with a full outer join on the key.
+
+    Same result as :func:`merge_batch`, but when ``fact`` is stored bucketed by the key the
+    join reads it in place: only the batch is shuffled, and no sort of the stored rows is
+    needed to pick winners, since ``greatest`` compares the two candidates of a key.
+    """
+    stored = fact.select(*KEY, merge_rank().alias("__old"))
+    incoming = fact_rows(batch).select(*KEY, merge_rank().alias("__new"))
+    best = F.greatest("__old", "__new")
+    joined = stored.join(incoming, list(KEY), "full_outer").select(*KEY, best.alias("__w"))
+    return joined.select(*KEY, "__w.value", "__w.footnote_codes", "__w.landed_at")
+
+
 def series_versions(series: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Catalogue rows reduced to one per series and landing moment, in landing order."""
     rows = trimmed_series(series)
