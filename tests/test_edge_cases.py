@@ -287,3 +287,31 @@ def test_merge_is_idempotent_and_late_batches_lose(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fact.collect()))
     assert sorted(map(tuple, history.merge_batch(history.merge_batch(empty, new), late).collect())) == sorted(
         map(tuple, fact.collect()))
+
+
+def test_scd2_merge_one_landing_at_a_time_equals_full_history(spark):
+    from tsrefinery.plans import history
+
+    days = [dt.datetime(2024, 1, d) for d in (1, 2, 3, 4)]
+    # Made-up catalogue landings for the test: a change, a re-send, a NULL code, a new series.
+    landings = [
+        [("A", "3000", "01", "S"), ("B", "3000", "02", "S")],
+        [("A", "3000", "01", "S"), ("B", "4000", "02", "S")],
+        [("A", "3000", None, "S")],
+        [("A", "3000", None, "S"), ("C", "5000", "03", "U"), ("B", "4000", "02", "S")],
+    ]
+
+    def rows(day, items):
+        df = series_rows(spark, items)
+        return df.withColumn("landed_at", F.lit(day).cast("timestamp_ntz"))
+
+    frames = [rows(d, items) for d, items in zip(days, landings)]
+    everything = frames[0]
+    for f in frames[1:]:
+        everything = everything.unionByName(f)
+    full = history.series_scd2(everything)
+    acc = history.series_scd2(frames[0])
+    for f in frames[1:]:
+        acc = history.merge_scd2(acc, f)
+    assert sorted(map(tuple, acc.select(*full.columns).collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    assert len(full.filter("series_id = 'A'").collect()) == 2

@@ -196,6 +196,40 @@ def series_scd2(series: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def merge_scd2(history: DataFrame, landing: DataFrame) -> DataFrame:
+    """Merge one later landing of the catalogue into a type-2 history table.
+
+    ``history`` has the columns of :func:`series_scd2`; ``landing`` holds raw catalogue
+    rows landed after every version in it.  Per series the landing's row (smallest codes
+    when several) is compared with the open version: a change closes the open version at
+    the landing time and opens a new one; an unchanged re-send changes nothing; a new
+    series opens its first version.  Closed versions pass through untouched.
+    """
+    incoming = series_versions(landing, SCD2_ATTRIBUTES).select("series_id", *SCD2_ATTRIBUTES, "landed_at")
+    closed = history.filter(~F.col("is_current"))
+    current = history.filter(F.col("is_current"))
+    same = F.lit(True)
+    for a in SCD2_ATTRIBUTES:
+        same = same & F.col(f"cur.{a}").eqNullSafe(F.col(f"new.{a}"))
+    pair = current.alias("cur").join(incoming.alias("new"), "series_id", "full_outer")
+    has_cur, has_new = F.col("cur.valid_from").isNotNull(), F.col("new.landed_at").isNotNull()
+    changed = has_new & (~has_cur | ~same)
+    kept_or_closed = pair.filter(has_cur).select(
+        "series_id",
+        *[F.col(f"cur.{a}").alias(a) for a in SCD2_ATTRIBUTES],
+        F.col("cur.valid_from").alias("valid_from"),
+        F.when(changed, F.col("new.landed_at")).alias("valid_to"),
+    )
+    opened = pair.filter(changed).select(
+        "series_id",
+        *[F.col(f"new.{a}").alias(a) for a in SCD2_ATTRIBUTES],
+        F.col("new.landed_at").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+    )
+    updated = kept_or_closed.unionByName(opened).withColumn("is_current", F.col("valid_to").isNull())
+    return closed.select(*updated.columns).unionByName(updated)
+
+
 # -- reference SQL (DuckDB dialect, over the raw tables) ------------------------------------
 
 OBSERVATION_REVISIONS_SQL = "WITH " + PARSED_OBSERVATIONS_SQL + """,
