@@ -125,6 +125,13 @@ def keyed_observations(raw: DataFrame) -> DataFrame:
     return parse_observations(present).filter(F.col("year").isNotNull())
 
 
+def current_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The current row per key of already parsed rows (see :func:`current_observations`)."""
+    keyed = parsed.filter(F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("period").isNotNull())
+    cur = latest_per_key(keyed, KEY, current_order())
+    return cur.select("series_id", "year", "period", "value", "footnote_codes", "file_name", "landed_at")
+
+
 def current_observations(raw: DataFrame) -> DataFrame:
     """One row per key: the latest landed value (see module docstring for ties).
 

@@ -19,11 +19,10 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tsrefinery.functions import is_digits, strip_spaces
-from tsrefinery.operators import rule_failures
 from tsrefinery.plans import catalog, observations, population, serving
 from tsrefinery.sources import landed, sinks
 
@@ -81,31 +80,34 @@ def read_raw(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
 
 
 RAW_RULES = {
-    "raw_data": {"valid_series_id": "series_id IS NOT NULL", "valid_year": "year IS NOT NULL",
-                 "valid_period": "period IS NOT NULL"},
-    "raw_series": {"valid_series_id": "series_id IS NOT NULL"},
-    "raw_population": {"valid_year": "year IS NOT NULL", "valid_population": "population IS NOT NULL"},
+    "raw_data": {"valid_series_id": "series_id", "valid_year": "year", "valid_period": "period"},
+    "raw_series": {"valid_series_id": "series_id"},
+    "raw_population": {"valid_year": "year", "valid_population": "population"},
 }
 
 
-def _rule_report(spark: SparkSession, db: str, rules: dict[str, dict[str, str]]) -> DataFrame:
-    parts = [
-        rule_failures(_table(spark, db, t), r).select(F.lit(t).alias("table_name"), "rule", "passed", "failed")
-        for t, r in rules.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _observe(df: DataFrame, name: str, failures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """Attach row and rule-failure counters that Spark fills in while the table is written."""
+    ob = Observation(name)
+    counters = [F.count(F.lit(1)).alias("rows"), *[F.count_if(cond).alias(rule) for rule, cond in failures.items()]]
+    return df.observe(ob, *counters), ob
 
 
 def refresh_bronze(spark: SparkSession, layout: Layout, written: dict | None = None) -> DataFrame:
-    """Write the ten raw tables; report passed and failed rows of each warn-only rule."""
+    """Write the ten raw tables; report passed and failed rows of each warn-only rule.
+
+    The counts are observed while each table is written, so the rules cost no extra pass.
+    """
+    report = []
     for name, df in read_raw(spark, layout).items():
-        sinks.write_snapshot(df, layout.raw_db, name, layout.warehouse)
+        rules = RAW_RULES.get(name, {})
+        observed, ob = _observe(df, name, {r: F.col(c).isNull() for r, c in rules.items()})
+        sinks.write_snapshot(observed, layout.raw_db, name, layout.warehouse)
         if written is not None:
             written[name] = ("raw", _now())
-    return _rule_report(spark, layout.raw_db, RAW_RULES)
+        metrics = ob.get
+        report += [(name, r, metrics["rows"] - metrics[r], metrics[r]) for r in rules]
+    return spark.createDataFrame(report, "table_name string, rule string, passed bigint, failed bigint")
 
 
 # -- cleaned ----------------------------------------------------------------------------------
@@ -114,52 +116,52 @@ def _clean_lookup(df: DataFrame, code: str, text: str) -> DataFrame:
     return df.select(strip_spaces(df.columns[0]).alias(code), strip_spaces(df.columns[1]).alias(text))
 
 
-def build_cleaned(spark: SparkSession, layout: Layout) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The six cleaned tables from the raw ones, and the per-rule drop counts (before writing)."""
+def build_cleaned(spark: SparkSession, layout: Layout) -> tuple[dict[str, DataFrame], dict[str, Observation]]:
+    """The six cleaned tables from the raw ones, with counters of the rows each rule drops.
+
+    The counters are filled in when the tables are written.
+    """
     raw = {t: _table(spark, layout.raw_db, t) for t in RAW_TABLES}
-    parsed = observations.parse_observations(raw["raw_data"])
-    nation_rows = raw["raw_population"].filter(F.col("nation") == F.lit(population.NATION))
-    drops = [
-        parsed.agg(*[F.count_if(F.col(c).isNull()).alias(r) for c, r in
-                     (("series_id", "valid_series_id"), ("year", "valid_year"), ("period", "valid_period"))])
-        .select(F.lit("clean_data").alias("table_name"),
-                F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("failed"))
-                                    for r in ("valid_series_id", "valid_year", "valid_period")])).alias("x")),
-        raw["raw_series"].agg(F.count_if(F.col("series_id").isNull()).alias("f"))
-        .select(F.lit("clean_series").alias("table_name"),
-                F.explode(F.array(F.struct(F.lit("valid_series_id").alias("rule"), F.col("f").alias("failed")))).alias("x")),
-        nation_rows.agg(
-            F.count_if(~F.coalesce(is_digits(strip_spaces("year")), F.lit(False))).alias("y"),
-            F.count_if(F.col("population").isNull()).alias("p"),
-        ).select(F.lit("clean_population").alias("table_name"),
-                 F.explode(F.array(F.struct(F.lit("valid_year").alias("rule"), F.col("y").alias("failed")),
-                                   F.struct(F.lit("valid_population").alias("rule"), F.col("p").alias("failed")))).alias("x")),
-    ]
-    report = drops[0]
-    for d in drops[1:]:
-        report = report.unionByName(d)
-    report = report.select("table_name", "x.rule", F.col("x.failed").cast("bigint").alias("failed"))
+    parsed, ob_data = _observe(
+        observations.parse_observations(raw["raw_data"]), "clean_data",
+        {"valid_series_id": F.col("series_id").isNull(), "valid_year": F.col("year").isNull(),
+         "valid_period": F.col("period").isNull()},
+    )
+    series, ob_series = _observe(raw["raw_series"], "clean_series", {"valid_series_id": F.col("series_id").isNull()})
+    in_nation = F.coalesce(F.col("nation") == F.lit(population.NATION), F.lit(False))
+    pop, ob_pop = _observe(
+        raw["raw_population"], "clean_population",
+        {"valid_year": in_nation & ~F.coalesce(is_digits(strip_spaces("year")), F.lit(False)),
+         "valid_population": in_nation & F.col("population").isNull()},
+    )
     tables = {
-        "clean_data": observations.clean_observations(raw["raw_data"]),
-        "clean_series": catalog.clean_series(raw["raw_series"]),
+        "clean_data": observations.current_from_parsed(parsed).select(
+            "series_id", "year", "period", "value", "footnote_codes"),
+        "clean_series": catalog.clean_series(series),
         "clean_measure": _clean_lookup(raw["raw_measure"], "measure_code", "measure_text"),
         "clean_sector": _clean_lookup(raw["raw_sector"], "sector_code", "sector_name"),
         "clean_seasonal": _clean_lookup(raw["raw_seasonal"], "seasonal_code", "seasonal_text"),
-        "clean_population": population.clean_population(raw["raw_population"]),
+        "clean_population": population.clean_population(pop),
     }
-    return tables, report
+    return tables, {"clean_data": ob_data, "clean_series": ob_series, "clean_population": ob_pop}
+
+
+CLEAN_RULES = {
+    "clean_data": ("valid_series_id", "valid_year", "valid_period"),
+    "clean_series": ("valid_series_id",),
+    "clean_population": ("valid_year", "valid_population"),
+}
 
 
 def refresh_silver(spark: SparkSession, layout: Layout, written: dict | None = None) -> DataFrame:
     """Write the six cleaned tables; report rows dropped per rule and each table's final size."""
-    tables, drops = build_cleaned(spark, layout)
-    drop_rows = drops.collect()
+    tables, counters = build_cleaned(spark, layout)
     for name, df in tables.items():
         sinks.write_snapshot(df, layout.cleaned_db, name, layout.warehouse)
         if written is not None:
             written[name] = ("cleaned", _now())
     sizes = {t: _table(spark, layout.cleaned_db, t).count() for t in CLEAN_TABLES}
-    rows = [(r["table_name"], r["rule"], r["failed"], sizes[r["table_name"]]) for r in drop_rows]
+    rows = [(t, r, counters[t].get[r], sizes[t]) for t, rules in CLEAN_RULES.items() for r in rules]
     rows += [(t, "none", 0, sizes[t]) for t in ("clean_measure", "clean_sector", "clean_seasonal")]
     return spark.createDataFrame(rows, "table_name string, rule string, failed bigint, rows_out bigint")
 
