@@ -315,3 +315,17 @@ def test_scd2_merge_one_landing_at_a_time_equals_full_history(spark):
         acc = history.merge_scd2(acc, f)
     assert sorted(map(tuple, acc.select(*full.columns).collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
     assert len(full.filter("series_id = 'A'").collect()) == 2
+
+
+def test_observed_expectations_count_during_the_write(spark, tmp_path):
+    from tsrefinery.operators import expect_or_drop, expect_or_drop_observed
+
+    raw = obs(spark, [("A", "2000", "Q01", "1"), (None, "2000", "Q01", "1"), ("B", None, None, "2")])
+    rules = {"valid_series_id": "series_id IS NOT NULL", "valid_year": "year IS NOT NULL"}
+    kept, ob = expect_or_drop_observed(raw, rules)
+    kept.write.parquet(str(tmp_path / "kept"))
+    assert ob.get == {"rows": 3, "failed_valid_series_id": 1, "failed_valid_year": 1}
+    same, report = expect_or_drop(raw, rules)
+    assert same.count() == spark.read.parquet(str(tmp_path / "kept")).count() == 1
+    assert {r["rule"]: (r["passed"], r["failed"]) for r in report.collect()} == {
+        "valid_series_id": (2, 1), "valid_year": (2, 1)}

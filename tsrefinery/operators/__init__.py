@@ -16,7 +16,13 @@ from tsrefinery.operators.relational import (
     trim_columns,
 )
 from tsrefinery.operators.ranking import dedupe_by_key, latest_per_key, top_per_group
-from tsrefinery.operators.quality import expect_or_drop, expect_warn, rule_failures
+from tsrefinery.operators.quality import (
+    expect_or_drop,
+    expect_or_drop_observed,
+    expect_warn,
+    observe_rules,
+    rule_failures,
+)
 
 __all__ = [
     "attach_label",
@@ -24,6 +30,7 @@ __all__ = [
     "count_rows",
     "dedupe_by_key",
     "expect_or_drop",
+    "expect_or_drop_observed",
     "expect_warn",
     "filter_equals",
     "filter_in",
@@ -32,6 +39,7 @@ __all__ = [
     "join_reference",
     "latest_per_key",
     "mean_stddev",
+    "observe_rules",
     "project_rename",
     "rule_failures",
     "sort_by",

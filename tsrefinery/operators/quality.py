@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,25 @@ def expect_or_drop(df: DataFrame, rules: Mapping[str, str]) -> tuple[DataFrame,
     for rule in rules.values():
         cond = cond & _passes(rule)
     return df.filter(cond), rule_failures(df, rules)
+
+
+def observe_rules(df: DataFrame, rules: Mapping[str, str], name: str = "rules") -> tuple[DataFrame, Observation]:
+    """Attach per-rule pass/fail counters that fill in during the next action on the result.
+
+    Returns ``(df, observation)``; after writing or otherwise consuming ``df``,
+    ``observation.get`` maps ``rows`` and ``failed_<rule>`` to counts.  Unlike
+    :func:`rule_failures` this costs no separate pass over the data.
+    """
+    ob = Observation(name)
+    counters = [F.count(F.lit(1)).alias("rows")]
+    counters += [F.count_if(~_passes(rule)).alias(f"failed_{rule_name}") for rule_name, rule in rules.items()]
+    return df.observe(ob, *counters), ob
+
+
+def expect_or_drop_observed(df: DataFrame, rules: Mapping[str, str], name: str = "rules") -> tuple[DataFrame, Observation]:
+    """Rows passing every rule, with the per-rule failure counts observed on the way."""
+    observed, ob = observe_rules(df, rules, name)
+    cond = F.lit(True)
+    for rule in rules.values():
+        cond = cond & _passes(rule)
+    return observed.filter(cond), ob
