@@ -398,9 +398,13 @@ def upsert_fact_batch(spark: SparkSession, root: str, buckets: int | None = None
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = run_dir(spark, "fact")
     tag = folder.rstrip("/").split("/")[-1][:12]
+    order = file_order(raw)
+    # One pass lays the table out by batch, so each merge reads only its own batch's files.
+    raw.write.partitionBy("file_name").parquet(f"{folder}/batches")
+    batches = spark.read.schema(raw.schema).option("basePath", f"{folder}/batches").parquet(f"{folder}/batches")
     fact = history.fact_rows(raw.limit(0))
-    for i, name in enumerate(file_order(raw)):
-        merged = history.merge_batch_by_join(fact, raw.filter(F.col("file_name") == name))
+    for i, name in enumerate(order):
+        merged = history.merge_batch_by_join(fact, batches.filter(F.col("file_name") == name))
         table = f"fact_{tag}_v{i:06d}"
         merged.write.bucketBy(buckets, *observations.KEY).option("path", f"{folder}/v{i:06d}").saveAsTable(table)
         fact = spark.table(table)

@@ -80,23 +80,24 @@ def latest_files(raw: DataFrame, suffix: str | None = None, n: int = 2) -> DataF
 def snapshot_diff(raw: DataFrame, file_a: str, file_b: str) -> DataFrame:
     """Keys added, removed or changed from file ``file_a`` to file ``file_b``.
 
-    Each side is reduced to one value per key (greatest, NULL last) and the two are
-    full-outer-joined on the key; unchanged keys are left out.
+    One scan reads both files and one grouped aggregate gives each key its value in
+    either file (greatest, NULL last) and whether it occurs there, so no join is needed;
+    unchanged keys are left out.
     """
-
-    def side(name: str, alias: str) -> DataFrame:
-        rows = keyed_observations(raw.filter(F.col("file_name") == name))
-        return rows.groupBy(*KEY).agg(F.max("value").alias(alias), F.lit(True).alias(f"in_{alias}"))
-
-    a = side(file_a, "old_value")
-    b = side(file_b, "new_value")
-    both = a.join(b, list(KEY), "full_outer")
+    rows = keyed_observations(raw.filter(F.col("file_name").isin(file_a, file_b)))
+    in_a, in_b = F.col("file_name") == file_a, F.col("file_name") == file_b
+    per_key = rows.groupBy(*KEY).agg(
+        F.max(F.when(in_a, F.col("value"))).alias("old_value"),
+        F.max(F.when(in_b, F.col("value"))).alias("new_value"),
+        F.max(in_a).alias("in_a"),
+        F.max(in_b).alias("in_b"),
+    )
     change = (
-        F.when(F.col("in_old_value").isNull(), "added")
-        .when(F.col("in_new_value").isNull(), "removed")
+        F.when(~F.col("in_a"), "added")
+        .when(~F.col("in_b"), "removed")
         .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed")
     )
-    return both.select(*KEY, change.alias("change"), "old_value", "new_value").filter(F.col("change").isNotNull())
+    return per_key.select(*KEY, change.alias("change"), "old_value", "new_value").filter(F.col("change").isNotNull())
 
 
 def replace_fact_snapshot(raw: DataFrame, full_file: str | None, full_landed_at: object | None) -> DataFrame:
