@@ -479,3 +479,13 @@ def series_forecast(spark: SparkSession, root: str) -> DataFrame:
 def series_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Series grouped by the shape of their history, with measure and sector codes."""
     return statistics.series_clustering(_t(spark, root, "observations"), _t(spark, root, "series"))
+
+
+def series_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error of the forecast model per series, beside a naive last-value forecast."""
+    return statistics.series_forecast_accuracy(_t(spark, root, "observations"))
+
+
+def anomaly_flags_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Anomalous revisions per landed file."""
+    return statistics.anomaly_flags_by_file(statistics.value_anomaly_model(_t(spark, root, "observations")))
