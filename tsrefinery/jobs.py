@@ -489,3 +489,8 @@ def series_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_flags_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Anomalous revisions per landed file."""
     return statistics.anomaly_flags_by_file(statistics.value_anomaly_model(_t(spark, root, "observations")))
+
+
+def series_annual_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year growth of every series' annual figure."""
+    return statistics.series_annual_growth(_t(spark, root, "observations"))
