@@ -28,8 +28,13 @@ def write_snapshot(df: DataFrame, database: str, table: str, root: str) -> str:
     location = f"{root.rstrip('/')}/{database}/{table}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     name = f"`{database}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    if spark.catalog.tableExists(f"{database}.{table}") and spark.table(name).schema == spark.read.parquet(location).schema:
+        # Same shape: repoint in place, so readers never find the table missing.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return location
 
 
