@@ -56,24 +56,49 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def _first_lines(batches):
+    """For each file path in the batches, its first line (read from the start of the file only)."""
+    import urllib.parse
+
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    def first_line(uri: str) -> str | None:
+        parsed = urllib.parse.urlparse(uri)
+        if parsed.scheme in ("", "file"):
+            filesystem, path = pafs.LocalFileSystem(), urllib.parse.unquote(parsed.path)
+        else:
+            filesystem, path = pafs.FileSystem.from_uri(uri)
+        chunks = []
+        with filesystem.open_input_stream(path) as stream:
+            while True:
+                chunk = stream.read(1 << 16)
+                if not chunk:
+                    break
+                chunks.append(chunk)
+                if b"\n" in chunk or b"\r" in chunk:
+                    break
+        data = b"".join(chunks)
+        if not data:
+            return None
+        return data.splitlines()[0].decode("utf-8", errors="replace")
+
+    for batch in batches:
+        yield pd.DataFrame({
+            "file_name": [urllib.parse.unquote(u.rstrip("/").rsplit("/", 1)[-1]) for u in batch["path"]],
+            "header": [first_line(u) for u in batch["path"]],
+        })
+
+
 def tsv_header_report(spark: SparkSession, paths: str | Sequence[str], declared: Sequence[str]) -> DataFrame:
     """Per file: its header fields, their number and whether the trimmed names equal ``declared``.
 
-    The header is the first line of a file's first split: lines of that split keep file
-    order inside their task, so the line with the smallest generated row id is the
-    header.  One grouped ``min_by`` per file, no Python and no driver loop.
+    Spark lists the files (the binary source with its content column pruned, so nothing
+    is read), and each task opens its files and reads only up to the first line break, so
+    the check costs one small read per file however large the files are.
     """
-    lines = spark.read.text(_paths(paths)).select(
-        "value",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-    )
-    first = (
-        lines.filter(F.col("block_start") == 0)
-        .withColumn("__i", F.monotonically_increasing_id())
-        .groupBy("file_name")
-        .agg(F.min_by("value", "__i").alias("header"))
-    )
+    files = spark.read.format("binaryFile").load(_paths(paths)).select("path")
+    first = files.mapInPandas(_first_lines, "file_name string, header string")
     fields = F.split(F.col("header"), "\t", -1)
     expected = F.array(*[F.lit(c) for c in declared])
     return first.select(
