@@ -248,7 +248,7 @@ def publish_serving_views(spark: SparkSession, layout: Layout, series_id: str, p
                           lo: int = 2013, hi: int = 2018) -> DataFrame:
     """Store the three answer queries as views over the star tables; one row per view with its columns."""
     star = {t: f"`{layout.star_db}`.`{t}`" for t in STAR_TABLES}
-    q = serving._quote
+    q = serving.sql_literal
     sqls = {
         "population_stats": serving.POPULATION_STATS_SQL.format(population=star["ref_population"], lo=int(lo), hi=int(hi)),
         "series_best_year": serving.SERIES_BEST_YEAR_SQL.format(
