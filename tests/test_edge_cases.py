@@ -329,3 +329,12 @@ def test_observed_expectations_count_during_the_write(spark, tmp_path):
     assert same.count() == spark.read.parquet(str(tmp_path / "kept")).count() == 1
     assert {r["rule"]: (r["passed"], r["failed"]) for r in report.collect()} == {
         "valid_series_id": (2, 1), "valid_year": (2, 1)}
+
+
+def test_command_line_lists_jobs_and_runs_one(spark, data_root, tmp_path):
+    from tsrefinery.__main__ import available_jobs, main
+
+    names = available_jobs()
+    assert {"series_best_year", "population_stats", "landing_sync"} <= set(names)
+    assert main(["population_stats", "--tables", os.path.join(data_root, "sf0.001"), "--out", str(tmp_path / "o")]) == 0
+    assert spark.read.parquet(str(tmp_path / "o")).count() == 1
