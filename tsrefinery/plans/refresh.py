@@ -259,7 +259,7 @@ def publish_serving_views(spark: SparkSession, layout: Layout, series_id: str, p
         ),
     }
     for name, sql in sqls.items():
-        sinks.publish_view(spark, layout.serving_db, name, sql)
+        sinks.publish_view(spark, layout.serving_db, name, sql, layout.warehouse)
     rows = [(v, ",".join(_table(spark, layout.serving_db, v).columns)) for v in VIEWS]
     return spark.createDataFrame(rows, "view_name string, columns string")
 

@@ -12,9 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def ensure_database(spark: SparkSession, database: str) -> None:
-    """Create the database if it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def ensure_database(spark: SparkSession, database: str, root: str | None = None) -> None:
+    """Create the database if it does not exist, under ``root`` when given."""
+    where = f" LOCATION '{root.rstrip('/')}/{database}.db'" if root else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
 def write_snapshot(df: DataFrame, database: str, table: str, root: str) -> str:
@@ -24,7 +25,7 @@ def write_snapshot(df: DataFrame, database: str, table: str, root: str) -> str:
     only after that write committed.
     """
     spark = df.sparkSession
-    ensure_database(spark, database)
+    ensure_database(spark, database, root)
     location = f"{root.rstrip('/')}/{database}/{table}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     name = f"`{database}`.`{table}`"
@@ -41,14 +42,14 @@ def write_snapshot(df: DataFrame, database: str, table: str, root: str) -> str:
 def append_rows(df: DataFrame, database: str, table: str, root: str) -> None:
     """Append rows to ``database.table`` (created on first use); earlier rows stay."""
     spark = df.sparkSession
-    ensure_database(spark, database)
+    ensure_database(spark, database, root)
     location = f"{root.rstrip('/')}/{database}/{table}"
     df.write.mode("append").parquet(location)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE `{database}`.`{table}`")
 
 
-def publish_view(spark: SparkSession, database: str, name: str, sql: str) -> None:
-    """Store ``sql`` as the view ``database.name``, creating the database if needed."""
-    ensure_database(spark, database)
+def publish_view(spark: SparkSession, database: str, name: str, sql: str, root: str | None = None) -> None:
+    """Store ``sql`` as the view ``database.name``, creating the database (under ``root``) if needed."""
+    ensure_database(spark, database, root)
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {sql}")
