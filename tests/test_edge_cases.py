@@ -338,3 +338,18 @@ def test_command_line_lists_jobs_and_runs_one(spark, data_root, tmp_path):
     assert {"series_best_year", "population_stats", "landing_sync"} <= set(names)
     assert main(["population_stats", "--tables", os.path.join(data_root, "sf0.001"), "--out", str(tmp_path / "o")]) == 0
     assert spark.read.parquet(str(tmp_path / "o")).count() == 1
+
+
+def test_change_log_compaction_keeps_the_current_table(spark, tmp_path):
+    from tsrefinery.streaming import jobs as streams
+
+    folder = str(tmp_path / "log")
+    # Made-up change batches for the test: key k1 changes twice, k2 once.
+    batches = [[("k1", 1.0), ("k2", 5.0)], [("k1", 2.0)], [("k1", 3.0), ("k3", 7.0)]]
+    for bid, rows in enumerate(batches[:2]):
+        streams._write_batch(spark.createDataFrame(rows, "k string, v double"), folder, bid)
+    streams.compact_log(spark, folder, ["k"], 1)
+    streams._write_batch(spark.createDataFrame(batches[2], "k string, v double"), folder, 2)
+    got = {r["k"]: r["v"] for r in streams.read_latest(spark, folder, ["k"]).collect()}
+    assert got == {"k1": 3.0, "k2": 5.0, "k3": 7.0}
+    assert streams.read_log(spark, folder).count() == 2 + 2
