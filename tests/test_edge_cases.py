@@ -353,3 +353,19 @@ def test_change_log_compaction_keeps_the_current_table(spark, tmp_path):
     got = {r["k"]: r["v"] for r in streams.read_latest(spark, folder, ["k"]).collect()}
     assert got == {"k1": 3.0, "k2": 5.0, "k3": 7.0}
     assert streams.read_log(spark, folder).count() == 2 + 2
+
+
+def test_upsert_resumes_after_a_stop(spark, data_root, tmp_path):
+    from tsrefinery import jobs
+    from tsrefinery.plans import history
+
+    root = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(root, "observations.parquet"))
+    order = jobs.file_order(raw)
+    folder = str(tmp_path / "fact")
+    history.merge_batches(spark, raw, order[:1], folder, 4)  # the run stops after the first merge
+    assert history._completed_versions(spark, folder) == [0]
+    resumed = history.merge_batches(spark, raw, order, folder, 4)
+    assert history._completed_versions(spark, folder) == list(range(len(order)))
+    want = jobs.latest_observations(spark, root).select(*history.FACT_COLUMNS)
+    assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

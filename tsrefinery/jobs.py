@@ -384,31 +384,31 @@ def file_order(raw: DataFrame) -> list[str]:
     return [r["file_name"] for r in first.orderBy("pos").collect()]
 
 
-def upsert_fact_batch(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+def upsert_fact_batch(spark: SparkSession, root: str, buckets: int | None = None,
+                      folder: str | None = None) -> DataFrame:
     """Merge the landed batches one file at a time into a keyed fact table and return the table.
 
-    The fact is stored bucketed by its key.  Each merge joins the batch against the stored
-    version without shuffling it, writes the next version (also bucketed) to the shared
-    folder, and the next merge reads that version back, so lineage stays one merge long and
-    a stopped run resumes from the last written version; re-applying a batch changes
-    nothing.
+    The table is first laid out by batch (one pass), so each merge reads only its own
+    batch; merges then run in input order through :func:`history.merge_batches`, which
+    keeps every version in ``folder`` (a fresh folder under the shared one by default).
+    Given the same ``folder``, a stopped run resumes after its last completed merge.
     """
     raw = _t(spark, root, "observations")
     # The bucket count follows the session's shuffle width, which a cluster sizes to its data.
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = run_dir(spark, "fact")
-    tag = folder.rstrip("/").split("/")[-1][:12]
+    folder = folder or run_dir(spark, "fact")
     order = file_order(raw)
-    # One pass lays the table out by batch, so each merge reads only its own batch's files.
-    raw.write.partitionBy("file_name").parquet(f"{folder}/batches")
-    batches = spark.read.schema(raw.schema).option("basePath", f"{folder}/batches").parquet(f"{folder}/batches")
-    fact = history.fact_rows(raw.limit(0))
-    for i, name in enumerate(order):
-        merged = history.merge_batch_by_join(fact, batches.filter(F.col("file_name") == name))
-        table = f"fact_{tag}_v{i:06d}"
-        merged.write.bucketBy(buckets, *observations.KEY).option("path", f"{folder}/v{i:06d}").saveAsTable(table)
-        fact = spark.table(table)
-    return fact
+    split = f"{folder}/batches"
+    if not history._completed_versions(spark, folder) and not _exists(spark, f"{split}/_SUCCESS"):
+        raw.write.mode("overwrite").partitionBy("file_name").parquet(split)
+    batches = spark.read.schema(raw.schema).option("basePath", split).parquet(split)
+    return history.merge_batches(spark, batches, order, f"{folder}/versions", buckets)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def warehouse_layout(spark: SparkSession, landing: str | None = None) -> refresh.Layout:

@@ -11,6 +11,7 @@ tables hold; per-batch values are reduced with a grouped aggregate first.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -161,6 +162,46 @@ def merge_batch_by_join(fact: DataFrame, batch: DataFrame) -> DataFrame:
     return joined.select(*KEY, "__w.value", "__w.footnote_codes", "__w.landed_at")
 
 
+def _completed_versions(spark, folder: str) -> list[int]:
+    """Indexes of the fact versions ``v<index>`` under ``folder`` whose write completed."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("v") and name[1:].isdigit() and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(f"{st.getPath().toString()}/_SUCCESS")
+        ):
+            out.append(int(name[1:]))
+    return sorted(out)
+
+
+def merge_batches(spark, batches: DataFrame, order: Sequence[str], folder: str, buckets: int) -> DataFrame:
+    """Merge the batches named in ``order`` one at a time into the keyed fact kept in ``folder``.
+
+    Version ``v<i>`` holds the fact after the ``i``-th batch, stored bucketed by key so
+    the next merge (a full outer join) reads it without a shuffle.  Versions already
+    written are kept: a run that stopped resumes after the last completed version, and
+    since a merge is idempotent, re-applying a batch whose version was lost is harmless.
+    """
+    done = _completed_versions(spark, folder)
+    start = done[-1] + 1 if done else 0
+    if start:
+        fact = spark.read.parquet(f"{folder}/v{start - 1:06d}")
+    else:
+        fact = fact_rows(batches.limit(0))
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    for i in range(start, len(order)):
+        merged = merge_batch_by_join(fact, batches.filter(F.col("file_name") == order[i]))
+        table = f"fact_{tag}_v{i:06d}"
+        merged.write.bucketBy(buckets, *KEY).option("path", f"{folder}/v{i:06d}").saveAsTable(table)
+        fact = spark.table(table)
+    return fact
+
+
 def series_versions(series: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Catalogue rows reduced to one per series and landing moment, in landing order."""
     rows = trimmed_series(series)
