@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tsrefinery.llm import exact_dedup, mixing, packing, token_counts, token_files
+from tsrefinery.llm import exact_dedup, main_text, mixing, packing, quality_rules, token_counts, token_files, toxicity
 from tsrefinery.session import run_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -41,3 +42,39 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of all sources takes of every document."""
     mixed = mixing.mix_sources(_documents(spark, folder))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def _fold(parts: int):
+    """A stable part of the documents, from 0 to `parts` - 1, by their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def _labelled(docs: DataFrame, folder: str, label: str) -> DataFrame:
+    """Documents with a label; of repeated labels of one document the greatest counts."""
+    labels = docs.sparkSession.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max(label).alias(label))
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs = _documents(spark, folder)
+    model = toxicity.fit_toxicity(_labelled(docs, folder, "toxic").where(_fold(5) != 0))
+    scored = toxicity.score_toxicity(docs, model)
+    return _judged(scored, held_out=_fold(5) == 0, threshold=0.5, more=["evidence"])
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels of three quarters of them."""
+    docs = _documents(spark, folder)
+    model = quality_rules.fit_quality_rules(_labelled(docs, folder, "quality").where(_fold(4) != 2))
+    return _judged(quality_rules.score_quality(docs, model), held_out=_fold(4) == 2, threshold=0.7, more=[])
+
+
+def _judged(scored: DataFrame, held_out, threshold: float, more: list[str]) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"), *more)
