@@ -23,24 +23,30 @@ from tsrefinery.llm.blockmax import BlockMaxIndex
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that count as terms besides whole words.
 BEGINNINGS = (4, 5, 6)
+#: A term that comes so many times or more in a text counts as a term of its own.
+TIMES = (1, 2, 3, 5, 8)
 
 
 @dataclass
 class ToxicityModel:
     """Examples as an index over `terms`, with what each says about its document."""
 
-    terms: dict[str, int]
+    terms: dict[tuple[str, int], int]
     rarity: np.ndarray
     index: BlockMaxIndex
     toxic: np.ndarray
     example_ids: np.ndarray
     prior: float  # share of toxic documents among those without any term
     neighbours: int
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    known: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    stems: frozenset[str] = frozenset()
+
+    def __post_init__(self):
+        self.stems = frozenset(stem for stem, _ in self.terms)
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """A text's terms and their weights, of length 1 together."""
-        return tf_idf(term_counts(text, self.terms, self.known), self.rarity)
+        return unit_vector(terms_of(text, self.terms, self.stems, self.known), self.rarity)
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Score from 0 to 1, and doc_ids of the nearest examples, which are its evidence."""
@@ -58,33 +64,35 @@ def word_terms(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) > n)]
 
 
-def term_counts(text: str | None, terms: dict[str, int], known: dict[str, tuple[int, ...]]) -> Counter:
-    """How often each of `terms` is in the text.  `known` remembers the terms of words."""
+def terms_of(text: str | None, terms: dict[tuple[str, int], int], stems: frozenset[str], known: dict) -> list[int]:
+    """Which of `terms` are in the text.  `known` remembers which `stems` a word has."""
     counts: Counter = Counter()
     if len(known) > 1_000_000:
         known.clear()
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
+    for word in WORD.findall((text or "").lower()):
         own = known.get(word)
         if own is None:
-            own = known[word] = tuple(terms[t] for t in word_terms(word) if t in terms)
-        for term in own:
-            counts[term] += n
-    return counts
+            own = known[word] = tuple(t for t in word_terms(word) if t in stems)
+        for stem in own:
+            counts[stem] += 1
+    return sorted(terms[stem, n] for stem, count in counts.items() for n in TIMES if n <= count and (stem, n) in terms)
 
 
-def tf_idf(counts: Counter, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    terms = np.array(sorted(counts), np.int64)
-    weights = (1 + np.log([counts[t] for t in terms.tolist()])) * rarity[terms] if len(terms) else np.zeros(0)
+def unit_vector(terms: list[int], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms weighed by their rarity, with length 1 together."""
+    terms = np.array(terms, np.int64)
+    weights = rarity[terms]
     return terms, weights / max(float(np.sqrt(weights @ weights)), 1e-12)
 
 
 def fit_toxicity(
-    labelled: DataFrame, examples: int = 8_000, max_terms: int = 4_000, neighbours: int = 15, least: float = 12.0
+    labelled: DataFrame, examples: int = 8_000, max_terms: int = 4_000, neighbours: int = 15
 ) -> ToxicityModel:
     """Learn from `labelled` (doc_id, text, toxic 0 or 1); rows with a NULL label are left out.
 
     At most about `examples` rows of each label are used, chosen by a hash of doc_id.  Terms are
-    those whose chi-square statistic between the labels is at least `least`, `max_terms` at most.
+    those so much commoner in toxic rows that about one of all terms would be so by chance, and of
+    these the `max_terms` with the largest likelihood ratios.
     """
     labelled = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     sizes = dict(labelled.groupBy("toxic").count().collect())
@@ -92,29 +100,27 @@ def fit_toxicity(
     bound = F.when(F.col("toxic") == 1, examples / max(sizes.get(1, 0), 1)).otherwise(examples / max(sizes.get(0, 0), 1))
     rows = labelled.where(share < bound)
 
-    counted = rows.mapInArrow(_terms_of_rows, "term string, toxic int, n long")
-    per_term = counted.groupBy("term").agg(
+    counted = rows.mapInArrow(_terms_of_rows, "term string, times int, toxic int, n long")
+    per_term = counted.groupBy("term", "times").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
         F.sum(F.when(F.col("toxic") == 1, 0).otherwise(F.col("n"))).alias("b"),
     )
     n_toxic, n_clean = (min(sizes.get(label, 0), examples) for label in (1, 0))
     total, both = n_toxic + n_clean, F.col("a") + F.col("b")
     expected = both * (n_toxic / max(total, 1))
-    spread = expected * (n_clean / max(total, 1)) * (1 - both / max(total + 1, 1))
-    chosen = (
-        per_term.withColumn("chi", (F.col("a") - expected) ** 2 / F.greatest(spread, F.lit(1e-9)))
-        .where((F.col("chi") >= least) & (F.col("a") > expected))
-        .orderBy(F.desc("chi"), "term")
-        .limit(max_terms)
-        .collect()
-    )
-    terms = {row["term"]: k for k, row in enumerate(chosen)}
+    of = lambda seen, due: F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
+    ratio = 2 * (of(F.col("a"), expected) + of(F.col("b"), both - expected))
+    per_term = per_term.where(F.col("a") > expected).withColumn("ratio", ratio).cache()
+    least = 2 * np.log(max(per_term.count(), 2))
+    chosen = per_term.where(F.col("ratio") >= float(least)).orderBy(F.desc("ratio"), "term", "times").limit(max_terms).collect()
+    per_term.unpersist()
+    terms = {(row["term"], row["times"]): k for k, row in enumerate(chosen)}
     rarity = np.array([np.log(1 + total / (row["a"] + row["b"])) for row in chosen])
 
-    vectors = rows.mapInArrow(partial(_vectors, terms=terms), "doc_id long, toxic int, terms array<long>, counts array<long>")
+    vectors = rows.mapInArrow(partial(_vectors, terms=terms), "doc_id long, toxic int, terms array<long>")
     vectors = sorted(vectors.collect(), key=lambda row: (row["doc_id"] is None, row["doc_id"], row["toxic"]))
     with_terms = [row for row in vectors if row["terms"]]
-    parts = [tf_idf(Counter(dict(zip(row["terms"], row["counts"]))), rarity) for row in with_terms]
+    parts = [unit_vector(row["terms"], rarity) for row in with_terms]
     index = BlockMaxIndex(
         np.concatenate([t for t, _ in parts] or [np.zeros(0, np.int64)]),
         np.repeat(np.arange(len(parts)), [len(t) for t, _ in parts]),
@@ -136,24 +142,23 @@ def fit_toxicity(
 def _terms_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of a batch each term is, by label."""
     for batch in batches:
-        counts: dict[int, Counter] = {}
+        seen: Counter = Counter()
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = set(WORD.findall((text or "").lower()))
-            counts.setdefault(toxic, Counter()).update({t for word in words for t in word_terms(word)})
-        for toxic, own in counts.items():
-            yield pa.RecordBatch.from_pydict(
-                {"term": pa.array(own.keys()), "toxic": pa.array([toxic] * len(own), pa.int32()), "n": pa.array(own.values(), pa.int64())}
-            )
+            counts = Counter(t for word in WORD.findall((text or "").lower()) for t in word_terms(word))
+            seen.update((term, n, toxic) for term, count in counts.items() for n in TIMES if n <= count)
+        term, times, toxic = zip(*seen) if seen else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(term, pa.string()), pa.array(times, pa.int32()), pa.array(toxic, pa.int32()), pa.array(seen.values(), pa.int64())],
+            names=["term", "times", "toxic", "n"],
+        )
 
 
-def _vectors(batches: Iterator[pa.RecordBatch], terms: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    known: dict = {}
+def _vectors(batches: Iterator[pa.RecordBatch], terms: dict[tuple[str, int], int]) -> Iterator[pa.RecordBatch]:
+    known, stems = {}, frozenset(stem for stem, _ in terms)
     for batch in batches:
-        counts = [term_counts(text, terms, known) for text in batch["text"].to_pylist()]
+        found = [terms_of(text, terms, stems, known) for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["toxic"]]
-            + [pa.array([[*c] for c in counts], pa.list_(pa.int64())), pa.array([[*c.values()] for c in counts], pa.list_(pa.int64()))],
-            names=["doc_id", "toxic", "terms", "counts"],
+            [batch["doc_id"], batch["toxic"], pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "toxic", "terms"]
         )
 
 
