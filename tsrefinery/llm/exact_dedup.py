@@ -7,7 +7,7 @@ stay apart, and no task gets more rows of one text than there are tasks that rea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -16,6 +16,18 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 SALTS = 16
 
 
+def content(text: str | Column) -> Column:
+    """A text without white space, by which texts are compared; NULL counts as empty."""
+    return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `find_copies` keeps."""
+    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256").distinct()
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.sha2(content(docs["text"]), 256) == kept["text_sha256"])
+    return docs.join(kept, same, "left_semi")
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """Which row of `docs` (doc_id, text) stays of each group of equal texts.
 
@@ -25,9 +37,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     doc_id and text are one document: all of them are kept or none.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(
-        "doc_id", F.char_length(text).alias("n_chars"), F.translate(text, WHITE_SPACE, "").alias("content")
-    ).withColumn("digest", F.sha2("content", 256))
+    texts = docs.select("doc_id", F.char_length(text).alias("n_chars"), content("text").alias("content"))
+    texts = texts.withColumn("digest", F.sha2("content", 256))
 
     # Inverted bits reverse the order of ids, so that the greatest pair has the smallest id.
     best = F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("id")))

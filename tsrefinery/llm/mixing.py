@@ -112,6 +112,16 @@ def mix_sources(docs: DataFrame, weigh=rotating_weights, epochs: int = 3, seed:
     )
 
 
+def take_mix(docs: DataFrame, weigh=rotating_weights, epochs: int = 3, seed: int = 0) -> DataFrame:
+    """The rows of `docs`, with all their columns, as often as the mix takes them.
+
+    Rows that share a doc_id are taken equally often; rows without one are left out.
+    """
+    mix = mix_sources(docs, weigh, epochs, seed).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("times"))
+    times = mix.where("times > 0").select("mixed_id", F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("again"))
+    return docs.join(times, docs["doc_id"] == times["mixed_id"]).select(*[docs[c] for c in docs.columns])
+
+
 def _fill_gaps(served: DataFrame, epochs: int) -> DataFrame:
     """Where a long document did not fit before the cut, take shorter ones that come after it."""
     taken = served.groupBy(F.col("source").alias("_source")).agg(

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsrefinery.llm import exact_dedup, main_text, mixing, packing, quality_rules, token_counts, token_files, toxicity
+from tsrefinery.llm import (
+    exact_dedup,
+    jaccard_join,
+    main_text,
+    mixing,
+    packing,
+    quality_rules,
+    search,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from tsrefinery.session import run_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -78,3 +89,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def _judged(scored: DataFrame, held_out, threshold: float, more: list[str]) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"), *more)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.link_near_copies(_documents(spark, folder))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each document whose id is divisible by 50."""
+    docs = _documents(spark, folder)
+    return search.search_documents(docs, docs.where("doc_id % 50 = 0"))

@@ -180,3 +180,15 @@ def _scores(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
             [batch["doc_id"], pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
             names=["doc_id", "score", "evidence"],
         )
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose text scores below `threshold`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(partial(_clean_rows, shared=shared, threshold=threshold), docs.schema)
+
+
+def _clean_rows(batches: Iterator[pa.RecordBatch], shared, threshold: float) -> Iterator[pa.RecordBatch]:
+    model = shared.value
+    for batch in batches:
+        yield batch.filter(pa.array([model.score(text)[0] < threshold for text in batch["text"].to_pylist()], pa.bool_()))
