@@ -173,8 +173,11 @@ def link_near_copies(docs: DataFrame, words: int = 3) -> DataFrame:
 
     full = sets.where("n_shingles > 0 and doc_id is not null")
     same = ["first", "second", "n_shingles"]
-    classes = full.groupBy(*same).agg(F.min("doc_id").alias("node"))
-    full.select("doc_id", *same).join(classes, same).select("doc_id", "n_shingles", "node").write.parquet(f"{path}/members")
+    # Joined by another expression than grouped by, both sides are shuffled, and a set that very many
+    # documents have can be split over tasks.
+    key = F.struct(*same).alias("set")
+    classes = full.groupBy(*same).agg(F.min("doc_id").alias("node")).select(key, "node")
+    full.select("doc_id", "n_shingles", key).join(classes, "set").drop("set").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
 
     keyed = full.where("keys is not null").select("doc_id", F.explode("keys").alias("key"))
