@@ -39,7 +39,7 @@ def _selectors(bits: np.ndarray) -> np.ndarray:
         fits = widest[:, :places] <= WIDTHS[selector]
         if not fits.any():
             break
-        chosen[fits] = selector
+        np.copyto(chosen, np.uint8(selector), where=fits)
     return chosen
 
 
@@ -67,16 +67,19 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(block, kind="stable")
     block, place = block[order], place[order]
     selector = chosen[block, place] if len(block) else np.zeros(0, np.uint8)
+    flat, first = padded.reshape(-1), block * padded.shape[1] + place
     words = selector.astype(np.uint64) << np.uint64(60)
     escapes = np.zeros(0, np.uint64)
     for s in np.unique(selector):
         own = np.flatnonzero(selector == s)
         if s == 0:
-            escapes = padded[block[own], place[own]]
+            escapes = flat[first[own]]
             words[own] |= np.arange(len(own), dtype=np.uint64)
             continue
+        packed, at = words[own], first[own]
         for k in range(COUNTS[s]):
-            words[own] |= padded[block[own], place[own] + k] << np.uint64(k * WIDTHS[s])
+            packed |= flat[at + k] << np.uint64(k * WIDTHS[s])
+        words[own] = packed
     starts = np.searchsorted(block, np.arange(rows)).astype(np.uint32)
     return words, starts, escapes
 

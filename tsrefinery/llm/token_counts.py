@@ -28,15 +28,12 @@ class PieceCounter(PieceEncoder):
 
     def _single_tokens(self, strings: list[str]) -> set[str]:
         """Those of `strings` that the tokenizer encodes alone as exactly one token."""
-        lengths = np.concatenate([self._ids_of(strings[at : at + 200])[1] for at in range(0, len(strings), 200)])
-        return {string for string, length in zip(strings, lengths) if length == 1}
+        return {string for string, length in zip(strings, self._ids_of(strings)[1]) if length == 1}
 
     def _learn(self, pieces: list[str]) -> None:
         lengths = np.ones(len(pieces), np.int64)
         rest = [k for k, piece in enumerate(pieces) if piece not in self.whole]
-        for at in range(0, len(rest), 200):
-            own = rest[at : at + 200]
-            lengths[own] = self._ids_of([pieces[k] for k in own])[1]
+        lengths[rest] = self._ids_of([pieces[k] for k in rest])[1]
         self.ids = np.concatenate([self.ids, lengths.astype(np.uint32)])
 
     def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -25,6 +25,9 @@ WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 #: Also cuts before a full stop or comma, where a token ends too if a letter or digit stands before it.
 FINE_PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}.,]+|[.,][^{WHITE_SPACE}]*|[{WHITE_SPACE}]+")
+#: The same pieces without white space, for tokenizers that give it no tokens.
+BARE_PIECE = re.compile(f"[^{WHITE_SPACE}]+")
+FINE_BARE_PIECE = re.compile(f"[^{WHITE_SPACE}.,]+|[.,][^{WHITE_SPACE}]*")
 NO_CUT = re.compile(r"[^a-zA-Z0-9À-ÖØ-öø-ɏ\s.,][.,]")
 
 #: Remembered ids per process; beyond it the memory starts afresh, which costs time only.
@@ -56,8 +59,9 @@ class PieceEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = _without_cache(path)
-        special = [(str(t), i) for i, t in self.tokenizer.get_added_tokens_decoder().items()]
-        self.mark, self.mark_id = special[-1]
+        plain = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("a", " \t\n a", "a  ")]
+        bare = plain.count(plain[0]) == len(plain)
+        self.piece, self.fine_piece = (BARE_PIECE, FINE_BARE_PIECE) if bare else (PIECE, FINE_PIECE)
         self._forget()
 
     def _forget(self) -> None:
@@ -67,29 +71,19 @@ class PieceEncoder:
         self.starts = np.zeros(1, np.int64)
 
     def _ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of pieces and their number per piece, encoded as one text with a special token between.
-
-        The tokenizer takes special tokens out before it looks at words, so neighbours don't meet.
-        """
-        joined = self.tokenizer.encode_batch_fast([self.mark.join(pieces)], add_special_tokens=False)
-        ids = np.array(joined[0].ids, np.uint32)
-        at = np.flatnonzero(ids == self.mark_id)
-        if len(at) == len(pieces) - 1:
-            lengths = np.diff(at, prepend=-1, append=len(ids)) - 1
-            return ids[ids != self.mark_id], lengths
-        found = [self.tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
-        return np.array([i for own in found for i in own], np.uint32), np.array([*map(len, found)], np.int64)
+        """Ids of pieces one after another, and their number per piece."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
     def _learn(self, pieces: list[str]) -> None:
         """Append the ids of pieces not seen before to the remembered ones."""
-        found = [self._ids_of(pieces[at : at + 200]) for at in range(0, len(pieces), 200)]
-        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
-        lengths = np.concatenate([lengths for _, lengths in found])
+        ids, lengths = self._ids_of(pieces)
+        self.ids = np.concatenate([self.ids, ids])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
 
     def _numbers_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of each piece of `texts`, and of how many pieces each text consists."""
-        pieces = [(PIECE if NO_CUT.search(text) else FINE_PIECE).findall(text) for text in texts]
+        pieces = [(self.piece if NO_CUT.search(text) else self.fine_piece).findall(text) for text in texts]
         known = len(self.numbers)
         which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(pieces)), np.int64)
         if len(self.numbers) > known:
