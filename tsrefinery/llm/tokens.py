@@ -30,8 +30,8 @@ BARE_PIECE = re.compile(f"[^{WHITE_SPACE}]+")
 FINE_BARE_PIECE = re.compile(f"[^{WHITE_SPACE}.,]+|[.,][^{WHITE_SPACE}]*")
 NO_CUT = re.compile(r"[^a-zA-Z0-9À-ÖØ-öø-ɏ\s.,][.,]")
 
-#: Remembered ids per process; beyond it the memory starts afresh, which costs time only.
-REMEMBERED_IDS = 4_000_000
+#: Remembered pieces per process; beyond them the memory starts afresh, which costs time only.
+REMEMBERED_PIECES = 1_500_000
 
 #: Characters looked at together, which bounds memory whatever the texts' lengths.
 PORTION = 1_000_000
@@ -103,7 +103,7 @@ class PieceEncoder:
         """All ids of `texts` one after another, and the number of ids of each text (None: 0)."""
         lengths, found = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)]
         for rows, parts in _portions(texts):
-            if len(self.ids) > REMEMBERED_IDS:
+            if len(self.numbers) > REMEMBERED_PIECES:
                 self._forget()
             ids, counts = self._look_up(parts)
             found.append(ids)
