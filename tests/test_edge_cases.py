@@ -369,3 +369,28 @@ def test_upsert_resumes_after_a_stop(spark, data_root, tmp_path):
     assert history._completed_versions(spark, folder) == list(range(len(order)))
     want = jobs.latest_observations(spark, root).select(*history.FACT_COLUMNS)
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_best_year_handles_values_of_any_size(spark):
+    # Made-up values: a very large one, very small ones, and sums that tie only after rounding.
+    raw = obs(spark, [
+        ("LARGE", "2000", "Q01", "1e27"), ("LARGE", "2001", "Q01", "1"),
+        ("SMALL", "2000", "Q01", "3e-13"), ("SMALL", "2001", "Q01", "1e-13"),
+        ("TIE", "2000", "Q01", "0.1"), ("TIE", "2000", "Q02", "0.2"), ("TIE", "2001", "Q01", "0.3"),
+    ])
+    fact = observations.clean_observations(raw)
+    assert {r["series_id"]: r["year"] for r in serving.best_sums(fact).collect()} == {"LARGE": 2000, "SMALL": 2000, "TIE": 2001}
+
+
+def test_landed_files_keep_lines_of_blank_fields(spark, tmp_path):
+    # Made-up files: only the header line is not data.
+    data = tmp_path / "pq.data.1.Current"
+    data.write_text("series_id\tyear\tperiod\tvalue\tfootnote_codes\nA\t2000\tQ01\t1\t\n\t\t\t\t\n  \t \t\t\t\nB\t2001\tQ02\t2\tr")
+    rows = landed.scan_tsv_declared(spark, str(data), landed.DATA_COLUMNS).select(*landed.DATA_COLUMNS).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [("A", "2000", "Q01", "1", None), (None,) * 5, ("  ", " ", None, None, None), ("B", "2001", "Q02", "2", "r")], key=str
+    )
+    lookup = tmp_path / "pq.measure"
+    lookup.write_text(" measure_code \tmeasure_text\n01\tHours\n\t\n")
+    table = landed.scan_tsv_lookups(spark, {"measures": str(lookup)})["measures"]
+    assert table.columns == ["measure_code", "measure_text"] and table.count() == 2

@@ -301,7 +301,7 @@ def snapshot_diff(spark: SparkSession, root: str, file_a: str | None = None, fil
 def replace_fact_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The fact after the latest full republication, with later batches merged on top."""
     raw = _t(spark, root, "observations")
-    full = history.latest_files(raw, ".AllData", 1).collect()
+    full = history.latest_files(raw, ".AllData", 1).withColumn("landed_at", F.col("landed_at").cast("string")).collect()
     if not full:
         return history.replace_fact_snapshot(raw, None, None)
     return history.replace_fact_snapshot(raw, full[0]["file_name"], full[0]["landed_at"])

@@ -101,17 +101,19 @@ def snapshot_diff(raw: DataFrame, file_a: str, file_b: str) -> DataFrame:
     return per_key.select(*KEY, change.alias("change"), "old_value", "new_value").filter(F.col("change").isNotNull())
 
 
-def replace_fact_snapshot(raw: DataFrame, full_file: str | None, full_landed_at: object | None) -> DataFrame:
+def replace_fact_snapshot(raw: DataFrame, full_file: str | None, full_landed_at: str | None) -> DataFrame:
     """The fact after the full republication ``full_file`` replaced everything before it.
 
     Rows of that file and of files landed strictly later count; all earlier rows are
     discarded, so keys missing from the full file are deleted unless re-sent later.
-    With no full file every row counts.  The landing filter is a literal, so it reaches
-    the Parquet scan as a pushed filter.
+    With no full file every row counts.  The landing time is given as text, as Spark writes
+    it, and cast to the column's own type, so no time zone of this machine comes in; being a
+    literal, it reaches the Parquet scan as a pushed filter.
     """
     rows = raw
     if full_file is not None:
-        rows = raw.filter((F.col("file_name") == full_file) | (F.col("landed_at") > F.lit(full_landed_at)))
+        landed = F.lit(full_landed_at).cast(raw.schema["landed_at"].dataType)
+        rows = raw.filter((F.col("file_name") == full_file) | (F.col("landed_at") > landed))
     return current_observations(rows).select("series_id", "year", "period", "value", "landed_at")
 
 

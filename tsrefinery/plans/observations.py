@@ -57,7 +57,7 @@ CLEAN_OBSERVATIONS_SQL = CURRENT_OBSERVATIONS_SQL + (
 
 CAST_OBSERVATIONS_SQL = "WITH " + PARSED_OBSERVATIONS_SQL.replace(
     "regexp_full_match(trim(year, ' '), '[0-9]+')", "regexp_full_match(trim(year, ' '), '[+-]?[0-9]+')"
-) + " SELECT * FROM parsed"
+) + " SELECT * REPLACE (trim(file_name, ' ') AS file_name) FROM parsed"
 
 QUARTERLY_SUMS_SQL = CURRENT_OBSERVATIONS_SQL + """
 SELECT series_id, year, sum(value) AS summed_value, CAST(count(*) AS INTEGER) AS quarters,

@@ -59,7 +59,7 @@ def _table(spark: SparkSession, db: str, name: str) -> DataFrame:
 
 
 def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 # -- raw ------------------------------------------------------------------------------------
@@ -251,9 +251,7 @@ def publish_serving_views(spark: SparkSession, layout: Layout, series_id: str, p
     q = serving.sql_literal
     sqls = {
         "population_stats": serving.POPULATION_STATS_SQL.format(population=star["ref_population"], lo=int(lo), hi=int(hi)),
-        "series_best_year": serving.SERIES_BEST_YEAR_SQL.format(
-            fact=star["fact_observations"], dim=star["dim_series"], periods=", ".join(q(p) for p in observations.QUARTERS)
-        ),
+        "series_best_year": serving.series_best_year_sql_text(star["fact_observations"], star["dim_series"]),
         "series_with_population": serving.SERIES_WITH_POPULATION_SQL.format(
             fact=star["fact_observations"], population=star["ref_population"], series_id=q(series_id), period=q(period)
         ),

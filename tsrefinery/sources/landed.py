@@ -12,9 +12,10 @@ moment) through Spark's hidden ``_metadata`` column, so lineage costs no extra p
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -109,35 +110,49 @@ def tsv_header_report(spark: SparkSession, paths: str | Sequence[str], declared:
     )
 
 
+def _split_lines(spark: SparkSession, paths: str | Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Each data line of TSV files as string columns by position; an empty field is NULL.
+
+    Lines are read as text, since Spark's CSV reader drops lines that hold only blank fields, and
+    files stay splittable.  The header is the line at the start of a file in which a field is the
+    name of its column.
+    """
+    fields = F.split("value", "\t", -1)
+    lines = spark.read.text(_paths(paths)).select(
+        fields.alias("fields"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("source_modified_at"),
+        (F.col("_metadata.file_block_start") == 0).alias("at_start"),
+    )
+    columns = [F.nullif(F.get("fields", F.lit(k)), F.lit("")) for k in range(len(names))]
+    named = [F.coalesce(F.trim(column) == name.strip(), F.lit(False)) for column, name in zip(columns, names)]
+    lines = lines.filter(~(F.col("at_start") & functools.reduce(Column.__or__, named)))
+    return lines.select(*[c.alias(name) for c, name in zip(columns, names)], "source_file", "source_modified_at")
+
+
 def scan_tsv_declared(
     spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], strict: bool = False
 ) -> DataFrame:
     """Read headed TSV files as declared string columns bound by position, untrimmed.
 
-    Extra fields of a line are ignored and missing ones are NULL.  With ``strict`` the
-    headers are checked first (names compared after trimming) and a mismatch raises
-    :class:`HeaderDriftError` naming the files; only the failing names reach the driver.
+    Every data line is a row.  Extra fields of a line are ignored and missing ones are NULL.
+    With ``strict`` the headers are checked first (names compared after trimming) and a mismatch
+    raises :class:`HeaderDriftError` with the number of files and the first of their names.
     """
     if strict:
-        bad = tsv_header_report(spark, paths, columns).filter(~F.col("header_ok")).select("file_name").limit(100)
-        names = [r[0] for r in bad.collect()]
-        if names:
-            raise HeaderDriftError(f"header does not match {list(columns)} in: {', '.join(sorted(names))}")
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    df = spark.read.schema(schema).options(header="true", enforceSchema="true", **TSV_OPTIONS).csv(_paths(paths))
-    return df.select(
-        *columns,
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("source_modified_at"),
-    )
+        bad = tsv_header_report(spark, paths, columns).filter(~F.col("header_ok"))
+        if n := bad.count():
+            names = [r[0] for r in bad.select("file_name").orderBy("file_name").limit(100).collect()]
+            raise HeaderDriftError(f"header of {n} files does not match {list(columns)}, first: {', '.join(names)}")
+    return _split_lines(spark, paths, columns)
 
 
 def scan_tsv_lookups(spark: SparkSession, files: Mapping[str, str]) -> dict[str, DataFrame]:
     """Read each ``{table: path}`` lookup file as strings named by its header (names trimmed)."""
     out = {}
     for table, path in files.items():
-        df = spark.read.options(header="true", **TSV_OPTIONS).csv(path)
-        out[table] = df.toDF(*[c.strip() for c in df.columns])
+        names = [c.strip() for c in spark.read.options(header="true", **TSV_OPTIONS).csv(path).columns]
+        out[table] = _split_lines(spark, path, names).select(*names)
     return out
 
 
