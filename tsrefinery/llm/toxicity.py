@@ -69,12 +69,12 @@ def terms_of(text: str | None, terms: dict[tuple[str, int], int], stems: frozens
     counts: Counter = Counter()
     if len(known) > 1_000_000:
         known.clear()
-    for word in WORD.findall((text or "").lower()):
+    for word, times in Counter(WORD.findall((text or "").lower())).items():
         own = known.get(word)
         if own is None:
             own = known[word] = tuple(t for t in word_terms(word) if t in stems)
         for stem in own:
-            counts[stem] += 1
+            counts[stem] += times
     return sorted(terms[stem, n] for stem, count in counts.items() for n in TIMES if n <= count and (stem, n) in terms)
 
 
