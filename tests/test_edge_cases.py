@@ -270,7 +270,7 @@ def test_trim_and_cast_columns(spark):
             cast_columns(trimmed, {"a": "int"}).collect()
 
 
-def test_merge_is_idempotent_and_late_batches_lose(spark):
+def test_merge_is_idempotent_and_late_batches_lose(spark, tmp_path):
     from tsrefinery.plans import history
 
     later = T0 + dt.timedelta(days=2)
@@ -279,14 +279,16 @@ def test_merge_is_idempotent_and_late_batches_lose(spark):
                                 OBS_SCHEMA)
     late = spark.createDataFrame([("b1", "S", "2000", "Q01", "9", None, T0), ("b1", "S", "2001", "Q01", "2", None, T0)],
                                  OBS_SCHEMA)
-    empty = history.fact_rows(new.limit(0))
-    fact = history.merge_batch_by_join(history.merge_batch_by_join(empty, new), late)
-    again = history.merge_batch_by_join(fact, late)
+    folder = str(tmp_path / "fact")
+    history.merge_new_files(new, folder)
+    fact = history.merge_new_files(new.unionByName(late), folder)
     want = {("S", 2000, "Q01"): 5.0, ("S", 2000, "Q02"): 1.0, ("S", 2001, "Q01"): 2.0}
     assert {(r[0], r[1], r[2]): r["value"] for r in fact.collect()} == want
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fact.collect()))
-    assert sorted(map(tuple, history.merge_batch(history.merge_batch(empty, new), late).collect())) == sorted(
-        map(tuple, fact.collect()))
+    stored = spark.read.parquet(f"{folder}/rows")
+    assert stored.count() == 3  # of the late file only the new key was written
+    assert history.changed_rows(stored, new).isEmpty() and history.changed_rows(stored, late).isEmpty()
+    history.merge_new_files(new.unionByName(late), folder)
+    assert spark.read.parquet(f"{folder}/rows").count() == 3
 
 
 def test_scd2_merge_one_landing_at_a_time_equals_full_history(spark):
@@ -361,14 +363,18 @@ def test_upsert_resumes_after_a_stop(spark, data_root, tmp_path):
 
     root = os.path.join(data_root, "sf0.001")
     raw = spark.read.parquet(os.path.join(root, "observations.parquet"))
-    order = jobs.file_order(raw)
+    early = raw.where("crc32(file_name) % 2 = 0")
     folder = str(tmp_path / "fact")
-    history.merge_batches(spark, raw, order[:1], folder, 4)  # the run stops after the first merge
-    assert history._completed_versions(spark, folder) == [0]
-    resumed = history.merge_batches(spark, raw, order, folder, 4)
-    assert history._completed_versions(spark, folder) == list(range(len(order)))
-    want = jobs.latest_observations(spark, root).select(*history.FACT_COLUMNS)
-    assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # The run stops while it writes: some changed rows are there, no file counts as merged.
+    history.fact_rows(early).where("year % 2 = 0").write.parquet(f"{folder}/rows")
+    resumed = history.merge_new_files(early, folder)
+    assert_same_rows(resumed, history.fact_rows(early))
+    # More files land, early and late ones, and the same folder is used again.
+    assert_same_rows(jobs.upsert_fact_batch(spark, root, folder), jobs.latest_observations(spark, root).select(*history.FACT_COLUMNS))
+
+
+def assert_same_rows(got, want):
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(*got.columns).collect()), key=repr)
 
 
 def test_best_year_handles_values_of_any_size(spark):

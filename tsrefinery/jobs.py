@@ -376,39 +376,13 @@ def listing_link_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # -- merges and serving views that write -------------------------------------------------------
 
-def file_order(raw: DataFrame) -> list[str]:
-    """File names in the order they first appear in the input (one name per landed file)."""
-    first = raw.select("file_name", F.monotonically_increasing_id().alias("pos")).groupBy("file_name").agg(
-        F.min("pos").alias("pos")
-    )
-    return [r["file_name"] for r in first.orderBy("pos").collect()]
-
+def upsert_fact_batch(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merge the landed files into the keyed fact table in ``folder`` and return the table.
 
-def upsert_fact_batch(spark: SparkSession, root: str, buckets: int | None = None,
-                      folder: str | None = None) -> DataFrame:
-    """Merge the landed batches one file at a time into a keyed fact table and return the table.
-
-    The table is first laid out by batch (one pass), so each merge reads only its own
-    batch; merges then run in input order through :func:`history.merge_batches`, which
-    keeps every version in ``folder`` (a fresh folder under the shared one by default).
-    Given the same ``folder``, a stopped run resumes after its last completed merge.
+    Given the same ``folder`` again, only files landed since are merged; by default the table
+    starts in a fresh folder under the shared one.
     """
-    raw = _t(spark, root, "observations")
-    # The bucket count follows the session's shuffle width, which a cluster sizes to its data.
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = folder or run_dir(spark, "fact")
-    order = file_order(raw)
-    split = f"{folder}/batches"
-    if not history._completed_versions(spark, folder) and not _exists(spark, f"{split}/_SUCCESS"):
-        raw.write.mode("overwrite").partitionBy("file_name").parquet(split)
-    batches = spark.read.schema(raw.schema).option("basePath", split).parquet(split)
-    return history.merge_batches(spark, batches, order, f"{folder}/versions", buckets)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    return history.merge_new_files(_t(spark, root, "observations"), folder or run_dir(spark, "fact"))
 
 
 def warehouse_layout(spark: SparkSession, landing: str | None = None) -> refresh.Layout:

@@ -11,13 +11,11 @@ tables hold; per-batch values are reduced with a grouped aggregate first.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tsrefinery.functions import descending_text_key
 from tsrefinery.operators import latest_per_key
 from tsrefinery.plans.catalog import trimmed_series
 from tsrefinery.plans.observations import (
@@ -122,86 +120,40 @@ def fact_rows(raw: DataFrame) -> DataFrame:
     return latest_per_key(keyed_observations(raw), KEY, merge_order()).select(*FACT_COLUMNS)
 
 
-def merge_batch(fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert one batch into a keyed fact table.
+def changed_rows(fact: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of a batch that change a keyed fact table: those of new keys, and those that beat the stored row.
 
-    A batch row replaces the stored row of its key only when it landed later (or at the
-    same moment with a greater value); new keys are inserted and keys absent from the
-    batch stay.  Re-applying a batch returns the same table.
+    A batch row wins only when it landed later (or at the same moment with a greater value).
+    Only stored rows of the batch's keys take part in the comparison.
     """
-    return latest_per_key(fact.select(*FACT_COLUMNS).unionByName(fact_rows(batch)), KEY, merge_order())
+    incoming = fact_rows(batch)
+    touched = fact.select(*FACT_COLUMNS).join(incoming.select(*KEY), list(KEY), "left_semi")
+    both = incoming.withColumn("incoming", F.lit(True)).unionByName(touched.withColumn("incoming", F.lit(False)))
+    best = latest_per_key(both, KEY, [*merge_order(), F.col("incoming")])  # of equal rows the stored one
+    return best.filter("incoming").select(*FACT_COLUMNS)
 
 
-def merge_rank(prefix: str = "") -> Column:
-    """A struct that orders competing fact rows like :func:`merge_order`: its greatest wins.
+def merge_new_files(raw: DataFrame, folder: str) -> DataFrame:
+    """Merge the files of ``raw`` that the fact kept in ``folder`` has not seen, and return the fact.
 
-    Later landing, then a non-NULL and greater value, then the smaller footnote text
-    (NULL first, via a text key that sorts in reverse).
+    The merge order is total, so merging all new files together gives the same table as
+    merging them one by one.  Only changed rows are written; the fact is the best row of each
+    key.  File names are recorded last: after a stop the same files are merged again, which
+    changes nothing that was already written.
     """
-    def c(name: str) -> Column:
-        return F.col(f"{prefix}{name}")
-
-    return F.struct(
-        c("landed_at").alias("landed_at"),
-        c("value").isNotNull().alias("has_value"),
-        c("value").alias("value"),
-        F.coalesce(descending_text_key(c("footnote_codes")), F.array(F.lit(1))).alias("footnote_rank"),
-        c("footnote_codes").alias("footnote_codes"),
-    )
-
-
-def merge_batch_by_join(fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert one batch into a keyed fact with a full outer join on the key.
-
-    Same result as :func:`merge_batch`, but when ``fact`` is stored bucketed by the key the
-    join reads it in place: only the batch is shuffled, and no sort of the stored rows is
-    needed to pick winners, since ``greatest`` compares the two candidates of a key.
-    """
-    stored = fact.select(*KEY, merge_rank().alias("__old"))
-    incoming = fact_rows(batch).select(*KEY, merge_rank().alias("__new"))
-    best = F.greatest("__old", "__new")
-    joined = stored.join(incoming, list(KEY), "full_outer").select(*KEY, best.alias("__w"))
-    return joined.select(*KEY, "__w.value", "__w.footnote_codes", "__w.landed_at")
-
-
-def _completed_versions(spark, folder: str) -> list[int]:
-    """Indexes of the fact versions ``v<index>`` under ``folder`` whose write completed."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(f"{st.getPath().toString()}/_SUCCESS")
-        ):
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def merge_batches(spark, batches: DataFrame, order: Sequence[str], folder: str, buckets: int) -> DataFrame:
-    """Merge the batches named in ``order`` one at a time into the keyed fact kept in ``folder``.
-
-    Version ``v<i>`` holds the fact after the ``i``-th batch, stored bucketed by key so
-    the next merge (a full outer join) reads it without a shuffle.  Versions already
-    written are kept: a run that stopped resumes after the last completed version, and
-    since a merge is idempotent, re-applying a batch whose version was lost is harmless.
-    """
-    done = _completed_versions(spark, folder)
-    start = done[-1] + 1 if done else 0
-    if start:
-        fact = spark.read.parquet(f"{folder}/v{start - 1:06d}")
-    else:
-        fact = fact_rows(batches.limit(0))
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    for i in range(start, len(order)):
-        merged = merge_batch_by_join(fact, batches.filter(F.col("file_name") == order[i]))
-        table = f"fact_{tag}_v{i:06d}"
-        merged.write.bucketBy(buckets, *KEY).option("path", f"{folder}/v{i:06d}").saveAsTable(table)
-        fact = spark.table(table)
-    return fact
+    spark, rows, names = raw.sparkSession, f"{folder}/rows", f"{folder}/merged_files"
+    nothing = raw.limit(0)
+    schema = fact_rows(nothing).schema
+    fact_rows(nothing).write.mode("ignore").parquet(rows)
+    nothing.select("file_name").write.mode("ignore").parquet(names)
+
+    merged = spark.read.schema("file_name string").parquet(names)
+    new = raw.join(merged, "file_name", "left_anti")
+    first = merged.isEmpty()
+    changes = fact_rows(new) if first else changed_rows(spark.read.schema(schema).parquet(rows), new)
+    changes.write.mode("append").parquet(rows)
+    new.select("file_name").filter("file_name is not null").distinct().write.mode("append").parquet(names)
+    return latest_per_key(spark.read.schema(schema).parquet(rows), KEY, merge_order())
 
 
 def series_versions(series: DataFrame, attributes: Sequence[str]) -> DataFrame:
