@@ -373,6 +373,22 @@ def test_upsert_resumes_after_a_stop(spark, data_root, tmp_path):
     assert_same_rows(jobs.upsert_fact_batch(spark, root, folder), jobs.latest_observations(spark, root).select(*history.FACT_COLUMNS))
 
 
+def test_rule_jobs_write_their_tables(spark, data_root, tmp_path):
+    from tsrefinery import jobs
+
+    root = os.path.join(data_root, "odd")
+    raw = spark.read.parquet(os.path.join(root, "observations.parquet"))
+    bad = jobs.quarantine_observations(spark, root, str(tmp_path / "q"))
+    clean = spark.read.parquet(str(tmp_path / "q" / "clean"))
+    assert bad.count() > 0 and clean.count() + bad.count() == raw.count()
+    assert clean.where("series_id is null or trim(series_id) = '' or year is null or period is null").isEmpty()
+    kept = jobs.drop_failing_observations(spark, root, str(tmp_path / "d"))
+    report = spark.read.parquet(str(tmp_path / "d" / "report"))
+    failures = {r["rule"]: r["failed"] for r in report.collect()}
+    assert failures["valid_year"] == raw.where("year is null").count()
+    assert kept.count() == raw.where("series_id is not null and year is not null and period is not null").count()
+
+
 def assert_same_rows(got, want):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(*got.columns).collect()), key=repr)
 

@@ -230,9 +230,10 @@ def bronze_expectation_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.bronze_expectation_report(_t(spark, root, "observations"))
 
 
-def drop_failing_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows passing every key rule, unchanged."""
-    kept, _report = quality.drop_failing_observations(_t(spark, root, "observations"))
+def drop_failing_observations(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Raw rows passing every key rule, unchanged; how many rows fail each rule is written to ``folder``/report."""
+    kept, report = quality.drop_failing_observations(_t(spark, root, "observations"))
+    report.write.parquet(f"{folder or run_dir(spark, 'dropped')}/report")
     return kept
 
 
@@ -246,10 +247,17 @@ def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.cast_failure_report(_t(spark, root, "observations"))
 
 
-def quarantine_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows that break a rule, labelled with the rules."""
-    _clean, bad = quality.quarantine_observations(_t(spark, root, "observations"))
-    return bad
+def quarantine_observations(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Raw rows that break a rule, labelled with the rules.
+
+    They are written to ``folder``/quarantine, the others to ``folder``/clean (a fresh folder under
+    the shared one by default).
+    """
+    folder = folder or run_dir(spark, "quarantine")
+    clean, bad = quality.quarantine_observations(_t(spark, root, "observations"))
+    clean.write.parquet(f"{folder}/clean")
+    bad.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def duplicate_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
