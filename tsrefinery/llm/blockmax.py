@@ -31,34 +31,41 @@ class BlockMaxIndex:
 
         Of equal scores the smaller number comes first.
         """
-        bound = np.zeros(self.n_blocks)
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        for span, weight in zip(spans, weights):
-            bound[self.blocks[span]] += self.largest[span] * weight
+        terms = np.asarray(terms, np.int64)
+        firsts, lengths = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        entries, own = _runs(firsts, lengths), np.repeat(weights, lengths)
+        bound = np.bincount(self.blocks[entries], self.largest[entries] * own, self.n_blocks)
         order = np.argsort(-bound, kind="stable")
         order = order[: np.count_nonzero(bound)]
         found, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
         while at < len(order) and (len(scores) < k or bound[order[at]] >= scores[k - 1] * (1 - 1e-9)):
             chosen = np.sort(order[at : at + step])
-            more, more_scores = self._read(chosen, spans, weights)
+            more, more_scores = self._read(chosen, entries, own)
             found, scores = np.concatenate([found, more]), np.concatenate([scores, more_scores])
             best = np.lexsort((found, -scores))[:k]
             found, scores = found[best], scores[best]
             at, step = at + step, step * 2
         return found, scores
 
-    def _read(self, chosen: np.ndarray, spans: list[slice], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Full scores of the documents in the chosen blocks that share a term with the query."""
-        total = np.zeros((len(chosen), BLOCK))
-        for span, weight in zip(spans, weights):
-            own = self.blocks[span]
-            place = np.searchsorted(own, chosen)
-            hit = np.flatnonzero(place < len(own))
-            hit = hit[own[place[hit]] == chosen[hit]]
-            entry = place[hit] + span.start
-            lengths = self.postings[entry + 1] - self.postings[entry]
-            upto = np.cumsum(lengths)
-            posting = np.arange(upto[-1] if len(upto) else 0) + np.repeat(self.postings[entry] - upto + lengths, lengths)
-            total[np.repeat(hit, lengths), self.documents[posting] % BLOCK] += self.weights[posting] * weight
-        row, column = np.nonzero(total)
-        return chosen[row].astype(np.int64) * BLOCK + column, total[row, column]
+    def _read(self, chosen: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Full scores of the documents in the chosen blocks that share a term with the query.
+
+        `entries` are the blocks of all its terms, each with the term's weight.
+        """
+        rows = np.full(self.n_blocks, -1)
+        rows[chosen] = np.arange(len(chosen))
+        row = rows[self.blocks[entries]]
+        hit = row >= 0
+        entry = entries[hit]
+        lengths = self.postings[entry + 1] - self.postings[entry]
+        posting = _runs(self.postings[entry], lengths)
+        place = np.repeat(row[hit] * BLOCK, lengths) + self.documents[posting] % BLOCK
+        total = np.bincount(place, self.weights[posting] * np.repeat(weights[hit], lengths), len(chosen) * BLOCK)
+        found = np.flatnonzero(total)
+        return chosen[found // BLOCK].astype(np.int64) * BLOCK + found % BLOCK, total[found]
+
+
+def _runs(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each of `firsts` on, as many as its length, one run after another."""
+    upto = np.cumsum(lengths)
+    return np.arange(upto[-1] if len(upto) else 0) + np.repeat(firsts - upto + lengths, lengths)
