@@ -37,7 +37,7 @@ def _norm(v):
             return None
         if v.is_integer() and abs(v) < 1e15:
             return int(v)
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.9e}")
+        return round(v, 9) if abs(v) < 1e9 else float(f"{v:.9e}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tsrefinery.plans import catalog, history, observations, population, quality, refresh, serving, statistics, sync
+from tsrefinery.plans import catalog, history, indicators, observations, population, quality, refresh, serving, statistics, sync
 from tsrefinery.session import run_dir, shared_dir
 from tsrefinery.sources.tables import read_table
 
@@ -315,6 +315,15 @@ def replace_fact_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return history.replace_fact_snapshot(raw, full[0]["file_name"], full[0]["landed_at"])
 
 
+def withdraw_batch(spark: SparkSession, root: str, file_name: str | None = None) -> DataFrame:
+    """Corrections of the current figures when a faulty landed file (by default the latest) is taken back."""
+    raw = _t(spark, root, "observations")
+    if file_name is None:
+        latest = history.latest_files(raw, n=1).select("file_name").first()
+        file_name = latest[0] if latest else None
+    return history.withdraw_batch(raw, file_name)
+
+
 def series_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals of every series catalogue version."""
     return history.series_scd2(_t(spark, root, "series"))
@@ -476,3 +485,25 @@ def anomaly_flags_by_file(spark: SparkSession, root: str) -> DataFrame:
 def series_annual_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year growth of every series' annual figure."""
     return statistics.series_annual_growth(_t(spark, root, "observations"))
+
+
+# -- economic readings ----------------------------------------------------------------------------
+
+def seasonal_adjustment(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly figures of unadjusted series without their seasonal pattern."""
+    return indicators.seasonal_adjustment(_t(spark, root, "observations"), _t(spark, root, "series"))
+
+
+def recession_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Every run of at least two quarterly falls of every series."""
+    return indicators.recession_spells(_t(spark, root, "observations"))
+
+
+def leading_indicators(spark: SparkSession, root: str, headline: str = HEADLINE_SERIES) -> DataFrame:
+    """Series that move ahead of the headline series, and by how many quarters."""
+    return indicators.leading_indicators(_t(spark, root, "observations"), headline)
+
+
+def first_figure_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Size and direction of the revisions of first published figures, per series."""
+    return indicators.first_figure_reliability(_t(spark, root, "observations"))

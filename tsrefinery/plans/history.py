@@ -156,6 +156,27 @@ def merge_new_files(raw: DataFrame, folder: str) -> DataFrame:
     return latest_per_key(spark.read.schema(schema).parquet(rows), KEY, merge_order())
 
 
+def withdraw_batch(raw: DataFrame, file_name: str) -> DataFrame:
+    """What changes in the current figures when the landed file ``file_name`` is taken back.
+
+    Figures that the file had set return to what the other files say (``restored``) or vanish
+    (``deleted``); those that a later file had overwritten stay as they are and are not listed.
+    Both states come from one aggregate per key, so the rows are read and shuffled once.
+    """
+    row = F.struct("landed_at", "value")
+    others = ~F.col("file_name").eqNullSafe(F.lit(file_name))
+    keys = keyed_observations(raw).groupBy(*KEY).agg(
+        F.max(row).alias("before"), F.max(F.when(others, row)).alias("after")
+    )
+    return keys.filter(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *KEY,
+        F.when(F.col("after").isNull(), "deleted").otherwise("restored").alias("action"),
+        F.col("before.value").alias("old_value"),
+        F.col("after.value").alias("new_value"),
+        F.col("after.landed_at").alias("new_landed_at"),
+    )
+
+
 def series_versions(series: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Catalogue rows reduced to one per series and landing moment, in landing order."""
     rows = trimmed_series(series)
@@ -275,6 +296,24 @@ UPSERT_FACT_BATCH_SQL = CURRENT_OBSERVATIONS_SQL + (
     "SELECT series_id, year, period, value, footnote_codes, landed_at FROM current_obs"
 )
 
+# Takes back the file landed last.
+WITHDRAW_BATCH_SQL = "WITH " + PARSED_OBSERVATIONS_SQL + """,
+bad AS (SELECT file_name FROM observations ORDER BY landed_at DESC, file_name DESC LIMIT 1),
+ranked AS (
+  SELECT *, file_name IN (FROM bad) AS is_bad,
+         row_number() OVER (PARTITION BY series_id, year, period ORDER BY landed_at DESC, value DESC NULLS LAST) AS n,
+         row_number() OVER (PARTITION BY series_id, year, period, file_name IN (FROM bad)
+                            ORDER BY landed_at DESC, value DESC NULLS LAST) AS m
+  FROM keyed
+),
+b AS (FROM ranked WHERE n = 1),
+a AS (FROM ranked WHERE m = 1 AND NOT is_bad)
+SELECT b.series_id, b.year, b.period, CASE WHEN a.series_id IS NULL THEN 'deleted' ELSE 'restored' END AS action,
+       b.value AS old_value, a.value AS new_value, a.landed_at AS new_landed_at
+FROM b LEFT JOIN a ON a.series_id = b.series_id AND a.year = b.year AND a.period = b.period
+WHERE a.series_id IS NULL OR a.value IS DISTINCT FROM b.value OR a.landed_at <> b.landed_at
+"""
+
 SERIES_SCD2_SQL = """
 WITH t AS (
   SELECT trim(series_id, ' ') AS series_id, trim(sector_code, ' ') AS sector_code, trim(class_code, ' ') AS class_code,
