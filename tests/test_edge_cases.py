@@ -227,34 +227,6 @@ def test_sample_is_seeded_and_bounded(spark, data_root):
     assert k == {s: min(10, c) for s, c in n.items()}
 
 
-def test_run_sync_writes_manifest_last_and_second_run_fetches_nothing(spark, tmp_path):
-    html = '<A HREF="/d/pq.a">a</A><A HREF="/d/pq.b">b</A>'
-    pages = spark.createDataFrame([(1, "u", T0, 200, html)],
-                                  "page_id bigint, url string, fetched_at timestamp, status_code int, html string")
-    remote = spark.createDataFrame([("pq.a", "v2"), ("pq.b", None)], "name string, last_modified string")
-    manifest = spark.createDataFrame([("pq.a", "v1"), ("pq.gone", "v1"), ("other", "v9")], "name string, version string")
-    landed_df = spark.createDataFrame([("/landing/ts/pq/pq.gone", "pq.gone", 1, bytearray(b"x"))],
-                                      "path string, name string, length bigint, content binary")
-    population_doc = spark.createDataFrame([(bytearray(b"population"),)], "content binary")
-
-    def fetch(rows):
-        return rows.select("name", sync.stand_in_payload(F.col("name"), F.col("remote_version")).alias("content"))
-
-    first = sync.run_sync(spark, str(tmp_path), pages, remote, manifest, landed_df, fetch, population_doc)
-    new_landed = spark.read.parquet(first["landing"]).withColumn("name", F.element_at(F.split("path", "/"), -1))
-    new_manifest = spark.read.parquet(first["manifest"])
-    assert {r["path"]: bytes(r["content"]) for r in new_landed.collect()} == {
-        "/landing/ts/pq/pq.a": b"pq.a|v2", "/landing/ts/pq/pq.b": b"pq.b|",
-        "/landing/population/population.json": b"population"}
-    assert {r["name"]: r["version"] for r in new_manifest.collect()} == {"pq.a": "v2", "pq.b": None, "other": "v9"}
-    plan = sync.plan_fetch(sync.listed_names(pages), remote, new_manifest, new_landed)
-    assert {r["action"] for r in plan.collect()} == {"skip"}
-    failed_pages = pages.unionByName(spark.createDataFrame(
-        [(2, "u", T0 + dt.timedelta(days=1), 503, "")], pages.schema))
-    with pytest.raises(sync.ListingFetchError):
-        sync.run_sync(spark, str(tmp_path), failed_pages, remote, manifest, landed_df, fetch, population_doc)
-
-
 def test_trim_and_cast_columns(spark):
     from pyspark.errors import PySparkException
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tsrefinery.plans import catalog, history, indicators, observations, population, quality, refresh, serving, statistics, sync
+from tsrefinery.plans import catalog, history, indicators, observations, population, quality, refresh, releases, serving
+from tsrefinery.plans import statistics, sync
 from tsrefinery.session import run_dir, shared_dir
 from tsrefinery.sources.tables import read_table
 
@@ -391,6 +392,18 @@ def listing_link_audit(spark: SparkSession, root: str) -> DataFrame:
     return sync.listing_link_audit(_t(spark, root, "listing_pages"))
 
 
+def release_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each release of the remote folder changed, per series."""
+    return releases.release_changes(_t(spark, root, "published_files"))
+
+
+def sync_and_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Best years as answered after the sync and refresh that follow each release of the remote folder."""
+    folder = folder or run_dir(spark, "releases")
+    layout = refresh.Layout(f"{folder}/landing", f"{folder}/warehouse", "release_raw", "release_cleaned", "release_star")
+    return releases.sync_and_refresh(spark, _t(spark, root, "published_files"), layout)
+
+
 # -- merges and serving views that write -------------------------------------------------------
 
 def upsert_fact_batch(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ computed from the stored tables, so they describe exactly what was written.
 from __future__ import annotations
 
 import datetime as _dt
+import fnmatch
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,6 +45,8 @@ class Layout:
     star_db: str = "ts_star"
     serving_db: str = "ts_serving"
     audit_db: str = "ts_audit"
+    # Files to read, as a sync left them; without them, all files in the landing zone's folders.
+    files: tuple[str, ...] | None = None
 
     @property
     def data_dir(self) -> str:
@@ -53,6 +56,12 @@ class Layout:
     def population_dir(self) -> str:
         return f"{self.landing.rstrip('/')}/population"
 
+    def landed(self, folder: str, pattern: str) -> list[str]:
+        """Paths, or one path pattern, of the landed files whose name fits ``pattern``."""
+        if self.files is None:
+            return [f"{folder}/{pattern}"]
+        return [f for f in self.files if fnmatch.fnmatchcase(f.rsplit("/", 1)[-1], pattern)]
+
 
 def _table(spark: SparkSession, db: str, name: str) -> DataFrame:
     return spark.table(f"`{db}`.`{name}`")
@@ -66,10 +75,10 @@ def _now() -> _dt.datetime:
 
 def read_raw(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     """The ten raw tables as lazy reads of the landing zone."""
-    data = landed.scan_tsv_declared(spark, f"{layout.data_dir}/pq.data.*", landed.DATA_COLUMNS)
-    series = landed.scan_tsv_declared(spark, f"{layout.data_dir}/pq.series*", landed.SERIES_COLUMNS)
-    lookups = landed.scan_tsv_lookups(spark, {f"raw_{x}": f"{layout.data_dir}/pq.{x}" for x in LOOKUP_FILES})
-    pop = landed.read_population_records(spark, f"{layout.population_dir}/*.json")
+    data = landed.scan_tsv_declared(spark, layout.landed(layout.data_dir, "pq.data.*"), landed.DATA_COLUMNS)
+    series = landed.scan_tsv_declared(spark, layout.landed(layout.data_dir, "pq.series*"), landed.SERIES_COLUMNS)
+    lookups = landed.scan_tsv_lookups(spark, {f"raw_{x}": layout.landed(layout.data_dir, f"pq.{x}") for x in LOOKUP_FILES})
+    pop = landed.read_population_records(spark, layout.landed(layout.population_dir, "*.json"))
     out = {
         "raw_data": data.withColumnRenamed("source_file", "file_name").withColumnRenamed("source_modified_at", "landed_at"),
         "raw_series": series.drop("source_file").withColumnRenamed("source_modified_at", "landed_at"),

@@ -10,16 +10,19 @@ A sync compares four inputs, all with one row per file name or page:
 The decisions are relational: a file is skipped when its version is unchanged (or both
 versions are missing) *and* it is present; tracked files no longer listed are removed;
 the next manifest keeps everything else.  The HTTP client that fetches the payloads is
-outside the library: the plan says what to fetch and :func:`land_payloads` states the
-next landing zone given the fetched bytes.  The manifest is written last, so a run that
-stops early re-fetches rather than forgets.
+outside the library: :func:`run_sync` carries out a sync with a function that fetches names.
+The manifest is written last, so a run that stops early re-fetches rather than forgets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tsrefinery.sources.sinks import write_files
+
 # Links to files of the series family in the folder listing: case-sensitive upper-case
 # HREF, a directory part before the name, and a name that is not a directory.
 LISTING_PATTERN = r'HREF="[^"]*/pq\.([^"/]+)"'
@@ -244,35 +247,56 @@ FROM l
 
 
 class ListingFetchError(RuntimeError):
-    """The latest fetch of a listing page failed; syncing now could drop tracked files."""
+    """A listing page was never fetched successfully; syncing without it could drop tracked files."""
+
+
+def checked_listing(pages: DataFrame) -> DataFrame:
+    """Listed names, once every listing url has a page to take them from."""
+    urls = pages.groupBy("url").agg(F.max(F.col("status_code") == 200).alias("fetched"))
+    missing = urls.filter(~F.coalesce("fetched", F.lit(False)))
+    if n := missing.count():
+        raise ListingFetchError(f"no listing page for {n} urls, one of them {missing.first()['url']}")
+    return listed_names(pages)
+
 
+def landed_manifest(spark: SparkSession, landing: str) -> DataFrame:
+    """The files of a landing zone after its last sync: name, version and landed_us, when each was fetched."""
+    folder, schema = f"{landing}/manifest", "name string, version string, landed_us bigint, run bigint"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    runs = spark.read.schema(schema).parquet(folder)
+    last = runs.agg(F.max("run")).first()[0]
+    return runs.filter(F.col("run") == F.lit(last or 0))
 
-def run_sync(spark, state_root: str, pages: DataFrame, remote: DataFrame, manifest: DataFrame, landed: DataFrame,
-             fetch, population_doc: DataFrame, landing_prefix: str = LANDING_PREFIX) -> dict[str, str]:
-    """Carry out one sync and return the folders of the next landing snapshot and manifest.
 
-    ``fetch`` maps the rows to fetch ``(name, remote_version)`` to ``(name, content)``.
-    The run stops before writing anything when the latest fetch of a listing url failed.
-    The next landing zone is written first as a new snapshot (the old one stays intact),
-    and the next manifest last, so a run that stops early fetches again next time.
+def landed_paths_of(spark: SparkSession, landing: str) -> list[str]:
+    """Paths of the files that the last sync left in the landing zone, for Spark's readers."""
+    files = landed_manifest(spark, landing).select("landed_us", "name").collect()
+    return [f"{landing}/files/landed_us={f['landed_us']}/{f['name']}" for f in files]
+
+
+def run_sync(spark: SparkSession, landing: str, listed: DataFrame, remote: DataFrame,
+             fetch: Callable[[DataFrame], DataFrame], at: int) -> None:
+    """Bring the landing zone in the folder ``landing`` in line with the remote folder.
+
+    ``listed`` has the names in the remote folder and ``remote`` their ``last_modified``;
+    ``fetch`` maps names to ``(name, content)``.  New and changed files of the series family and
+    all other listed documents are fetched and written byte for byte under ``at``, the
+    microseconds since 1970 of this run.  Unchanged files stay where they are.  The manifest says
+    which files the landing zone holds, so vanished files leave it with their entry; nothing is
+    overwritten or deleted.  It is written last: after a stop, the same files are fetched again.
     """
-    import uuid
-
-    latest = pages.withColumn(
-        "__r", F.row_number().over(Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc()))
-    ).filter(F.col("__r") == 1)
-    failed = [r["url"] for r in latest.filter(F.col("status_code") != 200).select("url").limit(20).collect()]
-    if failed:
-        raise ListingFetchError(f"listing fetch failed for: {', '.join(failed)}")
-    listed = listed_names(pages)
-    plan = plan_fetch(listed, remote, manifest, landed, landing_prefix)
-    removals = plan_removals(listed, manifest, landed, landing_prefix=landing_prefix)
-    fetched = fetch(plan.filter(F.col("action") == "fetch").select("name", "remote_version"))
-    run = uuid.uuid4().hex
-    out = {"landing": f"{state_root.rstrip('/')}/landing/v-{run}", "manifest": f"{state_root.rstrip('/')}/manifest/v-{run}"}
-    land_payloads(landed, fetched, removals, population_doc, landing_prefix).write.parquet(out["landing"])
-    advance_manifest(manifest, plan, removals).write.parquet(out["manifest"])
-    return out
+    before = landed_manifest(spark, landing)
+    present = before.select(F.concat(F.lit(LANDING_PREFIX), "name").alias("path"))
+    plan = plan_fetch(listed, remote, before, present)
+    wanted = (F.col("action") == "fetch") | ~F.col("name").startswith(NAME_PREFIX)
+    write_files(fetch(plan.filter(wanted).select("name")), f"{landing}/files/landed_us={at}")
+    run = (before.agg(F.max("run")).first()[0] or 0) + 1
+    plan.join(before.select("name", "landed_us"), "name", "left").select(
+        "name", F.col("remote_version").alias("version"),
+        F.when(wanted, F.lit(at)).otherwise(F.col("landed_us")).cast("bigint").alias("landed_us"),
+        F.lit(run).cast("bigint").alias("run"),
+    ).write.mode("append").parquet(f"{landing}/manifest")
+
 
 LANDING_SYNC_SQL = LISTED_NAMES_SQL + """,
 fx AS (

@@ -17,24 +17,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+
+from tsrefinery.sources.sinks import open_folder
 
 DATA_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
 SERIES_COLUMNS = (
     "series_id", "sector_code", "class_code", "measure_code", "duration_code", "seasonal", "base_year",
     "footnote_codes", "begin_year", "begin_period", "end_year", "end_period",
 )
-POPULATION_RECORD = StructType(
-    [
-        StructField("id_nation", StringType()),
-        StructField("nation", StringType()),
-        StructField("id_year", LongType()),
-        StructField("year", StringType()),
-        StructField("population", DoubleType()),
-        StructField("slug_nation", StringType()),
-    ]
-)
-POPULATION_DOCUMENT = StructType([StructField("data", ArrayType(POPULATION_RECORD))])
+POPULATION_FIELDS = {
+    "id_nation": "string", "nation": "string", "id_year": "bigint", "year": "string", "population": "double",
+    "slug_nation": "string",
+}
+# Publishers write a field as `id_nation` or `ID Nation`, so records are read as maps.
+POPULATION_DOCUMENT = StructType([StructField("data", ArrayType(MapType(StringType(), StringType())))])
 
 # Tab-separated, no quoting, spaces kept, empty field = NULL.
 TSV_OPTIONS = {
@@ -62,14 +59,9 @@ def _first_lines(batches):
     import urllib.parse
 
     import pandas as pd
-    from pyarrow import fs as pafs
 
     def first_line(uri: str) -> str | None:
-        parsed = urllib.parse.urlparse(uri)
-        if parsed.scheme in ("", "file"):
-            filesystem, path = pafs.LocalFileSystem(), urllib.parse.unquote(parsed.path)
-        else:
-            filesystem, path = pafs.FileSystem.from_uri(uri)
+        filesystem, path = open_folder(uri)
         chunks = []
         with filesystem.open_input_stream(path) as stream:
             while True:
@@ -110,6 +102,12 @@ def tsv_header_report(spark: SparkSession, paths: str | Sequence[str], declared:
     )
 
 
+def landing_time() -> Column:
+    """When a file landed: what its folder ``landed_us=<microseconds>`` says, else when it was modified."""
+    micros = F.regexp_extract("_metadata.file_path", r"/landed_us=(\d+)/", 1).try_cast("bigint")
+    return F.coalesce(F.timestamp_micros(micros), F.col("_metadata.file_modification_time"))
+
+
 def _split_lines(spark: SparkSession, paths: str | Sequence[str], names: Sequence[str]) -> DataFrame:
     """Each data line of TSV files as string columns by position; an empty field is NULL.
 
@@ -117,11 +115,14 @@ def _split_lines(spark: SparkSession, paths: str | Sequence[str], names: Sequenc
     files stay splittable.  The header is the line at the start of a file in which a field is the
     name of its column.
     """
+    if not _paths(paths):
+        columns = [f"`{name}` string" for name in (*names, "source_file")]
+        return spark.createDataFrame([], ", ".join([*columns, "source_modified_at timestamp"]))
     fields = F.split("value", "\t", -1)
     lines = spark.read.text(_paths(paths)).select(
         fields.alias("fields"),
         F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("source_modified_at"),
+        landing_time().alias("source_modified_at"),
         (F.col("_metadata.file_block_start") == 0).alias("at_start"),
     )
     columns = [F.nullif(F.get("fields", F.lit(k)), F.lit("")) for k in range(len(names))]
@@ -175,18 +176,16 @@ def scan_json_documents(spark: SparkSession, paths: str | Sequence[str], schema:
     return df.select(
         "*",
         F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("source_modified_at"),
+        landing_time().alias("source_modified_at"),
     )
 
 
-def explode_records(docs: DataFrame, array_col: str = "data", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per element of the documents' record array, struct fields as columns."""
-    return docs.select(*keep, F.inline(array_col))
-
-
 def read_population_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Population records of the fetched documents, with the document they came from."""
-    return explode_records(scan_json_documents(spark, paths), keep=("source_file", "source_modified_at"))
+    records = scan_json_documents(spark, paths).select("source_file", "source_modified_at", F.explode("data").alias("record"))
+    plain = F.transform_keys("record", lambda key, _: F.replace(F.lower(key), F.lit(" "), F.lit("_")))
+    fields = [F.try_element_at("plain", F.lit(name)).try_cast(kind).alias(name) for name, kind in POPULATION_FIELDS.items()]
+    return records.withColumn("plain", plain).select("source_file", "source_modified_at", *fields)
 
 
 def scan_text_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -12,6 +12,35 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def open_folder(uri: str):
+    """The Arrow file system of a folder and the folder's path in it, for use inside tasks."""
+    import urllib.parse
+
+    from pyarrow import fs
+
+    parsed = urllib.parse.urlparse(uri)
+    if parsed.scheme in ("", "file"):
+        return fs.LocalFileSystem(), urllib.parse.unquote(parsed.path)
+    if parsed.scheme in ("s3a", "s3n"):  # Hadoop's names for what Arrow calls s3
+        uri = "s3" + uri[len(parsed.scheme):]
+    return fs.FileSystem.from_uri(uri)
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row ``(name, content)`` as the file ``folder/name``, byte for byte.
+
+    Tasks write the files themselves; a repeated task writes the same bytes again.
+    """
+    def write(rows):
+        filesystem, base = open_folder(folder)
+        filesystem.create_dir(base, recursive=True)
+        for row in rows:
+            with filesystem.open_output_stream(f"{base}/{row['name']}") as out:
+                out.write(bytes(row["content"]))
+
+    files.select("name", "content").foreachPartition(write)
+
+
 def ensure_database(spark: SparkSession, database: str, root: str | None = None) -> None:
     """Create the database if it does not exist, under ``root`` when given."""
     where = f" LOCATION '{root.rstrip('/')}/{database}.db'" if root else ""
