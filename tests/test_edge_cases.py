@@ -117,12 +117,12 @@ def test_sync_truth_table(spark):
 def test_listing_pattern_takes_only_upper_case_file_links(spark):
     html = ('<A HREF="/d/pq.a">a</A><A HREF="/d/pq.a">a</A><a href="/d/pq.b">b</a>'
             '<A HREF="pq.c">c</A><A HREF="/d/pq.d/">d</A>')
-    pages = spark.createDataFrame([(1, "u", T0, 200, html), (2, "v", T0, 503, '<A HREF="/d/pq.z">')],
+    pages = spark.createDataFrame([(1, "u", T0, 200, html), (2, "v", T0, 503, '<A HREF="/d/pq.z">'), (3, "w", T0, 503, None)],
                                   "page_id bigint, url string, fetched_at timestamp, status_code int, html string")
     assert [r["name"] for r in sync.extract_listing_names(pages).collect()] == ["pq.a"]
     audit = {r["page_id"]: (r["links"], r["strict_matches"], r["missed"], r["distinct_names"])
              for r in sync.listing_link_audit(pages).collect()}
-    assert audit[1] == (5, 2, 2, 1)
+    assert audit[1] == (5, 2, 2, 1) and audit[3] == (0, 0, 0, 0)
 
 
 def test_quarantine_labels_and_split(spark):

@@ -156,11 +156,12 @@ def sync_restart(listed: DataFrame, remote: DataFrame, manifest: DataFrame, land
 def listing_link_audit(pages: DataFrame) -> DataFrame:
     """Per listing page: links, strict matches, file links the strict pattern misses, distinct names.
 
-    Everything is computed inside the row with array functions; no shuffle.
+    Everything is computed inside the row with array functions; no shuffle.  A page without HTML has 0 of each.
     """
-    links = F.regexp_extract_all("html", F.lit(ANY_LINK_PATTERN), 0)
-    strict = F.regexp_extract_all("html", F.lit(LISTING_PATTERN), 0)
-    names = F.regexp_extract_all("html", F.lit(LISTING_PATTERN), 1)
+    html = F.coalesce("html", F.lit(""))
+    links = F.regexp_extract_all(html, F.lit(ANY_LINK_PATTERN), 0)
+    strict = F.regexp_extract_all(html, F.lit(LISTING_PATTERN), 0)
+    names = F.regexp_extract_all(html, F.lit(LISTING_PATTERN), 1)
 
     def target(link: F.Column) -> F.Column:
         return F.regexp_extract(link, r'(?i)href="([^"]*)"', 1)
@@ -230,11 +231,11 @@ WHERE name NOT IN (SELECT name FROM fx)
 
 LISTING_LINK_AUDIT_SQL = r"""
 WITH l AS (
-  SELECT page_id, status_code, html,
+  SELECT page_id, status_code,
          regexp_extract_all(html, '(?i)href="[^"]*"') AS links,
          regexp_extract_all(html, 'HREF="[^"]*/pq\.([^"/]+)"') AS strict,
          regexp_extract_all(html, 'HREF="[^"]*/pq\.([^"/]+)"', 1) AS names
-  FROM listing_pages
+  FROM (SELECT * REPLACE (coalesce(html, '') AS html) FROM listing_pages)
 )
 SELECT page_id, status_code, len(links) AS links, len(strict) AS strict_matches,
        len(list_filter(links, lambda x:
