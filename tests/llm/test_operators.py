@@ -99,3 +99,26 @@ def test_main_text_leaves_the_frame_out():
     # A made-up page.
     page = "<nav><a>x</a></nav><article><h1>A &amp; b</h1><p>One,  two.<p>Three</article><div class=comments>No</div>"
     assert main_text(page) == "A & b\nOne, two.\nThree" and main_text(None) == ""
+
+
+def test_search_asks_with_every_word(spark, monkeypatch):
+    # Made-up documents: each shares one of the query's forty words, and the last one the thirty commonest.
+    monkeypatch.setattr(search, "SHARD_DOCS", 20)
+    monkeypatch.setattr(search, "BLOCK_QUERIES", 1)
+    words = [f"w{k}" for k in range(40)]
+    texts = [words[k % 30] for k in range(90)] + words[30:] + [" ".join(words[:30])]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    queries = spark.createDataFrame([(1, " ".join(words)), (2, "w35 unknown"), (3, "unknown"), (4, None)], "doc_id long, text string")
+
+    counts = [text.split() for text in texts]
+    mean = sum(map(len, counts)) / len(texts)
+    found_in = {w: sum(w in own for own in counts) for w in words}
+
+    def score(own, asked):
+        damped = 1 + 1.2 * (0.25 + 0.75 * len(own) / mean)
+        return sum(np.log(1 + (len(texts) - found_in[w] + 0.5) / (found_in[w] + 0.5)) * 2.2 / damped for w in own if w in asked)
+
+    want = sorted(((-round(score(own, words), 4), k) for k, own in enumerate(counts)))[:5]
+    rows = search.search_documents(docs, queries, k=5).orderBy("query_id", "rank").collect()
+    assert [(-round(r.score, 4), r.doc_id) for r in rows if r.query_id == 1] == want and want[0][1] == 100
+    assert [(r.query_id, r.doc_id) for r in rows if r.query_id > 1] == [(2, 95)]

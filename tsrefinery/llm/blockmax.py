@@ -1,8 +1,9 @@
 """Exact top-k search in an inverted index whose blocks know their largest weight.
 
 Documents are numbered, and blocks are runs of numbers shared by all terms.  A query adds up the
-largest weights of its terms per block, which no document of the block can exceed, and reads
-blocks from the most promising on until the k-th best score found is above all that remain.
+postings of its rarer terms first.  Its common terms can add no more to a document than their
+largest weights in the document's block; they are added, the rarest first, to those documents only
+that this could still lift among the k best.
 """
 
 from __future__ import annotations
@@ -11,6 +12,12 @@ import numpy as np
 
 BLOCK = 64
 
+#: A term that more than one of so many documents have is common: it has a row of weights.
+COMMON = 6
+
+#: Common terms added before the documents out of reach are left out again.
+STEP = 16
+
 
 class BlockMaxIndex:
     """Postings (term, document, weight > 0) of documents numbered from 0."""
@@ -18,51 +25,54 @@ class BlockMaxIndex:
     def __init__(self, terms: np.ndarray, documents: np.ndarray, weights: np.ndarray, n_terms: int, n_documents: int):
         order = np.lexsort((documents, terms))
         self.documents, self.weights = documents[order].astype(np.int32), weights[order].astype(np.float32)
-        terms, blocks = terms[order], self.documents // BLOCK
-        self.n_blocks = -(-n_documents // BLOCK)
-        first = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1)) if len(terms) else np.zeros(0, int)
-        self.blocks = blocks[first]
-        self.largest = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
-        self.postings = np.append(first, len(terms))
-        self.starts = np.searchsorted(terms[first], np.arange(n_terms + 1))
+        counts = np.bincount(terms, minlength=n_terms)
+        self.starts = np.concatenate([[0], np.cumsum(counts)])
+        self.n_documents, n_blocks = n_documents, -(-n_documents // BLOCK)
+        common = np.flatnonzero(counts * COMMON > n_documents)
+        common = common[np.argsort(counts[common], kind="stable")]
+        self.rows = np.full(n_terms, -1)
+        self.rows[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), n_blocks * BLOCK), np.float32)
+        for row, term in enumerate(common.tolist()):
+            own = slice(self.starts[term], self.starts[term + 1])
+            self.table[row, self.documents[own]] = self.weights[own]
+        self.largest = self.table.reshape(len(common), n_blocks, BLOCK).max(axis=2)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and scores of the k documents with the largest sums of products above 0, best first.
 
         Of equal scores the smaller number comes first.
         """
-        terms = np.asarray(terms, np.int64)
-        firsts, lengths = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-        entries, own = _runs(firsts, lengths), np.repeat(weights, lengths)
-        bound = np.bincount(self.blocks[entries], self.largest[entries] * own, self.n_blocks)
-        order = np.argsort(-bound, kind="stable")
-        order = order[: np.count_nonzero(bound)]
-        found, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        while at < len(order) and (len(scores) < k or bound[order[at]] >= scores[k - 1] * (1 - 1e-9)):
-            chosen = np.sort(order[at : at + step])
-            more, more_scores = self._read(chosen, entries, own)
-            found, scores = np.concatenate([found, more]), np.concatenate([scores, more_scores])
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-            at, step = at + step, step * 2
-        return found, scores
+        terms, weights = np.asarray(terms, np.int64), np.asarray(weights, float)
+        rows = self.rows[terms]
+        rare = rows < 0
+        firsts = self.starts[terms[rare]]
+        lengths = self.starts[terms[rare] + 1] - firsts
+        postings = _runs(firsts, lengths)
+        added = self.weights[postings] * np.repeat(weights[rare], lengths)
+        scores = np.bincount(self.documents[postings], added, self.n_documents).astype(float)
+        order = np.argsort(rows, kind="stable")[np.count_nonzero(rare) :]
+        found, scores = self._add_common(rows[order], weights[order], scores, k)
+        found, scores = found[scores > 0], scores[scores > 0]
+        best = np.lexsort((found, -scores))[:k]
+        return found[best], scores[best]
 
-    def _read(self, chosen: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Full scores of the documents in the chosen blocks that share a term with the query.
-
-        `entries` are the blocks of all its terms, each with the term's weight.
-        """
-        rows = np.full(self.n_blocks, -1)
-        rows[chosen] = np.arange(len(chosen))
-        row = rows[self.blocks[entries]]
-        hit = row >= 0
-        entry = entries[hit]
-        lengths = self.postings[entry + 1] - self.postings[entry]
-        posting = _runs(self.postings[entry], lengths)
-        place = np.repeat(row[hit] * BLOCK, lengths) + self.documents[posting] % BLOCK
-        total = np.bincount(place, self.weights[posting] * np.repeat(weights[hit], lengths), len(chosen) * BLOCK)
-        found = np.flatnonzero(total)
-        return chosen[found // BLOCK].astype(np.int64) * BLOCK + found % BLOCK, total[found]
+    def _add_common(self, rows: np.ndarray, weights: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and full scores of all documents that can be among the k best."""
+        found, least = np.arange(self.n_documents), 0.0
+        if not len(rows):
+            return found, scores
+        if k < len(scores):
+            likely = np.argpartition(-scores, k - 1)[:k]
+            least = (scores[likely] + weights @ self.table[np.ix_(rows, likely)]).min() * (1 - 1e-9)
+        steps = np.arange(0, len(rows), STEP)
+        most = np.add.reduceat(self.largest[rows] * weights[:, None], steps, axis=0)[::-1].cumsum(axis=0)[::-1]
+        for step, rest in zip(steps.tolist(), most * (1 + 1e-9)):
+            within = scores + rest[found // BLOCK] >= least
+            found, scores = found[within], scores[within]
+            for row, weight in zip(rows[step : step + STEP].tolist(), weights[step : step + STEP].tolist()):
+                scores += self.table[row].take(found) * weight
+        return found, scores
 
 
 def _runs(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
