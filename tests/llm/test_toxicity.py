@@ -27,3 +27,13 @@ def test_documents_like_toxic_ones_are_toxic(spark):
     scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
     assert scores[1] > 0.5 > max(scores[2], scores[3], scores[4])
     assert sorted(r.doc_id for r in drop_toxic(docs, model).collect()) == [2, 3, 4]
+
+
+def test_fewer_examples_keep_the_shares_of_the_labels(spark):
+    # "grumbo" stands for a word that 100 toxic and 200 clean documents have, of 1000 clean ones.
+    rows = [(k, f"word{k} grumbo" if k % 11 == 0 or k % 11 in (1, 2) else f"word{k}", int(k % 11 == 0)) for k in range(1100)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    doc = spark.createDataFrame([(1, "a grumbo")], "doc_id long, text string")
+    for examples in (2000, 100):
+        score = score_toxicity(doc, fit_toxicity(labelled, examples=examples, neighbours=400)).first().score
+        assert 0.2 < score < 0.5

@@ -35,6 +35,7 @@ class ToxicityModel:
     rarity: np.ndarray
     index: BlockMaxIndex
     toxic: np.ndarray
+    stands_for: np.ndarray  # labelled documents per example, 1 for the label that more were taken of
     example_ids: np.ndarray
     prior: float  # share of toxic documents among those without any term
     neighbours: int
@@ -54,7 +55,7 @@ class ToxicityModel:
         if not len(terms):
             return self.prior, []
         found, closeness = self.index.search(terms, weights, self.neighbours)
-        votes = np.clip(closeness, 0, 1) ** 2
+        votes = np.clip(closeness, 0, 1) ** 2 * self.stands_for[found]
         score = (votes @ self.toxic[found] + 0.5 * self.prior) / (votes.sum() + 0.5)
         return float(score), self.example_ids[found].tolist()
 
@@ -90,22 +91,23 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from `labelled` (doc_id, text, toxic 0 or 1); rows with a NULL label are left out.
 
-    At most about `examples` rows of each label are used, chosen by a hash of doc_id.  Terms are
+    At most about `examples` rows of each label are used, chosen by a hash of doc_id; their votes and
+    terms count for all rows of the label, so that both labels keep their true shares.  Terms are
     those so much commoner in toxic rows that about one of all terms would be so by chance, and of
     these the `max_terms` with the largest likelihood ratios.
     """
     labelled = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     sizes = dict(labelled.groupBy("toxic").count().collect())
     share = (F.xxhash64("doc_id", F.lit(7)) / 2.0**64) + 0.5
-    bound = F.when(F.col("toxic") == 1, examples / max(sizes.get(1, 0), 1)).otherwise(examples / max(sizes.get(0, 0), 1))
-    rows = labelled.where(share < bound)
+    kept = {label: min(1.0, examples / max(sizes.get(label, 0), 1)) for label in (0, 1)}
+    rows = labelled.where(share < F.when(F.col("toxic") == 1, kept[1]).otherwise(kept[0]))
 
     counted = rows.mapInArrow(_terms_of_rows, "term string, times int, toxic int, n long")
     per_term = counted.groupBy("term", "times").agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
-        F.sum(F.when(F.col("toxic") == 1, 0).otherwise(F.col("n"))).alias("b"),
+        (F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)) / kept[1]).alias("a"),
+        (F.sum(F.when(F.col("toxic") == 1, 0).otherwise(F.col("n"))) / kept[0]).alias("b"),
     )
-    n_toxic, n_clean = (min(sizes.get(label, 0), examples) for label in (1, 0))
+    n_toxic, n_clean = (sizes.get(label, 0) for label in (1, 0))
     total, both = n_toxic + n_clean, F.col("a") + F.col("b")
     expected = both * (n_toxic / max(total, 1))
     of = lambda seen, due: F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
@@ -129,12 +131,12 @@ def fit_toxicity(
         len(parts),
     )
     # Rows without terms, weighed back to how common their label is among all labelled rows.
-    kept = {label: min(1.0, examples / max(n, 1)) for label, n in sizes.items()}
     bare = Counter(row["toxic"] for row in vectors if not row["terms"])
     weighed = {label: n / kept[label] for label, n in bare.items()}
     prior = (weighed.get(1, 0) + 0.05) / (sum(weighed.values()) + 1)
     return ToxicityModel(
         terms, rarity, index, np.array([row["toxic"] for row in with_terms], float),
+        np.array([max(kept.values()) / kept[row["toxic"]] for row in with_terms]),
         np.array([-1 if row["doc_id"] is None else row["doc_id"] for row in with_terms], np.int64), prior, neighbours,
     )
 
