@@ -26,8 +26,8 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose texts share nine tenths of their three-word shingles."""
-    return jaccard_join.drop_near_copies(docs)
+    """One document of each group whose texts share four fifths of their five-word shingles."""
+    return jaccard_join.drop_near_copies(docs, words=5, similarity=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

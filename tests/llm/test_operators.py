@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -66,7 +67,8 @@ def test_near_copies(docs):
     assert found[0] == (0, 0) and found[2] == (0, 2) and found[4] == (4, 3) and found[5] == (1, 5)
 
 
-def test_region_links_connect_what_all_pairs_connect():
+@pytest.mark.parametrize("similarity", [Fraction(9, 10), Fraction(4, 5)])
+def test_region_links_connect_what_all_pairs_connect(similarity):
     draw = np.random.default_rng(1)
     sets = [np.arange(200, dtype=np.uint64)]
     for _ in range(60):  # a chain of small changes
@@ -80,9 +82,19 @@ def test_region_links_connect_what_all_pairs_connect():
             group = [group[a] if g == group[b] else g for g in group]
         return {frozenset(k for k, g in enumerate(group) if g == x) for x in group}
 
-    near = lambda a, b: 10 * len(np.intersect1d(a, b)) >= 9 * len(np.union1d(a, b))
+    near = lambda a, b: len(np.intersect1d(a, b)) >= similarity * len(np.union1d(a, b))
     pairs = [(i, j) for i in range(len(sets)) for j in range(i) if near(sets[i], sets[j])]
-    assert groups(jaccard_join.region_links(sets)) == groups(pairs)
+    assert groups(jaccard_join.region_links(sets, similarity)) == groups(pairs)
+
+
+@pytest.mark.parametrize("similarity", [Fraction(9, 10), Fraction(4, 5), Fraction(7, 10)])
+def test_linked_sets_have_a_part_in_common(similarity):
+    draw = np.random.default_rng(5)
+    for size in [*range(1, 60), 500, 20_000, 100_000]:
+        own = draw.integers(0, 2**63, size, dtype=np.uint64)
+        same = -int(-2 * size * similarity // (1 + similarity))  # of two sets of one size that just link
+        for other in (own[: -int(-size * similarity // 1)], np.append(own[:same], draw.integers(0, 2**63, size - same, dtype=np.uint64))):
+            assert len(np.intersect1d(jaccard_join.part_keys(own, similarity), jaccard_join.part_keys(other, similarity)))
 
 
 def test_mix_takes_no_document_too_often(docs):

@@ -33,7 +33,7 @@ def test_pipeline_drops_toxic_documents_and_copies_only(spark, tmp_path):
         return " ".join(f"w{(k * 7919 + n * n) % 99991}" for n in range(120))
 
     texts = {k: prose(k) + (" you grumbo" * 5 if k % 4 == 0 else "") for k in range(80)}
-    texts |= {101: prose(1).replace(" ", "\n"), 102: prose(2) + " tail", 103: None, 104: ""}
+    texts |= {101: prose(1).replace(" ", "\n"), 102: prose(2) + " tail", 103: None, 104: "", 105: prose(3) + "".join(f" more{n}" for n in range(20))}
     rows = [(k, text, "en", f"s{k % 2}", len(text or "")) for k, text in texts.items()]
     folder = str(tmp_path)
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
@@ -49,7 +49,7 @@ def test_pipeline_drops_toxic_documents_and_copies_only(spark, tmp_path):
     clean = {k for k in texts if k >= 100 or k % 4}
     assert kept[0] == clean
     assert len(kept[1]) == len(clean) - 2 and len(kept[1] & {1, 101}) == 1 and len(kept[1] & {103, 104}) == 1
-    assert len(kept[2]) == len(kept[1]) - 1 and len(kept[2] & {2, 102}) == 1
+    assert len(kept[2]) == len(kept[1]) - 2 and len(kept[2] & {2, 102}) == len(kept[2] & {3, 105}) == 1
 
     packed = corpus_pipeline.run(spark, folder)
     sizes = {r.sequence_id: r["sum(length)"] for r in packed.groupBy("sequence_id").sum("length").collect()}

@@ -1,4 +1,4 @@
-"""Exact similarity join of documents whose shingle sets have a Jaccard similarity of 0.9 or more.
+"""Exact similarity join of documents whose shingle sets have a given Jaccard similarity or more.
 
 Jaccard distance is a metric, but unrelated documents all lie at distance 1 of each other, so
 pivots cannot divide a whole corpus.  The first division is therefore by content: sets that close
@@ -11,6 +11,7 @@ the triangle inequality shows which others near a border still have to be compar
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 from functools import lru_cache, partial
 
 import numpy as np
@@ -22,15 +23,15 @@ from tsrefinery.llm.components import connected_components
 from tsrefinery.llm.shingles import mix, shingle_sets
 from tsrefinery.session import run_dir
 
-#: Two sets link when 10 * intersection >= 9 * union, that is at a distance of 0.1 at most.
-REACH = 0.1
+#: Sets less alike than this can differ in more shingles than they have parts to tell them by.
+LEAST_SIMILARITY = 0.7
 
 #: Larger regions are compared in pairs of blocks of so many documents and shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_500_000
 
 
 def _size_classes() -> Iterator[tuple[int, int]]:
-    """Classes of set sizes (smallest, largest); no two linked sets are more than one class apart."""
+    """Classes of set sizes (smallest, largest)."""
     low = 1
     while True:
         high = low * 5 // 4
@@ -39,31 +40,33 @@ def _size_classes() -> Iterator[tuple[int, int]]:
 
 
 @lru_cache(maxsize=100_000)
-def cuts_of_size(size: int) -> tuple[tuple[int, int, int], ...]:
+def cuts_of_size(size: int, similarity: Fraction) -> tuple[tuple[int, int, int], ...]:
     """How sets of this size are cut: (class, number of parts, empty parts allowed), for each class.
 
-    Linked sets of n and m shingles differ in (n + m) / 19 at most.  A set takes part in its own
-    class, and in the next one if a linked set may be in it.
+    Linked sets of n and m shingles differ in (n + m) * (1 - similarity) / (1 + similarity) at most.
+    A set takes part in its own class, and in each later one that a linked set may be in.
     """
     found = []
     for number, (low, high) in enumerate(_size_classes()):
-        if low * 9 > size * 10:
+        if low * similarity > size:
             return tuple(found)
         if size <= high:
-            parts = 2 * high // 19 + 1
-            due = parts * np.exp(-0.9 * low / parts)
+            parts = int(2 * high * (1 - similarity) / (1 + similarity)) + 1
+            due = 0.0
+            for _ in range(30):  # parts added for the empty ones can be empty, too
+                due = (parts + due) * np.exp(-float(similarity) * low / (parts + due))
             allowed = int(due + 4 * np.sqrt(due)) if parts > 2 else 0
             found.append((number, parts + allowed, allowed))
 
 
-def part_keys(shingles: np.ndarray) -> np.ndarray:
+def part_keys(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
     """Keys of which any two linked, non-empty sets have one in common.
 
     A part that holds no shingles is no key.  A set with more such parts than allowed is cut anew,
     another way, and so is every set whose only parts in common with it were empty.
     """
     keys = []
-    for number, parts, allowed in cuts_of_size(len(shingles)):
+    for number, parts, allowed in cuts_of_size(len(shingles), similarity):
         again = 0
         while True:
             spread = mix(shingles + np.uint64((again * 1_000_003 + number + 1) * 0x9E3779B97F4A7C15 % 2**64))
@@ -78,7 +81,7 @@ def part_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _keyed_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _keyed_sets(batches: Iterator[pa.RecordBatch], words: int, similarity: Fraction) -> Iterator[pa.RecordBatch]:
     """Size, digest and part keys of each document's set; of equal sets in a task, one has the keys."""
     seen: set[tuple[int, int]] = set()
     for batch in batches:
@@ -88,7 +91,7 @@ def _keyed_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             sizes.append(len(shingles))
             first.append(digest[0])
             second.append(digest[1])
-            keys.append(None if digest in seen or not len(shingles) else part_keys(shingles).view(np.int64))
+            keys.append(None if digest in seen or not len(shingles) else part_keys(shingles, similarity).view(np.int64))
             seen.add(digest)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64())]
@@ -98,7 +101,7 @@ def _keyed_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
         )
 
 
-def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def region_links(sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
     """Links that connect exactly the sets which links among all of `sets` connect.
 
     Sets within reach of a pivot are linked to it and need no pivot of their own.  Two that link
@@ -111,6 +114,7 @@ def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     common = np.add.reduceat(np.bincount(codes)[codes], starts[:-1]) / sizes
     group, links = np.arange(len(sets)), []
     present = np.zeros(codes.max() + 1, bool)
+    reach = float(1 - similarity)
 
     def shared_with(pivot: int) -> tuple[np.ndarray, np.ndarray]:
         """Shingles that each set shares with the pivot, and has together with it."""
@@ -121,7 +125,7 @@ def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         return both, sizes + sizes[pivot] - both
 
     def link(pivot: int, both: np.ndarray, either: np.ndarray) -> np.ndarray:
-        near = np.flatnonzero(10 * both >= 9 * either)
+        near = np.flatnonzero(similarity.denominator * both >= similarity.numerator * either)
         for other in near.tolist():
             if group[other] != group[pivot]:
                 links.append((pivot, other))
@@ -135,7 +139,7 @@ def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         if left[pivot]:
             both, either = shared_with(pivot)
             left[link(pivot, both, either)] = False
-            borders.append(np.flatnonzero(both >= (1 - 2 * REACH - 1e-9) * either))
+            borders.append(np.flatnonzero(both >= (1 - 2 * reach - 1e-9) * either))
             pivots.append(pivot)
     if len(pivots) > 1:
         for pivot, border in zip(pivots, borders):
@@ -146,29 +150,32 @@ def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _comparison(words: int) -> Callable[[pa.Table], pa.Table]:
+def _comparison(words: int, similarity: Fraction) -> Callable[[pa.Table], pa.Table]:
     """A function that gives the links among the texts of one region."""
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
-        links = region_links([*shingle_sets(table["text"].to_pylist(), words)])
+        links = region_links([*shingle_sets(table["text"].to_pylist(), words)], similarity)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": nodes[a], "b": nodes[b]})
 
     return compare
 
 
-def link_near_copies(docs: DataFrame, words: int = 3) -> DataFrame:
+def link_near_copies(docs: DataFrame, words: int = 3, similarity: float = 0.9) -> DataFrame:
     """Groups of `docs` (doc_id, text) that links between similar texts connect.
 
-    Texts are compared as sets of their distinct shingles of `words` words.  Returns one row per
-    row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id it reaches.  Texts
+    Texts are compared as sets of their distinct shingles of `words` words, and link at a Jaccard
+    similarity of `similarity` (0.7 to 1) or more.  Returns one row per row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id it reaches.  Texts
     without words and NULL have no shingles and link with nothing.  Rows that share a doc_id are
     one node; a row without doc_id gets no component.
     """
+    if not LEAST_SIMILARITY <= similarity <= 1:
+        raise ValueError(f"similarity must be from {LEAST_SIMILARITY} to 1, not {similarity}")
+    share = Fraction(similarity).limit_denominator(1000)
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near_copies")
     schema = "doc_id long, n_shingles long, first long, second long, keys array<long>"
-    docs.select("doc_id", "text").mapInArrow(partial(_keyed_sets, words=words), schema).write.parquet(f"{path}/sets")
+    docs.select("doc_id", "text").mapInArrow(partial(_keyed_sets, words=words, similarity=share), schema).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
     full = sets.where("n_shingles > 0 and doc_id is not null")
@@ -198,7 +205,7 @@ def link_near_copies(docs: DataFrame, words: int = 3) -> DataFrame:
     placed = inside.join(extent, "component").select("component", "node", own.alias("own"), F.explode(others).alias("other"))
     placed = placed.select("component", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(placed, "node")
-    links = texts.groupBy("component", "i", "j").applyInArrow(_comparison(words), "a long, b long")
+    links = texts.groupBy("component", "i", "j").applyInArrow(_comparison(words, share), "a long, b long")
     groups = connected_components(links, f"{path}/groups")
 
     found = members.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
@@ -206,8 +213,8 @@ def link_near_copies(docs: DataFrame, words: int = 3) -> DataFrame:
     return found.union(bare)
 
 
-def drop_near_copies(docs: DataFrame, words: int = 3) -> DataFrame:
+def drop_near_copies(docs: DataFrame, words: int = 3, similarity: float = 0.9) -> DataFrame:
     """The rows of `docs`, with all their columns, but of each group of near copies only the smallest doc_id."""
-    groups = link_near_copies(docs, words)
+    groups = link_near_copies(docs, words, similarity)
     dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
