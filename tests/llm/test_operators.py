@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tsrefinery.llm import exact_dedup, jaccard_join, mixing, packing, search, simple8b, token_counts, token_files
 from tsrefinery.llm.main_text import main_text
-from tsrefinery.llm.tokens import tokenizer_path
+from tsrefinery.llm.tokens import PieceEncoder, tokenizer_path
 
 # Made-up documents: NULL, empty, blank, repeated, long, and special strings.
 TEXTS = [None, "", " \n ", "The cat, it's here.  A dog!", "The cat, it's here. A dog!", "x" * 5000, "a b c " * 900,
@@ -47,6 +47,21 @@ def test_token_counts(docs):
         assert row.n_tokens == len(ids_of("byte_bpe_50k.json", TEXTS[row.doc_id]))
 
 
+# Made-up pieces of text that are hard to cut: white space before stops, marks, special strings.
+HARD_PARTS = ["yes", "No", "it's", "'ll", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", ".", ",", "...", "!", "?", "-", "_", "12",
+              "é", "İ", "ǅ", "e\u0301", "\u0301", "\u200d", "ß", "名", "😀", "<|endoftext|>", "<|startoftext|>", "²", "\x00", "ʼ"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_random_texts(name):
+    pick = np.random.default_rng(7)
+    texts = ["".join(pick.choice(HARD_PARTS, pick.integers(1, 9))) for _ in range(20_000)]
+    want = [e.ids for e in Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)]
+    ids, lengths = PieceEncoder(tokenizer_path(name)).encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == want
+    assert token_counts.PieceCounter(tokenizer_path(name)).encode(texts)[1].tolist() == [len(w) for w in want]
+
+
 def test_packing_places_every_id_once(docs):
     rows = packing.pack_documents(docs, 2048, "byte_bpe_50k.json", end_id=1).collect()
     for k, text in enumerate(TEXTS):

@@ -24,11 +24,12 @@ from tokenizers.models import BPE
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 #: Also cuts before a full stop or comma, where a token ends too if a letter or digit stands before it.
-FINE_PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}.,]+|[.,][^{WHITE_SPACE}]*|[{WHITE_SPACE}]+")
+FINE_PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}.,]+|[{WHITE_SPACE}]*[.,][^{WHITE_SPACE}]*|[{WHITE_SPACE}]+")
 #: The same pieces without white space, for tokenizers that give it no tokens.
 BARE_PIECE = re.compile(f"[^{WHITE_SPACE}]+")
 FINE_BARE_PIECE = re.compile(f"[^{WHITE_SPACE}.,]+|[.,][^{WHITE_SPACE}]*")
-NO_CUT = re.compile(r"[^a-zA-Z0-9À-ÖØ-öø-ɏ\s.,][.,]")
+#: İ is no such letter here: lower-cased, it ends in a combining mark.
+NO_CUT = re.compile(f"[^a-zA-Z0-9À-ÖØ-öø-įı-ɏ{WHITE_SPACE}.,][.,]")
 
 #: Remembered pieces per process; beyond them the memory starts afresh, which costs time only.
 REMEMBERED_PIECES = 1_500_000
