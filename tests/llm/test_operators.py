@@ -128,6 +128,21 @@ def test_main_text_leaves_the_frame_out():
     assert main_text(page) == "A & b\nOne, two.\nThree" and main_text(None) == ""
 
 
+@pytest.mark.parametrize("odd", ["<![foo[bar]]>", "<![ >", "<![CDATA[x]]>", "<![if !IE]>", "<!doctype x>", "<!x>", "<!>", "<!-->", "<!--->",
+                                 "<!-- <p>no</p> -->", "<!-- no --!>", "<?php no ?>", "<!-- a -- b -->"])
+def test_main_text_skips_odd_markup(odd):
+    assert main_text(f"<p>One{odd} two.</p>") in ("One two.", "One ]> two.") and main_text(f"<p>One</p>{odd[:-1]}") == "One"
+
+
+def test_main_text_takes_any_markup():
+    # Made-up markup of random pieces; none may fail.
+    parts = ["<", ">", "<!", "<![", "<!--", "-->", "]]>", "</", "<p", "<p>", "</p>", "<a href='", "'", '"', "&", "&#", "&#x110000;", "&#0;", ";", "=",
+             "<script>", "</script>", "<td>", "</table>", "<?", "/>", " ", "text", "\x00", "<svg>", "<br/>", "--!>", "<title>"]
+    pick = np.random.default_rng(3)
+    for _ in range(20_000):
+        assert "\n\n" not in main_text("".join(pick.choice(parts, pick.integers(1, 12))))
+
+
 def test_search_asks_with_every_word(spark, monkeypatch):
     # Made-up documents: each shares one of the query's forty words, and the last one the thirty commonest.
     monkeypatch.setattr(search, "SHARD_DOCS", 20)

@@ -37,6 +37,9 @@ CHROME_WORDS = frozenset(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
 
+#: A comment from its start on, which may end at once (`<!-->`).
+COMMENT_END = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+
 #: How many elements around a paragraph get points, each half of the one inside it.
 LEVELS = 5
 
@@ -64,6 +67,17 @@ class PageTree(HTMLParser):
         self.close()
         self._end_block()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Skip a comment as browsers do: an unclosed one reaches to the end of the page."""
+        end = COMMENT_END.search(self.rawdata, i)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip whatever else starts with `<!` or `<?`, known or not, up to the next `>`."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    parse_pi = parse_html_declaration
+
     def _end_block(self) -> None:
         if self.run and (text := " ".join("".join(self.run).split())):
             self.blocks.append((self.owner, text))
