@@ -16,11 +16,13 @@ from tsrefinery.llm import (
     token_counts,
     token_files,
     toxicity,
+    vocabulary_alignment,
 )
 from tsrefinery.session import run_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +102,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents most like each document whose id is divisible by 50."""
     docs = _documents(spark, folder)
     return search.search_documents(docs, docs.where("doc_id % 50 = 0"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return vocabulary_alignment.align_vocabularies(_documents(spark, folder), BYTE_TOKENIZER, PIECE_TOKENIZER)
