@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tsrefinery.llm import (
     exact_dedup,
     jaccard_join,
+    language_spans,
     main_text,
     mixing,
     packing,
@@ -107,3 +108,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document."""
     return vocabulary_alignment.align_vocabularies(_documents(spark, folder), BYTE_TOKENIZER, PIECE_TOKENIZER)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and of its parts, learned from three quarters of them."""
+    docs = _documents(spark, folder)
+    model = language_spans.learn_languages(docs.where(_fold(4) != 2))
+    found = language_spans.label_languages(docs, model)
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out")
+    return found.select("doc_id", held_out, "lang_pred", "score", "spans")
