@@ -15,7 +15,7 @@ import heapq
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import count, groupby, islice
 
@@ -112,20 +112,32 @@ class Aligner:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes[:, 2])])
         self.sizes = np.concatenate([self.sizes, sizes])
 
-    def _numbers_of(self, text: str) -> np.ndarray:
-        found = []
-        for pieces in self._pieces(text):
-            known = len(self.numbers)
+    def _numbers_of(self, text: str | None) -> np.ndarray:
+        """The number of each piece of a text; new pieces get theirs here and are learned later."""
+        found = [np.zeros(0, np.int64)]
+        for pieces in self._pieces(" " + text) if text else ():
             found.append(np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces)))
-            if len(self.numbers) > known:
-                self._learn([*islice(reversed(self.numbers), len(self.numbers) - known)][::-1])
         return np.concatenate(found)
 
-    def align(self, text: str | None) -> tuple[list[int], str, np.ndarray]:
-        """Tokens of both tokenizers and groups of a text, a digest of the groups, and its links (b << 32 | a)."""
-        if len(self.numbers) > REMEMBERED_PIECES:
-            self._forget()
-        which = self._numbers_of(" " + text) if text else np.zeros(0, np.int64)
+    def align(self, texts: Iterable[str | None]) -> Iterator[tuple[list[int], str, np.ndarray]]:
+        """Per text: tokens of both tokenizers and groups, a digest of the groups, and the links (b << 32 | a)."""
+        texts = iter(texts)
+        while True:
+            if len(self.numbers) > REMEMBERED_PIECES:
+                self._forget()
+            waiting, size = [], 0
+            for text in texts:
+                waiting.append(self._numbers_of(text))
+                size += len(text or "")
+                if size > PORTION:
+                    break
+            if not waiting:
+                return
+            new = len(self.numbers) - len(self.groups)
+            self._learn([*islice(reversed(self.numbers), new)][::-1])
+            yield from map(self._look_up, waiting)
+
+    def _look_up(self, which: np.ndarray) -> tuple[list[int], str, np.ndarray]:
         digest = hashlib.sha256()
         for at in range(0, len(which), PORTION):
             groups = [self.groups[k] for k in which[at : at + PORTION].tolist()]
@@ -244,8 +256,8 @@ def _align(batches: Iterator[pa.RecordBatch], paths: list[str]) -> Iterator[pa.R
     waiting = 0
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            (n_a, n_b, n_groups), digest, own = lines_up.align(text.as_py())
+        aligned = lines_up.align(text.as_py() for text in batch["text"])
+        for doc_id, ((n_a, n_b, n_groups), digest, own) in zip(batch["doc_id"].to_pylist(), aligned):
             rows.append({"run": run, "place": place, "doc_id": doc_id, "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
                          "n_links": len(own), "groups_sha256": digest})
             pairs, times = np.unique(own, return_counts=True)
