@@ -18,8 +18,8 @@ RUSSIAN = "погода была хорошая и они гуляли по ст
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(ENGLISH, "en"), (GERMAN, "de"), (RUSSIAN, "ru"), (None, "en"), ("text", None)]
-    return ls.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    rows = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (None, RUSSIAN, "ru"), (3, None, "en"), (3, "text", None)]
+    return ls.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
 
 
 def test_paths_are_the_cheapest():

@@ -141,12 +141,12 @@ def _portions(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
 
 
 def learn_languages(docs: DataFrame, examples: int = 10_000) -> LanguageModel:
-    """Learn the languages of `docs` (text, lang) from about `examples` texts of each.
+    """Learn the languages of `docs` (doc_id, text, lang) from about `examples` texts of each.
 
     Rows without text or lang teach nothing.  A language with more texts is thinned by a hash of
-    the text, so that repeated runs learn the same.
+    doc_id, so that repeated runs learn the same.
     """
-    docs = docs.select("text", "lang").where("text is not null and lang is not null")
+    docs = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     texts = {row["lang"]: row["n"] for row in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not texts:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPTS) + 1, 0), bool))
@@ -154,8 +154,8 @@ def learn_languages(docs: DataFrame, examples: int = 10_000) -> LanguageModel:
     share = F.lit(0.0)
     for lang, n in texts.items():
         share = F.when(F.col("lang") == lang, min(1.0, examples / n)).otherwise(share)
-    taken = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    counted = taken.repartition(16, "text").mapInArrow(_count_parts, "lang string, counts binary").collect()
+    taken = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    counted = taken.drop("doc_id").repartition(16).mapInArrow(_count_parts, "lang string, counts binary").collect()
 
     counts = np.zeros((len(languages), BUCKETS + len(SCRIPTS) + 1))
     for row in counted:
