@@ -388,3 +388,39 @@ def test_landed_files_keep_lines_of_blank_fields(spark, tmp_path):
     lookup.write_text(" measure_code \tmeasure_text\n01\tHours\n\t\n")
     table = landed.scan_tsv_lookups(spark, {"measures": str(lookup)})["measures"]
     assert table.columns == ["measure_code", "measure_text"] and table.count() == 2
+
+
+def test_exactly_the_first_line_of_each_file_is_skipped(spark, tmp_path):
+    # Made-up files: other header names, data that looks like a header, a blank first line, only a header, nothing.
+    texts = {
+        "a": "Serie\tJahr\tZeit\tWert\tNote\nseries_id\t2000\tQ01\t1\t\nA\tyear\tQ01\t1\t\n",
+        "b": "series_id\tyear\tperiod\tvalue\tfootnote_codes\n" * 3,
+        "c": "\n\nB\t2001\tQ02\t2\t\n",
+        "d": "series_id\tyear\tperiod\tvalue\tfootnote_codes",
+        "e": "",
+        "f": "first\n" + "".join(f"F{k}\t2000\tQ01\t{k}\tx\n" for k in range(3000)),
+    }
+    for name, text in texts.items():
+        (tmp_path / f"pq.data.{name}").write_text(text)
+    want = sorted((f"pq.data.{name}", line) for name, text in texts.items() for line in text.split("\n")[1:] if line or name == "c")
+    want.remove(("pq.data.c", ""))  # what follows the last line end is no line
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for limit in (size, "5000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+            rows = landed.scan_tsv_declared(spark, str(tmp_path / "pq.*"), landed.DATA_COLUMNS)
+            got = [(r["source_file"], "\t".join("" if r[c] is None else r[c] for c in landed.DATA_COLUMNS)) for r in rows.collect()]
+            assert sorted((name, line.rstrip("\t")) for name, line in got) == sorted((name, line.rstrip("\t")) for name, line in want)
+        assert rows.rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_lookup_lines_may_look_like_their_header(spark, tmp_path):
+    # Made-up lookup files.
+    (tmp_path / "pq.class").write_text("code\ttext\nB\ttext\ncode\ttext\n")
+    (tmp_path / "pq.odd").write_text("code\tCODE\t\nB\ttext\tx\n")
+    tables = landed.scan_tsv_lookups(spark, {"a": str(tmp_path / "pq.class"), "b": str(tmp_path / "pq.odd"), "c": []}, {"c": ["x", "y"]})
+    assert sorted(map(tuple, tables["a"].collect())) == [("B", "text"), ("code", "text")]
+    assert tables["b"].columns == ["code", "CODE1", "_c2"] and [*map(tuple, tables["b"].collect())] == [("B", "text", "x")]
+    assert tables["c"].columns == ["x", "y"] and tables["c"].count() == 0

@@ -28,6 +28,11 @@ from tsrefinery.plans import catalog, observations, population, serving
 from tsrefinery.sources import landed, sinks
 
 LOOKUP_FILES = ("measure", "sector", "seasonal", "class", "duration", "period", "footnote")
+#: Columns of the lookups that have more than code and text, for a landing zone without their files.
+LOOKUP_COLUMNS = {
+    "raw_measure": ("measure_code", "measure_text", "display_level", "selectable", "sort_sequence"),
+    "raw_sector": ("sector_code", "sector_name", "display_level", "selectable", "sort_sequence"),
+}
 RAW_TABLES = ("raw_data", "raw_series", *[f"raw_{x}" for x in LOOKUP_FILES], "raw_population")
 CLEAN_TABLES = ("clean_data", "clean_series", "clean_measure", "clean_sector", "clean_seasonal", "clean_population")
 STAR_TABLES = ("dim_series", "fact_observations", "ref_population")
@@ -77,7 +82,8 @@ def read_raw(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     """The ten raw tables as lazy reads of the landing zone."""
     data = landed.scan_tsv_declared(spark, layout.landed(layout.data_dir, "pq.data.*"), landed.DATA_COLUMNS)
     series = landed.scan_tsv_declared(spark, layout.landed(layout.data_dir, "pq.series*"), landed.SERIES_COLUMNS)
-    lookups = landed.scan_tsv_lookups(spark, {f"raw_{x}": layout.landed(layout.data_dir, f"pq.{x}") for x in LOOKUP_FILES})
+    files = {f"raw_{x}": layout.landed(layout.data_dir, f"pq.{x}") for x in LOOKUP_FILES}
+    lookups = landed.scan_tsv_lookups(spark, files, LOOKUP_COLUMNS)
     pop = landed.read_population_records(spark, layout.landed(layout.population_dir, "*.json"))
     out = {
         "raw_data": data.withColumnRenamed("source_file", "file_name").withColumnRenamed("source_modified_at", "landed_at"),

@@ -1,7 +1,8 @@
 """Readers of the landing zone: tab-separated data files, lookup files and JSON documents.
 
 Landed files keep what the remote folder published.  Data and catalogue files are read
-with a declared all-string schema bound by position; their header line is skipped.
+with a declared all-string schema bound by position; the first line of each file is its header
+and skipped, whatever it says.
 Quoting is off, so a quote is an ordinary character, fields split at every tab, spaces
 are kept and an empty field is NULL.  Lookup files are named by their own header line.
 Population documents are whole-file JSON objects with a ``data`` array of records.
@@ -12,7 +13,6 @@ moment) through Spark's hidden ``_metadata`` column, so lineage costs no extra p
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,18 +33,6 @@ POPULATION_FIELDS = {
 # Publishers write a field as `id_nation` or `ID Nation`, so records are read as maps.
 POPULATION_DOCUMENT = StructType([StructField("data", ArrayType(MapType(StringType(), StringType())))])
 
-# Tab-separated, no quoting, spaces kept, empty field = NULL.
-TSV_OPTIONS = {
-    "sep": "\t",
-    "quote": "",
-    "escape": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
-    "mode": "PERMISSIVE",
-}
-
 
 class HeaderDriftError(ValueError):
     """A data file's header does not name the declared columns in order."""
@@ -108,27 +96,40 @@ def landing_time() -> Column:
     return F.coalesce(F.timestamp_micros(micros), F.col("_metadata.file_modification_time"))
 
 
+def _without_first_lines(batches):
+    """Leave out the first line of each file; a task gets the lines of a file's part in order, part after part."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    last = None
+    for batch in batches:
+        part = batch["part"]
+        before = pa.concat_arrays([pa.array([last], part.type), part[:-1]]) if len(part) else part
+        same = pc.fill_null(pc.equal(part, before), False)
+        last = part[-1] if len(part) else last
+        # Only the part at the start of a file has a number.
+        yield batch.filter(pc.or_(same, pc.is_null(part))).drop_columns(["part"])
+
+
 def _split_lines(spark: SparkSession, paths: str | Sequence[str], names: Sequence[str]) -> DataFrame:
     """Each data line of TSV files as string columns by position; an empty field is NULL.
 
     Lines are read as text, since Spark's CSV reader drops lines that hold only blank fields, and
-    files stay splittable.  The header is the line at the start of a file in which a field is the
-    name of its column.
+    files stay splittable: the header is the first line of the part that begins at byte 0.
     """
+    source = "source_file string, source_modified_at timestamp"
     if not _paths(paths):
-        columns = [f"`{name}` string" for name in (*names, "source_file")]
-        return spark.createDataFrame([], ", ".join([*columns, "source_modified_at timestamp"]))
-    fields = F.split("value", "\t", -1)
-    lines = spark.read.text(_paths(paths)).select(
-        fields.alias("fields"),
+        return spark.createDataFrame([], ", ".join([*(f"`{name}` string" for name in names), source]))
+    lines = spark.read.text([*dict.fromkeys(_paths(paths))]).select(
+        "value",
         F.col("_metadata.file_name").alias("source_file"),
         landing_time().alias("source_modified_at"),
-        (F.col("_metadata.file_block_start") == 0).alias("at_start"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).alias("part"),
     )
-    columns = [F.nullif(F.get("fields", F.lit(k)), F.lit("")) for k in range(len(names))]
-    named = [F.coalesce(F.trim(column) == name.strip(), F.lit(False)) for column, name in zip(columns, names)]
-    lines = lines.filter(~(F.col("at_start") & functools.reduce(Column.__or__, named)))
-    return lines.select(*[c.alias(name) for c, name in zip(columns, names)], "source_file", "source_modified_at")
+    lines = lines.mapInArrow(_without_first_lines, f"value string, {source}")
+    fields = F.split("value", "\t", -1)
+    columns = [F.nullif(F.get(fields, F.lit(k)), F.lit("")).alias(name) for k, name in enumerate(names)]
+    return lines.select(*columns, "source_file", "source_modified_at")
 
 
 def scan_tsv_declared(
@@ -148,15 +149,31 @@ def scan_tsv_declared(
     return _split_lines(spark, paths, columns)
 
 
-def scan_tsv_lookups(spark: SparkSession, files: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Read each ``{table: path}`` lookup file as strings named by its header (names trimmed)."""
+def scan_tsv_lookups(
+    spark: SparkSession, files: Mapping[str, str | Sequence[str]], columns: Mapping[str, Sequence[str]] | None = None
+) -> dict[str, DataFrame]:
+    """Read each ``{table: path}`` lookup file as strings named by its header (names trimmed).
+
+    A table without a file is empty and has its names in ``columns``.
+    """
     out = {}
     for table, path in files.items():
-        names = [c.strip() for c in spark.read.options(header="true", **TSV_OPTIONS).csv(path).columns]
+        headers = tsv_header_report(spark, path, [""]).select("fields").orderBy("file_name").head(1) if _paths(path) else []
+        names = _distinct_names(headers[0]["fields"] or [""]) if headers else (columns or {}).get(table, ("code", "text"))
         out[table] = _split_lines(spark, path, names).select(*names)
     return out
 
 
+def _distinct_names(fields: Sequence[str]) -> list[str]:
+    """Trimmed header fields as column names; nameless and repeated ones are numbered by their place."""
+    names: list[str] = []
+    for k, field in enumerate(fields):
+        name = field.strip()
+        taken = {n.lower() for n in names}
+        names.append(name if name and name.lower() not in taken else f"{name or '_c'}{k}")
+    return names
+
+
 def lookups_long_form(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Lookup tables in long form ``(file, code, text)``: first and second column by position."""
     parts = [
