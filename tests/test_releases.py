@@ -10,7 +10,8 @@ import duckdb
 import pytest
 
 from tsrefinery import jobs
-from tsrefinery.plans import sync
+from tsrefinery.plans import refresh, sync
+from tsrefinery.plans import releases as release_jobs
 
 
 def folders(root: str) -> list[tuple[dt.datetime, dict[str, tuple[dt.datetime, str]]]]:
@@ -84,6 +85,9 @@ def test_best_years_after_each_release_come_from_the_files_then_landed(spark, da
             best[series] = max(best.get(series, row), row)
         assert {s: y for s, (y, _) in got[moment].items()} == {s: y for s, (_, _, y) in best.items()}
         assert all(got[moment][s][1] == pytest.approx(total) for s, (known, total, _) in best.items() if known)
+    # A repeated call answers nothing anew and leaves out nothing.
+    again = jobs.sync_and_refresh(spark, root, str(tmp_path)).select("released_at", "series_id", "year").collect()
+    assert sorted(again) == sorted((at, series, year) for at, rows in got.items() for series, (year, _) in rows.items())
     # What landed is what was published, byte for byte.
     last = folders(root)[-1][1]
     landed = {p.rsplit("/", 1)[-1]: open(p, encoding="utf-8", newline="").read() for p in sync.landed_paths_of(spark, f"{tmp_path}/landing")}
@@ -108,7 +112,73 @@ def test_sync_fetches_changes_only_and_forgets_vanished_files(spark, tmp_path):
     second = run(2, pq_a="v2", pq_b=None, population_json="v1")
     assert second == {"pq.a": "pq.a2", "pq.b": "pq.b1", "population.json": "population.json2"}
     assert run(3, pq_a="v2", pq_b=None) == {"pq.a": "pq.a2", "pq.b": "pq.b1"}
-    assert asked == [["population.json", "pq.a", "pq.b", "pq.c"], ["population.json", "pq.a"], []]
+    assert run(4) == {}
+    assert run(4, pq_a="v3") == {}  # the run is over already
+    assert run(5, pq_a="v2") == {"pq.a": "pq.a5"}
+    assert asked == [["population.json", "pq.a", "pq.b", "pq.c"], ["population.json", "pq.a"], [], [], ["pq.a"]]
+    records = [tuple(r) for r in sync.sync_runs(spark, landing).orderBy("run").collect()]
+    assert records == [(1, 1, 3, 3, 0, 0, 0, 15), (2, 2, 2, 0, 1, 1, 1, 5), (3, 3, 2, 0, 0, 2, 0, 0), (4, 4, 0, 0, 0, 0, 2, 0), (5, 5, 1, 1, 0, 0, 0, 5)]
+    assert {p.rsplit("/", 1)[-1] for p in sync.landed_paths_of(spark, landing, at=2)} == {"pq.a", "pq.b", "population.json"}
+
+
+def test_a_file_that_cannot_be_fetched_stays_as_it_was(spark, tmp_path):
+    landing = str(tmp_path)
+    for at, answers in ((1, "name <> 'pq.b'"), (2, "name = 'pq.b'"), (3, "true")):
+        remote = spark.createDataFrame([("pq.a", f"v{at}"), ("pq.b", "v1")], "name string, last_modified string")
+        sync.run_sync(spark, landing, remote, remote, lambda n: n.filter(answers).selectExpr("name", "encode(name, 'UTF-8') AS content"), at)
+        entries = {r.name: (r.version, r.landed_us) for r in sync.landed_manifest(spark, landing).collect()}
+        assert entries == [{"pq.a": ("v1", 1)}, {"pq.a": ("v1", 1), "pq.b": ("v1", 2)}, {"pq.a": ("v3", 3), "pq.b": ("v1", 2)}][at - 1]
+
+
+def full_figures(files: dict) -> dict:
+    """Plain Python: key to value and footnotes of the current figures."""
+    best = {}
+    for at, (series, year, period, value, notes, *_) in lines(files, "pq.data."):
+        if series is None or period is None or not re.fullmatch("[0-9]+", year or ""):
+            continue
+        number = float(value) if re.fullmatch(r"[+-]?[0-9]*\.?[0-9]+", value or "") else None
+        key, rank = (series, int(year), period), (at, number is not None, number or 0.0)
+        old_rank, (_, old_notes) = best.get(key, ((dt.datetime.min,), (None, None)))
+        if rank > old_rank or rank == old_rank and (notes is not None, notes or "") < (old_notes is not None, old_notes or ""):
+            best[key] = (rank, (number, notes))
+    return {key: figure for key, (_, figure) in best.items()}
+
+
+def dated_figures(states) -> dict:
+    """Plain Python: figures after all releases with the moments that first had and last changed them."""
+    dated = {}
+    for moment, files in states:
+        now = full_figures(files)
+        dated = {key: (*figure, *((dated[key][2], moment if dated[key][:2] != figure else dated[key][3]) if key in dated else (moment, moment)))
+                 for key, figure in now.items()}
+    return dated
+
+
+def test_the_stored_fact_follows_each_release(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.001")
+    want = {(*key, *rest) for key, rest in dated_figures(folders(root)).items()}
+    for _ in range(2):
+        assert {tuple(r) for r in jobs.incremental_refresh(spark, root, str(tmp_path)).collect()} == want
+
+
+def test_only_buckets_with_changes_are_written(spark, tmp_path):
+    # Made-up releases: two series, one revised, one moved to another file, all withdrawn, one back.
+    header = "series_id\tyear\tperiod\tvalue\tfootnote_codes\n"
+    a, a2, b = "A\t2000\tQ01\t1\t\n", "A\t2000\tQ01\t2\t\n", "B\t2000\tQ01\t1\tx\n"
+    releases = [{"pq.data.1": a + b}, {"pq.data.1": a2 + b}, {"pq.data.1": a2, "pq.data.2": b}, {"pq.data.1": None, "pq.data.2": None}, {"pq.data.2": b}]
+    rows = [(n * 10 + k, name, dt.datetime(2025, 1, n + 1), str(n), None if text is None else (header + text).encode())
+            for n, files in enumerate(releases) for k, (name, text) in enumerate(files.items())]
+    schema = "file_id bigint, name string, published_at timestamp, last_modified string, content binary"
+    layout = refresh.Layout(f"{tmp_path}/landing", f"{tmp_path}/warehouse", star_db="follow_test")
+    seen = []
+    for count in range(1, 6):
+        published = spark.createDataFrame(rows, schema).filter(f"published_at < '2025-01-0{count + 1}'")
+        table = release_jobs.incremental_refresh(spark, published, layout)
+        figures = {r.series_id: (r.value, r.first_seen_at.day, r.changed_at.day) for r in table.collect()}
+        files = {r[0].rsplit("/bucket=")[0] for r in table.selectExpr("_metadata.file_path").collect()}
+        seen.append((figures, len(files)))
+    assert seen == [({"A": (1.0, 1, 1), "B": (1.0, 1, 1)}, 1), ({"A": (2.0, 1, 2), "B": (1.0, 1, 1)}, 2),
+                    ({"A": (2.0, 1, 2), "B": (1.0, 1, 1)}, 2), ({}, 0), ({"B": (1.0, 5, 5)}, 1)]
 
 
 def test_a_listing_url_without_any_good_page_stops_the_sync(spark):

@@ -7,8 +7,9 @@ streaming) put their output under the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsrefinery.plans import catalog, history, indicators, observations, population, quality, refresh, releases, serving
@@ -404,6 +405,19 @@ def sync_and_refresh(spark: SparkSession, root: str, folder: str | None = None)
     return releases.sync_and_refresh(spark, _t(spark, root, "published_files"), layout)
 
 
+def sync_run_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """What the sync after each release of the remote folder fetched, left alone and removed."""
+    return releases.sync_run_log(spark, _t(spark, root, "published_files"), f"{folder or run_dir(spark, 'releases')}/landing")
+
+
+def incremental_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Current figures with their first and latest release, from a fact table that each release updates in part."""
+    folder = folder or run_dir(spark, "releases")
+    database = f"current_{zlib.crc32(folder.encode()):08x}"  # one for each folder
+    layout = refresh.Layout(f"{folder}/landing", f"{folder}/warehouse", star_db=database)
+    return releases.incremental_refresh(spark, _t(spark, root, "published_files"), layout)
+
+
 # -- merges and serving views that write -------------------------------------------------------
 
 def upsert_fact_batch(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

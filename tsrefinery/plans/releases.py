@@ -8,14 +8,19 @@ holds the latest version of each name.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsrefinery.functions import parse_decimal, parse_digits_int, strip_spaces
 from tsrefinery.plans import refresh, serving, sync
+from tsrefinery.plans.current_fact import refresh_current_fact
 from tsrefinery.plans.observations import KEY
 from tsrefinery.sources.landed import DATA_COLUMNS, SERIES_COLUMNS
+from tsrefinery.sources.sinks import current_versions, write_version
+
+RUN_COUNTS = ("listed_files", "new_files", "updated_files", "unchanged_files", "removed_files", "fetched_bytes")
 
 
 def release_moments(published: DataFrame) -> list[str]:
@@ -36,30 +41,65 @@ def folder_at(published: DataFrame, at: Column) -> DataFrame:
     return latest.filter("version.exists").select("name", "version.file_id", "version.last_modified")
 
 
-def sync_and_refresh(spark: SparkSession, published: DataFrame, layout: refresh.Layout) -> DataFrame:
-    """After each release, sync the landing zone, rebuild all tables from it and answer the best-year question.
+def sync_releases(spark: SparkSession, published: DataFrame, landing: str) -> Iterator[tuple[Column, int]]:
+    """Sync a landing zone after each release in turn; gives the moment, also in microseconds since 1970.
 
-    The runs build on each other: a run fetches only what its release changed, and figures of
-    files that vanished are gone from the tables.  Returns the answers of all runs.
+    Releases before the landing zone's last sync are given again without a sync.
     """
-    answers = f"{layout.warehouse}/best_year_by_release"
+    last = sync.sync_runs(spark, landing).agg(F.max("at")).first()[0]
     for text in release_moments(published):
         at = moment(published, text)
-        folder = folder_at(published, at)
+        micros = spark.range(1).select(F.unix_micros(at.cast("timestamp"))).first()[0]
+        if last is None or micros > last:
+            folder = folder_at(published, at)
 
-        def fetch(names: DataFrame, folder: DataFrame = folder) -> DataFrame:
-            wanted = folder.join(names, "name", "left_semi").select("name", "file_id")
-            return published.select("file_id", "content").join(wanted, "file_id").select("name", "content")
+            def fetch(names: DataFrame, folder: DataFrame = folder) -> DataFrame:
+                wanted = folder.join(names, "name", "left_semi").select("name", "file_id")
+                return published.select("file_id", "content").join(wanted, "file_id").select("name", "content")
 
-        micros = spark.range(1).select(F.unix_micros(at.cast("timestamp"))).first()[0]
-        sync.run_sync(spark, layout.landing, folder, folder, fetch, micros)
-        run = dataclasses.replace(layout, files=tuple(sync.landed_paths_of(spark, layout.landing)))
+            sync.run_sync(spark, landing, folder, folder, fetch, micros)
+        yield at, micros
+
+
+def sync_run_log(spark: SparkSession, published: DataFrame, landing: str) -> DataFrame:
+    """What the sync after each release fetched, left alone and removed, from the landing zone's own records."""
+    for _ in sync_releases(spark, published, landing):
+        pass
+    kind = published.schema["published_at"].dataType
+    return sync.sync_runs(spark, landing).select(F.timestamp_micros("at").cast(kind).alias("released_at"), *RUN_COUNTS)
+
+
+def sync_and_refresh(spark: SparkSession, published: DataFrame, layout: refresh.Layout) -> DataFrame:
+    """After each release, sync the landing zone, rebuild all tables from it and answer the best-year question.
+
+    The runs build on each other: a run fetches only what its release changed, and figures of
+    files that vanished are gone from the tables.  Returns the answers of all runs.  Releases
+    that were answered before are left as they are, so a stopped or repeated call goes on after them.
+    """
+    answers = f"{layout.warehouse}/best_year_by_release"
+    done = current_versions(spark, answers)
+    for at, micros in sync_releases(spark, published, layout.landing):
+        if str(micros) in done:
+            continue
+        run = dataclasses.replace(layout, files=tuple(sync.landed_paths_of(spark, layout.landing, micros)))
         refresh.refresh_bronze(spark, run)
         refresh.refresh_silver(spark, run)
         refresh.refresh_gold(spark, run)
         star = [spark.table(f"`{run.star_db}`.`{name}`") for name in ("fact_observations", "dim_series")]
-        serving.best_year(*star).select(at.alias("released_at"), "*").write.mode("append").parquet(answers)
-    return spark.read.parquet(answers)
+        write_version(serving.best_year(*star).select(at.alias("released_at"), "*"), answers, str(micros))
+    kind = published.schema["published_at"].dataType.simpleString()
+    schema = f"released_at {kind}, series_id string, series_label string, year int, summed_value double"
+    return spark.read.schema(schema).parquet(*paths) if (paths := current_versions(spark, answers).values()) else spark.createDataFrame([], schema)
+
+
+def incremental_refresh(spark: SparkSession, published: DataFrame, layout: refresh.Layout) -> DataFrame:
+    """Current figures after the last release, each with the releases that first had and last changed it.
+
+    The stored fact table is brought up to date after every release in turn.
+    """
+    for at, micros in sync_releases(spark, published, layout.landing):
+        refresh_current_fact(spark, layout.landing, micros, at, layout.star_db, layout.warehouse)
+    return spark.table(f"`{layout.star_db}`.`current_fact`").drop("bucket")
 
 
 def _lines(published: DataFrame, prefix: str, columns: tuple[str, ...], moments: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tsrefinery.sources.sinks import write_files
+from tsrefinery.sources.sinks import current_versions, write_files, write_version
 
 # Links to files of the series family in the folder listing: case-sensitive upper-case
 # HREF, a directory part before the name, and a name that is not a directory.
@@ -260,18 +260,46 @@ def checked_listing(pages: DataFrame) -> DataFrame:
     return listed_names(pages)
 
 
-def landed_manifest(spark: SparkSession, landing: str) -> DataFrame:
-    """The files of a landing zone after its last sync: name, version and landed_us, when each was fetched."""
-    folder, schema = f"{landing}/manifest", "name string, version string, landed_us bigint, run bigint"
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
-    runs = spark.read.schema(schema).parquet(folder)
-    last = runs.agg(F.max("run")).first()[0]
-    return runs.filter(F.col("run") == F.lit(last or 0))
+RUN_RECORD = (
+    "run bigint, at bigint, listed_files bigint, new_files bigint, updated_files bigint, unchanged_files bigint, "
+    "removed_files bigint, fetched_bytes bigint"
+)
+MANIFEST = "name string, version string, landed_us bigint, length bigint"
+
+
+def sync_runs(spark: SparkSession, landing: str) -> DataFrame:
+    """One record per finished sync of a landing zone, also of those that left no file in it.
+
+    ``run`` counts the runs and ``at`` is the moment of each in microseconds since 1970.  The
+    numbers are of files of the series family: those listed (new, updated and unchanged ones
+    together), those removed, and the bytes fetched.
+    """
+    folder = f"{landing}/runs"
+    spark.createDataFrame([], RUN_RECORD).write.mode("ignore").parquet(folder)
+    return spark.read.schema(RUN_RECORD).parquet(folder)
+
+
+def _last_run(spark: SparkSession, landing: str) -> tuple[int, int | None]:
+    """Number and moment of the last finished sync; 0 and None before the first."""
+    last = sync_runs(spark, landing).orderBy(F.desc("run")).select("run", "at").head(1)
+    return tuple(last[0]) if last else (0, None)
 
 
-def landed_paths_of(spark: SparkSession, landing: str) -> list[str]:
-    """Paths of the files that the last sync left in the landing zone, for Spark's readers."""
-    files = landed_manifest(spark, landing).select("landed_us", "name").collect()
+def landed_manifest(spark: SparkSession, landing: str, at: int | None = None) -> DataFrame:
+    """The files of a landing zone after the sync ``at``, or else its last one.
+
+    One row per file: name, version, length and landed_us, when it was fetched.
+    """
+    runs = sync_runs(spark, landing)
+    run = (runs if at is None else runs.filter(F.col("at") == at)).agg(F.max("run")).first()[0]
+    if not run:
+        return spark.createDataFrame([], MANIFEST)
+    return spark.read.parquet(current_versions(spark, f"{landing}/manifests")[str(run)])
+
+
+def landed_paths_of(spark: SparkSession, landing: str, at: int | None = None) -> list[str]:
+    """Paths of the files that a sync (by default the last one) left in the landing zone, for Spark's readers."""
+    files = landed_manifest(spark, landing, at).select("landed_us", "name").collect()
     return [f"{landing}/files/landed_us={f['landed_us']}/{f['name']}" for f in files]
 
 
@@ -284,19 +312,38 @@ def run_sync(spark: SparkSession, landing: str, listed: DataFrame, remote: DataF
     all other listed documents are fetched and written byte for byte under ``at``, the
     microseconds since 1970 of this run.  Unchanged files stay where they are.  The manifest says
     which files the landing zone holds, so vanished files leave it with their entry; nothing is
-    overwritten or deleted.  It is written last: after a stop, the same files are fetched again.
+    overwritten or deleted.  A file that ``fetch`` gives no content for stays as it was.
+
+    The run's record is written last and makes its manifest the valid one: after a stop, the same
+    files are fetched again.  Repeating the last run, that is its ``at``, does nothing.
     """
+    last, last_at = _last_run(spark, landing)
+    if last_at == at:
+        return
     before = landed_manifest(spark, landing)
     present = before.select(F.concat(F.lit(LANDING_PREFIX), "name").alias("path"))
     plan = plan_fetch(listed, remote, before, present)
     wanted = (F.col("action") == "fetch") | ~F.col("name").startswith(NAME_PREFIX)
-    write_files(fetch(plan.filter(wanted).select("name")), f"{landing}/files/landed_us={at}")
-    run = (before.agg(F.max("run")).first()[0] or 0) + 1
-    plan.join(before.select("name", "landed_us"), "name", "left").select(
-        "name", F.col("remote_version").alias("version"),
-        F.when(wanted, F.lit(at)).otherwise(F.col("landed_us")).cast("bigint").alias("landed_us"),
-        F.lit(run).cast("bigint").alias("run"),
-    ).write.mode("append").parquet(f"{landing}/manifest")
+    written = write_files(fetch(plan.filter(wanted).select("name")), f"{landing}/files/landed_us={at}")
+
+    old = before.select("name", F.struct("version", "landed_us", "length").alias("old"))
+    new = written.select("name", F.col("length").alias("fetched"))
+    now = F.struct(F.col("remote_version").alias("version"), F.lit(at).cast("bigint").alias("landed_us"), F.col("fetched").alias("length"))
+    entries = plan.join(old, "name", "left").join(new, "name", "left").select(
+        "name", F.when(F.col("fetched").isNotNull(), now).otherwise(F.col("old")).alias("entry")
+    )
+    entries = entries.filter("entry is not null").select("name", "entry.*")
+    write_version(entries, f"{landing}/manifests", str(last + 1))
+
+    after = spark.read.parquet(current_versions(spark, f"{landing}/manifests")[str(last + 1)])
+    both = old.join(after.withColumn("landed", F.lit(True)), "name", "full_outer").filter(F.col("name").startswith(NAME_PREFIX))
+    listed_now, known, fetched = F.col("landed").isNotNull(), F.col("old").isNotNull(), F.col("landed_us") == at
+    counts = both.agg(
+        F.count_if(listed_now), F.count_if(fetched & ~known), F.count_if(fetched & known), F.count_if(listed_now & ~fetched),
+        F.count_if(~listed_now), F.coalesce(F.sum(F.when(fetched, F.col("length"))), F.lit(0)),
+    ).first()
+    record = spark.createDataFrame([(last + 1, at, *counts)], RUN_RECORD)
+    record.coalesce(1).write.mode("append").parquet(f"{landing}/runs")
 
 
 LANDING_SYNC_SQL = LISTED_NAMES_SQL + """,

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampType
 
 from tsrefinery.sources.sinks import open_folder
 
@@ -189,6 +189,9 @@ def lookups_long_form(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def scan_json_documents(spark: SparkSession, paths: str | Sequence[str], schema: StructType = POPULATION_DOCUMENT) -> DataFrame:
     """Whole-file JSON documents, one row each, read with a declared schema (no inference pass)."""
+    if not _paths(paths):
+        source = [StructField("source_file", StringType()), StructField("source_modified_at", TimestampType())]
+        return spark.createDataFrame([], StructType([*schema, *source]))
     df = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(_paths(paths))
     return df.select(
         "*",

@@ -7,9 +7,15 @@ part way leaves every table as it was, and a re-run writes the same tables again
 
 from __future__ import annotations
 
+import time
 import uuid
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSIONS = "key string, path string, written bigint"
 
 
 def open_folder(uri: str):
@@ -26,19 +32,42 @@ def open_folder(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def write_files(files: DataFrame, folder: str) -> None:
+def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row ``(name, content)`` as the file ``folder/name``, byte for byte.
 
-    Tasks write the files themselves; a repeated task writes the same bytes again.
+    Returns ``(name, length)`` of the written files.  Tasks write the files as they compute these
+    rows; a repeated task writes the same bytes again.
     """
-    def write(rows):
+    def write(batches):
         filesystem, base = open_folder(folder)
         filesystem.create_dir(base, recursive=True)
-        for row in rows:
-            with filesystem.open_output_stream(f"{base}/{row['name']}") as out:
-                out.write(bytes(row["content"]))
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                with filesystem.open_output_stream(f"{base}/{name}") as out:
+                    out.write(content.as_buffer())
+            lengths = pc.binary_length(batch["content"]).cast("int64")
+            yield pa.RecordBatch.from_arrays([batch["name"], lengths], names=["name", "length"])
+
+    return files.select("name", "content").mapInArrow(write, "name string, length bigint")
+
+
+def write_version(df: DataFrame, folder: str, key: str) -> None:
+    """Write ``df`` below ``folder`` under a key.
+
+    From then on, what was under the key before is no longer read.  The rows go to a folder of their own, which is entered in a list once they are complete.  So a
+    stopped write leaves the earlier rows valid, and repeating it repeats nothing.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    entry = df.sparkSession.createDataFrame([(key, path, time.time_ns())], VERSIONS)
+    entry.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+
 
-    files.select("name", "content").foreachPartition(write)
+def current_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of the rows last written under each key, in the order of the keys."""
+    spark.createDataFrame([], VERSIONS).write.mode("ignore").parquet(f"{folder}/versions")
+    rows = spark.read.schema(VERSIONS).parquet(f"{folder}/versions").groupBy("key").agg(F.max_by("path", "written").alias("path"))
+    return {r["key"]: r["path"] for r in rows.orderBy("key").collect()}
 
 
 def ensure_database(spark: SparkSession, database: str, root: str | None = None) -> None:
