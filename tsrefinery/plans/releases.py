@@ -47,9 +47,10 @@ def sync_releases(spark: SparkSession, published: DataFrame, landing: str) -> It
     Releases before the landing zone's last sync are given again without a sync.
     """
     last = sync.sync_runs(spark, landing).agg(F.max("at")).first()[0]
-    for text in release_moments(published):
-        at = moment(published, text)
-        micros = spark.range(1).select(F.unix_micros(at.cast("timestamp"))).first()[0]
+    texts = release_moments(published)
+    moments = [moment(published, text) for text in texts]
+    numbers = spark.range(1).select(F.array(*[F.unix_micros(at.cast("timestamp")) for at in moments]).alias("micros")).first()
+    for at, micros in zip(moments, numbers["micros"]):
         if last is None or micros > last:
             folder = folder_at(published, at)
 

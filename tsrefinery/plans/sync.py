@@ -292,9 +292,13 @@ def landed_manifest(spark: SparkSession, landing: str, at: int | None = None) ->
     """
     runs = sync_runs(spark, landing)
     run = (runs if at is None else runs.filter(F.col("at") == at)).agg(F.max("run")).first()[0]
+    return _manifest_of(spark, landing, run)
+
+
+def _manifest_of(spark: SparkSession, landing: str, run: int | None) -> DataFrame:
     if not run:
         return spark.createDataFrame([], MANIFEST)
-    return spark.read.parquet(current_versions(spark, f"{landing}/manifests")[str(run)])
+    return spark.read.schema(MANIFEST).parquet(current_versions(spark, f"{landing}/manifests")[str(run)])
 
 
 def landed_paths_of(spark: SparkSession, landing: str, at: int | None = None) -> list[str]:
@@ -320,7 +324,7 @@ def run_sync(spark: SparkSession, landing: str, listed: DataFrame, remote: DataF
     last, last_at = _last_run(spark, landing)
     if last_at == at:
         return
-    before = landed_manifest(spark, landing)
+    before = _manifest_of(spark, landing, last)
     present = before.select(F.concat(F.lit(LANDING_PREFIX), "name").alias("path"))
     plan = plan_fetch(listed, remote, before, present)
     wanted = (F.col("action") == "fetch") | ~F.col("name").startswith(NAME_PREFIX)
@@ -333,9 +337,7 @@ def run_sync(spark: SparkSession, landing: str, listed: DataFrame, remote: DataF
         "name", F.when(F.col("fetched").isNotNull(), now).otherwise(F.col("old")).alias("entry")
     )
     entries = entries.filter("entry is not null").select("name", "entry.*")
-    write_version(entries, f"{landing}/manifests", str(last + 1))
-
-    after = spark.read.parquet(current_versions(spark, f"{landing}/manifests")[str(last + 1)])
+    after = spark.read.schema(MANIFEST).parquet(write_version(entries.coalesce(1), f"{landing}/manifests", str(last + 1)))
     both = old.join(after.withColumn("landed", F.lit(True)), "name", "full_outer").filter(F.col("name").startswith(NAME_PREFIX))
     listed_now, known, fetched = F.col("landed").isNotNull(), F.col("old").isNotNull(), F.col("landed_us") == at
     counts = both.agg(

@@ -51,8 +51,8 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.select("name", "content").mapInArrow(write, "name string, length bigint")
 
 
-def write_version(df: DataFrame, folder: str, key: str) -> None:
-    """Write ``df`` below ``folder`` under a key.
+def write_version(df: DataFrame, folder: str, key: str) -> str:
+    """Write ``df`` below ``folder`` under a key; returns the path of the rows.
 
     From then on, what was under the key before is no longer read.  The rows go to a folder of their own, which is entered in a list once they are complete.  So a
     stopped write leaves the earlier rows valid, and repeating it repeats nothing.
@@ -61,6 +61,7 @@ def write_version(df: DataFrame, folder: str, key: str) -> None:
     df.write.parquet(path)
     entry = df.sparkSession.createDataFrame([(key, path, time.time_ns())], VERSIONS)
     entry.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+    return path
 
 
 def current_versions(spark: SparkSession, folder: str) -> dict[str, str]:
