@@ -424,3 +424,14 @@ def test_lookup_lines_may_look_like_their_header(spark, tmp_path):
     assert sorted(map(tuple, tables["a"].collect())) == [("B", "text"), ("code", "text")]
     assert tables["b"].columns == ["code", "CODE1", "_c2"] and [*map(tuple, tables["b"].collect())] == [("B", "text", "x")]
     assert tables["c"].columns == ["x", "y"] and tables["c"].count() == 0
+
+
+def test_listing_a_tree_of_folders(spark, tmp_path):
+    # Made-up files at several depths: empty, hidden from Spark's readers, with odd names.
+    files = {"/a.txt": "x", "/ts/pq/pq.data.1": "abc", "/ts/pq/_manifest.json": "{}", "/ts/pq/deep/er/empty": "", "/ts/sp ace+%41.txt": "é"}
+    for path, text in files.items():
+        _write(f"{tmp_path}/zone{path}", text)
+    os.makedirs(tmp_path / "zone/nothing/here")
+    for root in (f"{tmp_path}/zone", f"file://{tmp_path}/zone/"):
+        got = {r["path"]: (r["name"], r["length"]) for r in landed.list_files(spark, root).collect()}
+        assert got == {path: (path.rsplit("/", 1)[-1], len(text.encode())) for path, text in files.items()}

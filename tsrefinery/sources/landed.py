@@ -13,12 +13,14 @@ moment) through Spark's hidden ``_metadata`` column, so lineage costs no extra p
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampType
 
+from tsrefinery.session import run_dir
 from tsrefinery.sources.sinks import open_folder
 
 DATA_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
@@ -221,28 +223,33 @@ def count_json_records(docs: DataFrame, json_col: str = "content", field: str =
     return docs.withColumn("records", F.json_array_length(F.get_json_object(F.col(json_col), f"$.{field}")).cast("bigint"))
 
 
+def _list_folders(batches, root: str):
+    """What lies directly in each folder, given relative to ``root``: path, whether it is a folder, and length."""
+    import pyarrow as pa
+    from pyarrow import fs
+
+    filesystem, base = open_folder(root)
+    base = base.rstrip("/")
+    names = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("length", pa.int64())])
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            found = filesystem.get_file_info(fs.FileSelector(f"{base}{folder}"))
+            kinds = [info.type == fs.FileType.Directory for info in found]
+            paths = [f"{folder}/{info.base_name}" for info in found]
+            yield pa.RecordBatch.from_arrays([paths, kinds, [None if kind else info.size for kind, info in zip(kinds, found)]], schema=names)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` (recursively, empty files and ``_``-names included): path, name, length.
+    """Every file under ``root`` (empty files and ``_``-names included): path relative to it, name and length.
 
-    Listing is a metadata walk of the file system, the same work Spark's own file index
-    does before a scan; no file content is read.
+    Tasks list one folder each, one level of the tree after the other, so neither the files nor
+    the calls that list them pass through the driver.  Nothing is read but the listing.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    it = fs.listFiles(base, True)
-    prefix = fs.makeQualified(base).toString().rstrip("/")
-    rows = []
-    while it.hasNext():
-        st = it.next()
-        full = st.getPath().toString()
-        rel = full[len(prefix):] if full.startswith(prefix) else full
-        rows.append((rel or "/", st.getPath().getName(), int(st.getLen())))
-    schema = "path string, name string, length bigint"
-    return spark.createDataFrame(rows, schema)
-
-
-def scan_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files present in a landing zone: path (relative to ``root``), name and length."""
-    return list_files(spark, root)
+    work, level = run_dir(spark, "listing"), 0
+    folders = spark.createDataFrame([("",)], "path string")
+    while not folders.isEmpty():
+        listed = folders.repartition("path").mapInArrow(functools.partial(_list_folders, root=root), "path string, is_folder boolean, length bigint")
+        listed.write.parquet(f"{work}/level={level}")
+        folders = spark.read.parquet(f"{work}/level={level}").filter("is_folder").select("path")
+        level += 1
+    return spark.read.parquet(work).filter("not is_folder").select("path", F.substring_index("path", "/", -1).alias("name"), "length")
