@@ -435,3 +435,35 @@ def test_listing_a_tree_of_folders(spark, tmp_path):
     for root in (f"{tmp_path}/zone", f"file://{tmp_path}/zone/"):
         got = {r["path"]: (r["name"], r["length"]) for r in landed.list_files(spark, root).collect()}
         assert got == {path: (path.rsplit("/", 1)[-1], len(text.encode())) for path, text in files.items()}
+
+
+def test_a_withdrawn_file_stays_out_of_the_stored_fact(spark, tmp_path):
+    from tsrefinery.plans import history
+
+    later, latest = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    # Made-up files: the faulty one overwrites a figure, adds one, and is itself overwritten once.
+    good = [("good", "S", "2000", "Q01", "1", None, T0), ("good", "S", "2000", "Q02", "2", None, T0)]
+    bad = [("bad", "S", "2000", "Q01", "9", None, later), ("bad", "S", "2000", "Q03", "9", None, later), ("bad", "S", "2000", "Q02", "9", None, later)]
+    after = [("new", "S", "2000", "Q02", "3", None, latest)]
+    folder = str(tmp_path / "fact")
+
+    def figures(fact):
+        return {r["period"]: r["value"] for r in fact.collect()}
+
+    history.merge_new_files(spark.createDataFrame(good + bad, OBS_SCHEMA), folder)
+    everything = spark.createDataFrame(good + bad + after, OBS_SCHEMA)
+    assert figures(history.merge_new_files(everything, folder)) == {"Q01": 9.0, "Q02": 3.0, "Q03": 9.0}
+    for _ in range(2):
+        assert figures(history.withdraw_file(everything, folder, "bad")) == {"Q01": 1.0, "Q02": 3.0}
+        assert figures(history.merge_new_files(everything, folder)) == {"Q01": 1.0, "Q02": 3.0}
+    assert figures(history.withdraw_file(everything, folder, "new")) == {"Q01": 1.0, "Q02": 2.0}
+
+
+def test_catalogue_history_is_merged_from_landing_to_landing(spark, data_root, tmp_path):
+    from tsrefinery.plans import history
+
+    series = spark.read.parquet(os.path.join(data_root, "sf0.001", "series.parquet"))
+    middle = series.selectExpr("percentile_approx(unix_micros(timestamp(landed_at)), array(0.3, 0.6))").first()[0]
+    for until in (*middle, 1 << 62, 1 << 62):
+        merged = history.merge_catalogue(series.where(f"unix_micros(timestamp(landed_at)) <= {until}"), str(tmp_path))
+    assert_same_rows(merged, history.series_scd2(series))

@@ -317,18 +317,26 @@ def replace_fact_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return history.replace_fact_snapshot(raw, full[0]["file_name"], full[0]["landed_at"])
 
 
-def withdraw_batch(spark: SparkSession, root: str, file_name: str | None = None) -> DataFrame:
-    """Corrections of the current figures when a faulty landed file (by default the latest) is taken back."""
+def withdraw_batch(spark: SparkSession, root: str, file_name: str | None = None, folder: str | None = None) -> DataFrame:
+    """Take a faulty landed file (by default the latest) back and return the corrections of the current figures.
+
+    The fact table in ``folder``, which :func:`upsert_fact_batch` merges files into, is corrected,
+    and later merges leave the file out; by default the table starts in a fresh folder.
+    """
     raw = _t(spark, root, "observations")
     if file_name is None:
         latest = history.latest_files(raw, n=1).select("file_name").first()
         file_name = latest[0] if latest else None
+    if file_name is not None:
+        folder = folder or run_dir(spark, "fact")
+        history.merge_new_files(raw, folder)
+        history.withdraw_file(raw, folder, file_name)
     return history.withdraw_batch(raw, file_name)
 
 
-def series_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Validity intervals of every series catalogue version."""
-    return history.series_scd2(_t(spark, root, "series"))
+def series_scd2(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Validity intervals of every series catalogue version, merged into the history in ``folder``."""
+    return history.merge_catalogue(_t(spark, root, "series"), folder or run_dir(spark, "catalogue_history"))
 
 
 # -- sync ------------------------------------------------------------------------------------
@@ -426,7 +434,8 @@ def upsert_fact_batch(spark: SparkSession, root: str, folder: str | None = None)
     Given the same ``folder`` again, only files landed since are merged; by default the table
     starts in a fresh folder under the shared one.
     """
-    return history.merge_new_files(_t(spark, root, "observations"), folder or run_dir(spark, "fact"))
+    fact = history.merge_new_files(_t(spark, root, "observations"), folder or run_dir(spark, "fact"))
+    return fact.select(*history.FACT_COLUMNS)
 
 
 def warehouse_layout(spark: SparkSession, landing: str | None = None) -> refresh.Layout:

@@ -25,11 +25,14 @@ from tsrefinery.plans.observations import (
     current_observations,
     keyed_observations,
 )
+from tsrefinery.sources.sinks import current_versions, write_version
 
 FACT_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes", "landed_at")
+#: A stored fact row also says which file set it.
+STORED_COLUMNS = (*FACT_COLUMNS, "file_name")
 
 # Merge order of the keyed fact: later landing wins, then the greater value (NULL last),
-# then the smaller footnote text (NULL first).  A total order on rows makes merging
+# then the smaller footnote text (NULL first) and file name.  A total order on rows makes merging
 # associative and idempotent, so batches can be re-applied or applied in any grouping.
 def merge_order() -> list[Column]:
     """Order of competing rows of one key in the merged fact; the first wins."""
@@ -37,6 +40,7 @@ def merge_order() -> list[Column]:
         F.col("landed_at").desc(),
         F.col("value").desc_nulls_last(),
         F.col("footnote_codes").asc_nulls_first(),
+        F.col("file_name").asc_nulls_first(),
     ]
 
 
@@ -117,7 +121,7 @@ def replace_fact_snapshot(raw: DataFrame, full_file: str | None, full_landed_at:
 
 def fact_rows(raw: DataFrame) -> DataFrame:
     """Raw lines as keyed fact rows ready to merge: parsed, keys present, one per key."""
-    return latest_per_key(keyed_observations(raw), KEY, merge_order()).select(*FACT_COLUMNS)
+    return latest_per_key(keyed_observations(raw), KEY, merge_order()).select(*STORED_COLUMNS)
 
 
 def changed_rows(fact: DataFrame, batch: DataFrame) -> DataFrame:
@@ -127,33 +131,65 @@ def changed_rows(fact: DataFrame, batch: DataFrame) -> DataFrame:
     Only stored rows of the batch's keys take part in the comparison.
     """
     incoming = fact_rows(batch)
-    touched = fact.select(*FACT_COLUMNS).join(incoming.select(*KEY), list(KEY), "left_semi")
+    touched = fact.select(*STORED_COLUMNS).join(incoming.select(*KEY), list(KEY), "left_semi")
     both = incoming.withColumn("incoming", F.lit(True)).unionByName(touched.withColumn("incoming", F.lit(False)))
     best = latest_per_key(both, KEY, [*merge_order(), F.col("incoming")])  # of equal rows the stored one
-    return best.filter("incoming").select(*FACT_COLUMNS)
+    return best.filter("incoming").select(*STORED_COLUMNS)
+
+
+class StoredFact:
+    """The keyed fact kept in a folder: rows that changed it, names of merged files and of withdrawn ones.
+
+    The fact is the best row of each key that no withdrawn file set.  Each change appends rows first and the
+    file's name last, so after a stop it can be made again.
+    """
+
+    def __init__(self, raw: DataFrame, folder: str):
+        self.rows, self.merged, self.withdrawn = (f"{folder}/{part}" for part in ("rows", "merged_files", "withdrawn_files"))
+        self.read, nothing = raw.sparkSession.read, raw.limit(0)
+        self.schema = fact_rows(nothing).schema
+        fact_rows(nothing).write.mode("ignore").parquet(self.rows)
+        for names in (self.merged, self.withdrawn):
+            nothing.select("file_name").write.mode("ignore").parquet(names)
+
+    def names(self, of: str) -> DataFrame:
+        return self.read.schema("file_name string").parquet(of).distinct()
+
+    def stored(self) -> DataFrame:
+        return self.read.schema(self.schema).parquet(self.rows).join(self.names(self.withdrawn), "file_name", "left_anti").select(*STORED_COLUMNS)
+
+    def fact(self) -> DataFrame:
+        return latest_per_key(self.stored(), KEY, merge_order())
 
 
 def merge_new_files(raw: DataFrame, folder: str) -> DataFrame:
     """Merge the files of ``raw`` that the fact kept in ``folder`` has not seen, and return the fact.
 
     The merge order is total, so merging all new files together gives the same table as
-    merging them one by one.  Only changed rows are written; the fact is the best row of each
-    key.  File names are recorded last: after a stop the same files are merged again, which
-    changes nothing that was already written.
+    merging them one by one.  Only changed rows are written.  Withdrawn files stay out.
     """
-    spark, rows, names = raw.sparkSession, f"{folder}/rows", f"{folder}/merged_files"
-    nothing = raw.limit(0)
-    schema = fact_rows(nothing).schema
-    fact_rows(nothing).write.mode("ignore").parquet(rows)
-    nothing.select("file_name").write.mode("ignore").parquet(names)
+    store = StoredFact(raw, folder)
+    seen = store.names(store.merged)
+    new = raw.join(seen.union(store.names(store.withdrawn)), "file_name", "left_anti")
+    changes = fact_rows(new) if seen.isEmpty() else changed_rows(store.stored(), new)
+    changes.write.mode("append").parquet(store.rows)
+    new.select("file_name").filter("file_name is not null").distinct().write.mode("append").parquet(store.merged)
+    return store.fact()
+
 
-    merged = spark.read.schema("file_name string").parquet(names)
-    new = raw.join(merged, "file_name", "left_anti")
-    first = merged.isEmpty()
-    changes = fact_rows(new) if first else changed_rows(spark.read.schema(schema).parquet(rows), new)
-    changes.write.mode("append").parquet(rows)
-    new.select("file_name").filter("file_name is not null").distinct().write.mode("append").parquet(names)
-    return latest_per_key(spark.read.schema(schema).parquet(rows), KEY, merge_order())
+def withdraw_file(raw: DataFrame, folder: str, file_name: str) -> DataFrame:
+    """Take a landed file back from the fact kept in ``folder`` for good, and return the fact.
+
+    Figures that the file had set get the rows that the other merged files of ``raw`` have for them,
+    or vanish.  Later merges leave the file out.
+    """
+    store = StoredFact(raw, folder)
+    lost = store.fact().filter(F.col("file_name") == file_name).select(*KEY)
+    others = raw.filter(F.col("file_name") != file_name).join(store.names(store.merged), "file_name", "left_semi")
+    others = others.join(store.names(store.withdrawn), "file_name", "left_anti")
+    fact_rows(others).join(lost, list(KEY), "left_semi").select(*STORED_COLUMNS).write.mode("append").parquet(store.rows)
+    raw.sparkSession.createDataFrame([(file_name,)], "file_name string").write.mode("append").parquet(store.withdrawn)
+    return store.fact()
 
 
 def withdraw_batch(raw: DataFrame, file_name: str) -> DataFrame:
@@ -198,53 +234,48 @@ def series_scd2(series: DataFrame) -> DataFrame:
     differ from the previous row's (NULL compared as a value); unchanged re-sends
     extend the open version.
     """
-    rows = series_versions(series, SCD2_ATTRIBUTES)
+    return _validity(series_versions(series, SCD2_ATTRIBUTES))
+
+
+def _validity(rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("series_id").orderBy("landed_at")
     changed = F.row_number().over(w) == 1
     for a in SCD2_ATTRIBUTES:
         changed = changed | ~F.col(a).eqNullSafe(F.lag(a).over(w))
     starts = rows.withColumn("is_start", changed).filter("is_start")
-    w2 = Window.partitionBy("series_id").orderBy("landed_at")
     return starts.select(
         "series_id",
         *SCD2_ATTRIBUTES,
         F.col("landed_at").alias("valid_from"),
-        F.lead("landed_at").over(w2).alias("valid_to"),
+        F.lead("landed_at").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_scd2(history: DataFrame, landing: DataFrame) -> DataFrame:
-    """Merge one later landing of the catalogue into a type-2 history table.
+def merge_scd2(history: DataFrame, series: DataFrame) -> DataFrame:
+    """Merge later landings of the catalogue into a type-2 history table.
 
-    ``history`` has the columns of :func:`series_scd2`; ``landing`` holds raw catalogue
-    rows landed after every version in it.  Per series the landing's row (smallest codes
-    when several) is compared with the open version: a change closes the open version at
-    the landing time and opens a new one; an unchanged re-send changes nothing; a new
-    series opens its first version.  Closed versions pass through untouched.
+    ``history`` has the columns of :func:`series_scd2` and ``series`` raw catalogue rows.  Rows that
+    landed after a series' open version began are put behind it: a change closes that version
+    and opens a new one, an unchanged re-send changes nothing, a new series opens its first
+    version.  Closed versions pass through untouched, and merging a landing again changes nothing.
     """
-    incoming = series_versions(landing, SCD2_ATTRIBUTES).select("series_id", *SCD2_ATTRIBUTES, "landed_at")
-    closed = history.filter(~F.col("is_current"))
-    current = history.filter(F.col("is_current"))
-    same = F.lit(True)
-    for a in SCD2_ATTRIBUTES:
-        same = same & F.col(f"cur.{a}").eqNullSafe(F.col(f"new.{a}"))
-    pair = current.alias("cur").join(incoming.alias("new"), "series_id", "full_outer")
-    has_cur, has_new = F.col("cur.valid_from").isNotNull(), F.col("new.landed_at").isNotNull()
-    changed = has_new & (~has_cur | ~same)
-    kept_or_closed = pair.filter(has_cur).select(
-        "series_id",
-        *[F.col(f"cur.{a}").alias(a) for a in SCD2_ATTRIBUTES],
-        F.col("cur.valid_from").alias("valid_from"),
-        F.when(changed, F.col("new.landed_at")).alias("valid_to"),
-    )
-    opened = pair.filter(changed).select(
-        "series_id",
-        *[F.col(f"new.{a}").alias(a) for a in SCD2_ATTRIBUTES],
-        F.col("new.landed_at").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-    updated = kept_or_closed.unionByName(opened).withColumn("is_current", F.col("valid_to").isNull())
-    return closed.select(*updated.columns).unionByName(updated)
+    columns = ["series_id", *SCD2_ATTRIBUTES, "landed_at"]
+    current = history.filter("is_current").withColumnRenamed("valid_from", "landed_at").select(*columns)
+    began = current.select("series_id", F.col("landed_at").alias("began"))
+    incoming = series_versions(series, SCD2_ATTRIBUTES).join(began, "series_id", "left")
+    incoming = incoming.filter("began is null or landed_at > began").select(*columns)
+    merged = _validity(current.unionByName(incoming))
+    return history.filter("not is_current").select(*merged.columns).unionByName(merged)
+
+
+def merge_catalogue(series: DataFrame, folder: str) -> DataFrame:
+    """Merge the catalogue's landings into the history kept in ``folder``, and return the history."""
+    spark = series.sparkSession
+    if stored := current_versions(spark, folder):
+        merged = merge_scd2(spark.read.parquet(stored["history"]), series)
+    else:
+        merged = series_scd2(series)
+    return spark.read.parquet(write_version(merged, folder, "history"))
 
 
 # -- reference SQL (DuckDB dialect, over the raw tables) ------------------------------------
