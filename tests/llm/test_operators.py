@@ -103,13 +103,42 @@ def test_region_links_connect_what_all_pairs_connect(similarity):
 
 
 @pytest.mark.parametrize("similarity", [Fraction(9, 10), Fraction(4, 5), Fraction(7, 10)])
-def test_linked_sets_have_a_part_in_common(similarity):
+def test_linked_sets_have_a_rare_shingle_in_common(similarity):
     draw = np.random.default_rng(5)
+    counts = draw.integers(0, 9, jaccard_join.BUCKETS)
     for size in [*range(1, 60), 500, 20_000, 100_000]:
         own = draw.integers(0, 2**63, size, dtype=np.uint64)
         same = -int(-2 * size * similarity // (1 + similarity))  # of two sets of one size that just link
         for other in (own[: -int(-size * similarity // 1)], np.append(own[:same], draw.integers(0, 2**63, size - same, dtype=np.uint64))):
-            assert len(np.intersect1d(jaccard_join.part_keys(own, similarity), jaccard_join.part_keys(other, similarity)))
+            assert len(np.intersect1d(*(jaccard_join.rare_shingles(x, similarity, counts) for x in (own, other))))
+
+
+@pytest.mark.parametrize("words, similarity", [(3, 0.9), (5, 0.8)])
+def test_near_copies_equal_a_comparison_of_all_pairs(spark, words, similarity):
+    # Made-up documents: chains of small changes behind a line that all of them share.
+    draw = np.random.default_rng(2)
+    texts = [None, "", "one", "one two", "One  two"]
+    for k in range(150):
+        if k % 10 and len(texts) > 5:
+            own = texts[-1].split()
+            for at in draw.integers(0, len(own), draw.integers(1, 4)):
+                own[at] = f"x{draw.integers(1000)}"
+        else:
+            own = [*"all documents begin with this very line".split(), *(f"w{n}" for n in draw.integers(0, 300, draw.integers(20, 120)))]
+        texts.append(" ".join(own))
+    sets = []
+    for text in texts:
+        own = (text or "").lower().split()
+        sets.append({tuple(own[k : k + words]) for k in range(len(own) - words + 1)} or ({tuple(own)} if own else set()))
+    group = [*range(len(texts))]
+    for i in range(len(texts)):
+        for j in range(i):
+            if sets[i] and len(sets[i] & sets[j]) * 10 >= len(sets[i] | sets[j]) * round(similarity * 10):
+                old, new = sorted((group[i], group[j]), reverse=True)
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_near_copies(docs, words, similarity).collect()}
+    assert found == {k: (len(own), group[k]) for k, own in enumerate(sets)}
 
 
 def test_mix_takes_no_document_too_often(docs):

@@ -1,9 +1,10 @@
 """Exact similarity join of documents whose shingle sets have a given Jaccard similarity or more.
 
 Jaccard distance is a metric, but unrelated documents all lie at distance 1 of each other, so
-pivots cannot divide a whole corpus.  The first division is therefore by content: sets that close
-differ in few shingles, and if the shingle space is cut into more parts than that, some part of
-both sets is the same.  Documents that share a part, directly or through others, form a region.
+pivots cannot divide a whole corpus.  The first division is therefore by content: if shingles are
+put in one order, two sets that are close have one of their first few in common.  From rare to
+common, lines that very many documents share come last and join nothing.  Documents that have
+such a shingle in common, directly or through others, form a region.
 Inside a region distances do tell documents apart: pivots take the documents within reach, and
 the triangle inequality shows which others near a border still have to be compared.
 """
@@ -12,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,66 +25,40 @@ from tsrefinery.llm.components import connected_components
 from tsrefinery.llm.shingles import mix, shingle_sets
 from tsrefinery.session import run_dir
 
-#: Sets less alike than this can differ in more shingles than they have parts to tell them by.
-LEAST_SIMILARITY = 0.7
+#: Hash buckets in which it is counted how common shingles are.
+BUCKETS = 1 << 18
 
 #: Larger regions are compared in pairs of blocks of so many documents and shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_500_000
 
 
-def _size_classes() -> Iterator[tuple[int, int]]:
-    """Classes of set sizes (smallest, largest)."""
-    low = 1
-    while True:
-        high = low * 5 // 4
-        yield low, high
-        low = high + 1
+def bucket_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(BUCKETS)).astype(np.int64)
 
 
-@lru_cache(maxsize=100_000)
-def cuts_of_size(size: int, similarity: Fraction) -> tuple[tuple[int, int, int], ...]:
-    """How sets of this size are cut: (class, number of parts, empty parts allowed), for each class.
+def _count_buckets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's sets fall into each bucket."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        for shingles in shingle_sets(batch["text"].to_pylist(), words):
+            np.add.at(counts, bucket_of(shingles), 1)
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["bucket", "n"])
 
-    Linked sets of n and m shingles differ in (n + m) * (1 - similarity) / (1 + similarity) at most.
-    A set takes part in its own class, and in each later one that a linked set may be in.
-    """
-    found = []
-    for number, (low, high) in enumerate(_size_classes()):
-        if low * similarity > size:
-            return tuple(found)
-        if size <= high:
-            parts = int(2 * high * (1 - similarity) / (1 + similarity)) + 1
-            due = 0.0
-            for _ in range(30):  # parts added for the empty ones can be empty, too
-                due = (parts + due) * np.exp(-float(similarity) * low / (parts + due))
-            allowed = int(due + 4 * np.sqrt(due)) if parts > 2 else 0
-            found.append((number, parts + allowed, allowed))
-
-
-def part_keys(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """Keys of which any two linked, non-empty sets have one in common.
-
-    A part that holds no shingles is no key.  A set with more such parts than allowed is cut anew,
-    another way, and so is every set whose only parts in common with it were empty.
+
+def rare_shingles(shingles: np.ndarray, similarity: Fraction, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a non-empty set; any two linked sets have one of theirs in common.
+
+    A linked set shares at least `similarity` of the shingles, so it misses at most the rest, and one more is enough.
     """
-    keys = []
-    for number, parts, allowed in cuts_of_size(len(shingles), similarity):
-        again = 0
-        while True:
-            spread = mix(shingles + np.uint64((again * 1_000_003 + number + 1) * 0x9E3779B97F4A7C15 % 2**64))
-            part = ((spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            sums = np.zeros(parts, np.uint64)
-            np.add.at(sums, part, spread)
-            full = np.unique(part)
-            keys.append(mix(sums[full] + full.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
-            if parts - len(full) <= allowed:
-                break
-            again += 1
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-
-
-def _keyed_sets(batches: Iterator[pa.RecordBatch], words: int, similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    """Size, digest and part keys of each document's set; of equal sets in a task, one has the keys."""
+    enough = len(shingles) + similarity.numerator * -len(shingles) // similarity.denominator + 1
+    return shingles[np.lexsort([shingles, counts[bucket_of(shingles)]])[:enough]]
+
+
+def _keyed_sets(
+    batches: Iterator[pa.RecordBatch], words: int, similarity: Fraction, sent: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """Size, digest and rarest shingles of each document's set; of equal sets in a task, one has the shingles."""
     seen: set[tuple[int, int]] = set()
     for batch in batches:
         sizes, first, second, keys = [], [], [], []
@@ -91,7 +67,7 @@ def _keyed_sets(batches: Iterator[pa.RecordBatch], words: int, similarity: Fract
             sizes.append(len(shingles))
             first.append(digest[0])
             second.append(digest[1])
-            keys.append(None if digest in seen or not len(shingles) else part_keys(shingles, similarity).view(np.int64))
+            keys.append(None if digest in seen or not len(shingles) else rare_shingles(shingles, similarity, sent.value).view(np.int64))
             seen.add(digest)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64())]
@@ -166,16 +142,20 @@ def link_near_copies(docs: DataFrame, words: int = 3, similarity: float = 0.9) -
     """Groups of `docs` (doc_id, text) that links between similar texts connect.
 
     Texts are compared as sets of their distinct shingles of `words` words, and link at a Jaccard
-    similarity of `similarity` (0.7 to 1) or more.  Returns one row per row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id it reaches.  Texts
+    similarity of `similarity` (above 0, up to 1) or more.  Returns one row per row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id it reaches.  Texts
     without words and NULL have no shingles and link with nothing.  Rows that share a doc_id are
     one node; a row without doc_id gets no component.
     """
-    if not LEAST_SIMILARITY <= similarity <= 1:
-        raise ValueError(f"similarity must be from {LEAST_SIMILARITY} to 1, not {similarity}")
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
     share = Fraction(similarity).limit_denominator(1000)
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near_copies")
     schema = "doc_id long, n_shingles long, first long, second long, keys array<long>"
-    docs.select("doc_id", "text").mapInArrow(partial(_keyed_sets, words=words, similarity=share), schema).write.parquet(f"{path}/sets")
+    counted = docs.select("text").mapInArrow(partial(_count_buckets, words=words), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counts, table = np.zeros(BUCKETS, np.int64), counted.toArrow()
+    counts[table["bucket"].to_numpy()] = table["n"].to_numpy()
+    keyed = partial(_keyed_sets, words=words, similarity=share, sent=spark.sparkContext.broadcast(counts))
+    docs.select("doc_id", "text").mapInArrow(keyed, schema).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
     full = sets.where("n_shingles > 0 and doc_id is not null")
