@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tsrefinery.llm import exact_dedup, jaccard_join, mixing, packing, search, simple8b, token_counts, token_files
+from tsrefinery.llm import exact_dedup, jaccard_join, mixing, packing, search, simple8b, tallies, token_counts, token_files
 from tsrefinery.llm.main_text import main_text
 from tsrefinery.llm.tokens import PieceEncoder, tokenizer_path
 
@@ -103,16 +105,29 @@ def test_region_links_connect_what_all_pairs_connect(similarity):
 
 
 @pytest.mark.parametrize("similarity", [Fraction(9, 10), Fraction(4, 5), Fraction(7, 10)])
-def test_linked_sets_have_a_part_in_common(similarity):
+def test_linked_sets_share_a_rare_shingle(similarity):
     draw = np.random.default_rng(5)
+    keys = lambda own: jaccard_join.rarest(np.unique(own), (1 + np.unique(own) % 5).astype(np.uint8), similarity)
     for size in [*range(1, 60), 500, 20_000, 100_000]:
         own = draw.integers(0, 2**63, size, dtype=np.uint64)
         same = -int(-2 * size * similarity // (1 + similarity))  # of two sets of one size that just link
         for other in (own[: -int(-size * similarity // 1)], np.append(own[:same], draw.integers(0, 2**63, size - same, dtype=np.uint64))):
-            assert len(np.intersect1d(jaccard_join.part_keys(own, similarity), jaccard_join.part_keys(other, similarity)))
+            assert len(np.intersect1d(keys(own), keys(other)))
 
 
-@pytest.mark.parametrize("words, similarity", [(3, 0.9), (5, 0.8)])
+def test_levels_of_hashes_come_back_to_each_bundle():
+    draw = np.random.default_rng(6)
+    bundles = [[np.unique(draw.integers(0, 500, draw.integers(1, 300), dtype=np.uint64) << np.uint64(55)) for _ in range(5)] for _ in range(4)]
+    runs = [{"bundle": k, **run} for k, sets in enumerate(bundles) for run in tallies.pack_tallies(sets, 7)]
+    told = [row for r in range(7) if (own := [x for x in runs if x["range"] == r]) for row in tallies.spread_levels(pa.Table.from_pylist(own)).to_pylist()]
+    counts = Counter(int(x) for sets in bundles for own in sets for x in own)
+    for k, sets in enumerate(bundles):
+        levels = tallies.level_of_each(sets, pa.Table.from_pylist([row for row in told if row["bundle"] == k]))
+        for own, found in zip(sets, levels):
+            assert found.tolist() == [int(8 * np.log2(counts[int(x)])) for x in own]
+
+
+@pytest.mark.parametrize("words, similarity", [(3, 0.9), (5, 0.8), (2, 0.5)])
 def test_near_copies_equal_a_comparison_of_all_pairs(spark, words, similarity):
     # Made-up documents: chains of small changes behind a line that all of them share.
     draw = np.random.default_rng(2)

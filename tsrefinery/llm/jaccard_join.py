@@ -1,104 +1,99 @@
 """Exact similarity join of documents whose shingle sets have a given Jaccard similarity or more.
 
 Jaccard distance is a metric, but unrelated documents all lie at distance 1 of each other, so
-pivots cannot divide a whole corpus.  The first division is therefore by content: sets that close
-differ in few shingles, and if the shingle space is cut into more parts than that, some part of
-both sets is the same.  Documents that share a part, directly or through others, form a region.
-Inside a region distances do tell documents apart: pivots take the documents within reach, and
-the triangle inequality shows which others near a border still have to be compared.
+pivots cannot divide a whole corpus.  The first division is therefore by rare shingles: sets that
+link have so much in common that they also share one of each other's rarest, while passages that
+many documents repeat never bring two together.  Documents that share such a shingle, directly or
+through others, form a region.  Inside a region distances do tell documents apart: pivots take the
+documents within reach, and the triangle inequality shows which others near a border still have to
+be compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsrefinery.llm.components import connected_components
 from tsrefinery.llm.shingles import mix, shingle_sets
+from tsrefinery.llm.tallies import level_of_each, pack_tallies, spread_levels
 from tsrefinery.session import run_dir
 
-#: Sets less alike than this can differ in more shingles than they have parts to tell them by.
-LEAST_SIMILARITY = 0.7
-
 #: Larger regions are compared in pairs of blocks of so many documents and shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_500_000
 
-
-def _size_classes() -> Iterator[tuple[int, int]]:
-    """Classes of set sizes (smallest, largest)."""
-    low = 1
-    while True:
-        high = low * 5 // 4
-        yield low, high
-        low = high + 1
+#: Bytes of text whose shingles are counted together, and for which one task adds up the counts.
+BUNDLE_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
 
 
-@lru_cache(maxsize=100_000)
-def cuts_of_size(size: int, similarity: Fraction) -> tuple[tuple[int, int, int], ...]:
-    """How sets of this size are cut: (class, number of parts, empty parts allowed), for each class.
+def rarest(shingles: np.ndarray, levels: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Of a set, the rarest shingles, of which any linked set has one among its own rarest.
 
-    Linked sets of n and m shingles differ in (n + m) * (1 - similarity) / (1 + similarity) at most.
-    A set takes part in its own class, and in each later one that a linked set may be in.
-    """
-    found = []
-    for number, (low, high) in enumerate(_size_classes()):
-        if low * similarity > size:
-            return tuple(found)
-        if size <= high:
-            parts = int(2 * high * (1 - similarity) / (1 + similarity)) + 1
-            due = 0.0
-            for _ in range(30):  # parts added for the empty ones can be empty, too
-                due = (parts + due) * np.exp(-float(similarity) * low / (parts + due))
-            allowed = int(due + 4 * np.sqrt(due)) if parts > 2 else 0
-            found.append((number, parts + allowed, allowed))
-
-
-def part_keys(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """Keys of which any two linked, non-empty sets have one in common.
-
-    A part that holds no shingles is no key.  A set with more such parts than allowed is cut anew,
-    another way, and so is every set whose only parts in common with it were empty.
+    `levels` say how common each shingle is in the corpus; those of level 0 no other set has.
+    Linked sets of n shingles or more share at least `similarity` * n, so of the n - that + 1
+    first ones, in an order that is the same for all sets, one is shared.
     """
-    keys = []
-    for number, parts, allowed in cuts_of_size(len(shingles), similarity):
-        again = 0
-        while True:
-            spread = mix(shingles + np.uint64((again * 1_000_003 + number + 1) * 0x9E3779B97F4A7C15 % 2**64))
-            part = ((spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            sums = np.zeros(parts, np.uint64)
-            np.add.at(sums, part, spread)
-            full = np.unique(part)
-            keys.append(mix(sums[full] + full.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
-            if parts - len(full) <= allowed:
-                break
-            again += 1
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-
-
-def _keyed_sets(batches: Iterator[pa.RecordBatch], words: int, similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    """Size, digest and part keys of each document's set; of equal sets in a task, one has the keys."""
-    seen: set[tuple[int, int]] = set()
+    n_keys = len(shingles) + int(-similarity * len(shingles) // 1) + 1
+    first = np.argsort(levels, kind="stable")[:n_keys]
+    return shingles[first[levels[first] > 0]]
+
+
+def _digest(shingles: np.ndarray) -> tuple[int, int]:
+    return int(shingles.sum(dtype=np.uint64)), int(mix(shingles ^ np.uint64(0xA5A5)).sum(dtype=np.uint64))
+
+
+def _different(sets: list[np.ndarray], digests: list[tuple[int, int]], doc_ids: pa.Array) -> list[int]:
+    """Places of one of each group of equal sets that have shingles and a doc_id."""
+    known = doc_ids.is_valid().to_pylist()
+    return [*{digest: k for k, digest in enumerate(digests) if known[k] and len(sets[k])}.values()]
+
+
+def _bundled_sets(batches: Iterator[pa.RecordBatch], words: int, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Each document with its set's size and digest, in bundles that carry the counts of their shingles."""
+    bundle = TaskContext.get().partitionId() << 32
     for batch in batches:
-        sizes, first, second, keys = [], [], [], []
-        for shingles in shingle_sets(batch["text"].to_pylist(), words):
-            digest = (int(shingles.sum(dtype=np.uint64)), int(mix(shingles ^ np.uint64(0xA5A5)).sum(dtype=np.uint64)))
-            sizes.append(len(shingles))
-            first.append(digest[0])
-            second.append(digest[1])
-            keys.append(None if digest in seen or not len(shingles) else part_keys(shingles, similarity).view(np.int64))
-            seen.add(digest)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64())]
-            + [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)]
-            + [pa.array(keys, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "first", "second", "keys"],
-        )
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        full = np.cumsum(sizes, dtype=np.int64) // BUNDLE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), len(full)]
+        for start, end in zip(edges[:-1], edges[1:]):
+            if start == end:
+                continue
+            part = batch.slice(start, end - start)
+            sets = [*shingle_sets(part["text"].to_pylist(), words)]
+            digests = [_digest(own) for own in sets]
+            tallies = pack_tallies([sets[k] for k in _different(sets, digests, part["doc_id"])], ranges)
+            first, second = np.array(digests, np.uint64).view(np.int64).T
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["text"], pa.array([*map(len, sets)], pa.int64()), pa.array(first), pa.array(second)]
+                + [pa.array([bundle] * len(sets), pa.int64())]
+                + [pa.array([tallies] + [None] * (len(sets) - 1), pa.list_(TALLY))],
+                names=["doc_id", "text", "n_shingles", "first", "second", "bundle", "tallies"],
+            )
+            bundle += 1
+
+
+TALLY = pa.struct([("range", pa.int64()), ("size", pa.int64()), ("packed", pa.binary())])
+SETS = """doc_id long, text string, n_shingles long, first long, second long, bundle long,
+          tallies array<struct<range: long, size: long, packed: binary>>"""
+
+
+def _keys_of_bundle(documents: pa.Table, levels: pa.Table, words: int, similarity: Fraction) -> pa.Table:
+    """The rarest shingles of each different set of a bundle."""
+    sets = [*shingle_sets(documents["text"].to_pylist(), words)]
+    places = _different(sets, [_digest(own) for own in sets], documents["doc_id"])
+    different = [sets[k] for k in places]
+    keys = [rarest(own, level, similarity) for own, level in zip(different, level_of_each(different, levels))]
+    owners = documents["doc_id"].to_numpy()[places] if places else np.zeros(0, np.int64)
+    keys_of = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+    return pa.table({"doc_id": np.repeat(owners, [*map(len, keys)]).astype(np.int64), "key": keys_of})
 
 
 def region_links(sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
@@ -166,16 +161,16 @@ def link_near_copies(docs: DataFrame, words: int = 3, similarity: float = 0.9) -
     """Groups of `docs` (doc_id, text) that links between similar texts connect.
 
     Texts are compared as sets of their distinct shingles of `words` words, and link at a Jaccard
-    similarity of `similarity` (0.7 to 1) or more.  Returns one row per row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id it reaches.  Texts
-    without words and NULL have no shingles and link with nothing.  Rows that share a doc_id are
+    similarity of `similarity` or more.  Returns one row per row of `docs`: doc_id, n_shingles and component_id, the
+    smallest doc_id it reaches.  Texts without words and NULL have no shingles and link with nothing.  Rows that share a doc_id are
     one node; a row without doc_id gets no component.
     """
-    if not LEAST_SIMILARITY <= similarity <= 1:
-        raise ValueError(f"similarity must be from {LEAST_SIMILARITY} to 1, not {similarity}")
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be above 0 and 1 at most, not {similarity}")
     share = Fraction(similarity).limit_denominator(1000)
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near_copies")
-    schema = "doc_id long, n_shingles long, first long, second long, keys array<long>"
-    docs.select("doc_id", "text").mapInArrow(partial(_keyed_sets, words=words, similarity=share), schema).write.parquet(f"{path}/sets")
+    ranges = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    docs.select("doc_id", "text").mapInArrow(partial(_bundled_sets, words=words, ranges=ranges), SETS).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
     full = sets.where("n_shingles > 0 and doc_id is not null")
@@ -187,7 +182,10 @@ def link_near_copies(docs: DataFrame, words: int = 3, similarity: float = 0.9) -
     full.select("doc_id", "n_shingles", key).join(classes, "set").drop("set").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
 
-    keyed = full.where("keys is not null").select("doc_id", F.explode("keys").alias("key"))
+    tallies = sets.where("tallies is not null").select("bundle", F.inline("tallies"))
+    levels = tallies.groupBy("range").applyInArrow(spread_levels, "bundle long, range long, size long, packed binary")
+    bundles = full.select("bundle", "doc_id", "text").groupBy("bundle").cogroup(levels.groupBy("bundle"))
+    keyed = bundles.applyInArrow(partial(_keys_of_bundle, words=words, similarity=share), "doc_id long, key long")
     first = F.first("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
     sharing = keyed.withColumn("leader", first).where("doc_id <> leader").select("doc_id", "leader").distinct()
     copies = members.where("doc_id <> node")
@@ -204,7 +202,7 @@ def link_near_copies(docs: DataFrame, words: int = 3, similarity: float = 0.9) -
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != own))
     placed = inside.join(extent, "component").select("component", "node", own.alias("own"), F.explode(others).alias("other"))
     placed = placed.select("component", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(placed, "node")
+    texts = full.select(F.col("doc_id").alias("node"), "text").join(placed, "node")
     links = texts.groupBy("component", "i", "j").applyInArrow(_comparison(words, share), "a long, b long")
     groups = connected_components(links, f"{path}/groups")
 
