@@ -22,7 +22,8 @@ def test_search_equals_plain_sums():
 def test_documents_like_toxic_ones_are_toxic(spark):
     # "grumbo" stands for an insult.
     rows = [(k, f"word{k} and more, you grumbo{k % 3}" if k % 4 == 0 else f"word{k} and more", int(k % 4 == 0)) for k in range(120)]
-    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(labelled, labelled)
     docs = spark.createDataFrame([(1, "a grumbo2"), (2, "fine words"), (3, None), (4, "")], "doc_id long, text string").coalesce(1)
     scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
     assert scores[1] > 0.5 > max(scores[2], scores[3], scores[4])
@@ -35,5 +36,5 @@ def test_fewer_examples_keep_the_shares_of_the_labels(spark):
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     doc = spark.createDataFrame([(1, "a grumbo")], "doc_id long, text string")
     for examples in (2000, 100):
-        score = score_toxicity(doc, fit_toxicity(labelled, examples=examples, neighbours=400)).first().score
+        score = score_toxicity(doc, fit_toxicity(labelled, labelled, examples=examples, neighbours=400)).first().score
         assert 0.2 < score < 0.5

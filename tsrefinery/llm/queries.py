@@ -77,7 +77,8 @@ def _labelled(docs: DataFrame, folder: str, label: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     docs = _documents(spark, folder)
-    model = toxicity.fit_toxicity(_labelled(docs, folder, "toxic").where(_fold(5) != 0))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs, labels.where(_fold(5) != 0))
     scored = toxicity.score_toxicity(docs, model)
     return _judged(scored, held_out=_fold(5) == 0, threshold=0.5, more=["evidence"])
 

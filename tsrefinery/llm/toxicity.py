@@ -87,20 +87,24 @@ def unit_vector(terms: list[int], rarity: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def fit_toxicity(
-    labelled: DataFrame, examples: int = 8_000, max_terms: int = 4_000, neighbours: int = 15
+    docs: DataFrame, labels: DataFrame, examples: int = 4_000, max_terms: int = 4_000, neighbours: int = 15
 ) -> ToxicityModel:
-    """Learn from `labelled` (doc_id, text, toxic 0 or 1); rows with a NULL label are left out.
+    """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic 0 or 1) marks.
 
-    At most about `examples` rows of each label are used, chosen by a hash of doc_id; their votes and
-    terms count for all rows of the label, so that both labels keep their true shares.  Terms are
+    Labels that are NULL are left out; of repeated labels of a document the greatest counts, of
+    repeated documents the first text in order.  At most about `examples` documents of each label are
+    used, chosen by a hash of doc_id; their votes and terms count for all of the label, so that both
+    labels keep their true shares.  Only the chosen texts leave the task that reads them.  Terms are
     those so much commoner in toxic rows that about one of all terms would be so by chance, and of
     these the `max_terms` with the largest likelihood ratios.
     """
-    labelled = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = dict(labelled.groupBy("toxic").count().collect())
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    sizes = dict(labels.groupBy("toxic").count().collect())
     share = (F.xxhash64("doc_id", F.lit(7)) / 2.0**64) + 0.5
     kept = {label: min(1.0, examples / max(sizes.get(label, 0), 1)) for label in (0, 1)}
-    rows = labelled.where(share < F.when(F.col("toxic") == 1, kept[1]).otherwise(kept[0]))
+    chosen = labels.where(share < F.when(F.col("toxic") == 1, kept[1]).otherwise(kept[0]))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # about 2 * examples rows
+    rows = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
     counted = rows.mapInArrow(_terms_of_rows, "term string, times int, toxic int, n long")
     per_term = counted.groupBy("term", "times").agg(
