@@ -31,7 +31,7 @@ from tsrefinery.session import run_dir
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_500_000
 
 #: Bytes of text whose shingles are counted together, and for which one task adds up the counts.
-BUNDLE_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
+BUNDLE_BYTES, RANGE_BYTES = 4 << 20, 8 << 20
 
 
 def rarest(shingles: np.ndarray, levels: np.ndarray, similarity: Fraction) -> np.ndarray:

@@ -68,7 +68,7 @@ def word_terms(word: str) -> list[str]:
 def terms_of(text: str | None, terms: dict[tuple[str, int], int], stems: frozenset[str], known: dict) -> list[int]:
     """Which of `terms` are in the text.  `known` remembers which `stems` a word has."""
     counts: Counter = Counter()
-    if len(known) > 1_000_000:
+    if len(known) > 200_000:
         known.clear()
     for word, times in Counter(WORD.findall((text or "").lower())).items():
         own = known.get(word)
