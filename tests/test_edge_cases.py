@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tsrefinery.plans import catalog, observations, population, quality, serving, sync
+from tsrefinery.plans import catalog, indicators, observations, population, quality, serving, sync
 from tsrefinery.sources import landed
 
 T0 = dt.datetime(2024, 1, 1)
@@ -467,3 +467,12 @@ def test_catalogue_history_is_merged_from_landing_to_landing(spark, data_root, t
     for until in (*middle, 1 << 62, 1 << 62):
         merged = history.merge_catalogue(series.where(f"unix_micros(timestamp(landed_at)) <= {until}"), str(tmp_path))
     assert_same_rows(merged, history.series_scd2(series))
+
+
+def test_leading_indicators_skip_series_that_never_vary(spark):
+    # Made-up figures: STEADY grows by 1 each quarter, AHEAD moves a quarter before HEAD.
+    moves = [(k * k * 7) % 11 for k in range(31)]
+    levels = {"HEAD": moves[:-1], "AHEAD": moves[1:], "STEADY": [1] * 30}
+    rows = [(sid, str(2000 + k // 4), f"Q0{k % 4 + 1}", str(sum(steps[: k + 1]))) for sid, steps in levels.items() for k in range(30)]
+    found = indicators.leading_indicators(obs(spark, rows), "HEAD").collect()
+    assert [(r.series_id, r.lead, round(r.correlation, 9), r.pairs) for r in found] == [("AHEAD", 1, 1.0, 28)]

@@ -104,9 +104,11 @@ def leading_indicators(raw: DataFrame, headline: str, max_lead: int = 8, min_pai
     later = later.select("lead", "later", (F.col("quarter") - F.col("lead")).alias("quarter"))
     # One row per lead and quarter of a single series: small enough to send everywhere.
     pairs = changes.filter(F.col("series_id") != headline).join(F.broadcast(later), "quarter")
+    # `corr` fails where a side never varies, since it divides by that side's deviation.
+    deviations = F.stddev_pop("change") * F.stddev_pop("later")
     by_lead = pairs.groupBy("series_id", "lead").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("change", "later").alias("correlation"),
+        F.try_divide(F.covar_pop("change", "later"), deviations).alias("correlation"),
         ((F.min("change") < F.max("change")) & (F.min("later") < F.max("later"))).alias("varies"),
     ).filter((F.col("pairs") >= min_pairs) & F.col("varies"))
     strength = F.round(F.abs("correlation"), 9)
