@@ -207,3 +207,19 @@ def test_search_asks_with_every_word(spark, monkeypatch):
     rows = search.search_documents(docs, queries, k=5).orderBy("query_id", "rank").collect()
     assert [(-round(r.score, 4), r.doc_id) for r in rows if r.query_id == 1] == want and want[0][1] == 100
     assert [(r.query_id, r.doc_id) for r in rows if r.query_id > 1] == [(2, 95)]
+
+
+def test_a_task_answers_each_query_once_from_all_its_shards(spark, monkeypatch, tmp_path):
+    # Made-up documents of random words; many score alike, since they only have a few lengths.
+    pick = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in pick.integers(0, 30, pick.integers(1, 9))) for _ in range(400)]
+    stored = [(k, sorted({int(t) for t in next(search.word_counts([text]))[0].view(np.int64)})) for k, text in enumerate(texts[:20])]
+    queries = spark.createDataFrame([(k, terms, [1.0 + t % 7 for t in terms]) for k, terms in stored], "query_id long, terms array<long>, weights array<double>")
+    queries.write.parquet(str(tmp_path / "queries"))
+    docs = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(400), pa.int64()), "text": texts})
+    answers = []
+    for size in (10_000, 23):
+        monkeypatch.setattr(search, "SHARD_DOCS", size)
+        batches = search._searcher(str(tmp_path / "queries"), 5, 4.5)(iter([docs]))
+        answers.append(sorted((*row.values(),) for row in pa.Table.from_batches(batches).to_pylist()))
+    assert answers[0] == answers[1] and len(answers[0]) == 100
