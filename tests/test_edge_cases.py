@@ -476,3 +476,20 @@ def test_leading_indicators_skip_series_that_never_vary(spark):
     rows = [(sid, str(2000 + k // 4), f"Q0{k % 4 + 1}", str(sum(steps[: k + 1]))) for sid, steps in levels.items() for k in range(30)]
     found = indicators.leading_indicators(obs(spark, rows), "HEAD").collect()
     assert [(r.series_id, r.lead, round(r.correlation, 9), r.pairs) for r in found] == [("AHEAD", 1, 1.0, 28)]
+
+
+def test_reading_a_folder_of_files_lists_it_once(spark, tmp_path):
+    for k in range(40):
+        (tmp_path / f"pq.data.{k}").write_text(f"series_id\tyear\nS{k}\t2000\n")
+    (tmp_path / "pq.other").write_text("series_id\tyear\nNO\t2000\n")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        rows = landed.scan_tsv_declared(spark, f"{tmp_path}/pq.data.*", ["series_id", "year"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert sum(status.getStageInfo(s).numTasks for s in stages) < 40
+    assert sorted(r.series_id for r in rows.collect()) == sorted(f"S{k}" for k in range(40))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        landed.scan_tsv_declared(spark, f"{tmp_path}/pq.none.*", ["series_id"]).collect()

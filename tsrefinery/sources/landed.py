@@ -14,6 +14,7 @@ moment) through Spark's hidden ``_metadata`` column, so lineage costs no extra p
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,20 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def _load(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFrame:
+    """The files at ``paths`` in Spark's format ``kind``.
+
+    For a pattern of names in one folder the folder is listed once.  Given the pattern itself, Spark
+    would list each file that fits it in a task of its own.
+    """
+    folder, _, name = paths[0].rpartition("/")
+    if len(paths) == 1 and folder and re.search(r"[*?\[{]", name) and not re.search(r"[*?\[{]", folder):
+        files = spark.read.option("pathGlobFilter", name)
+        if not files.format("binaryFile").load(folder).select("path").isEmpty():
+            return files.format(kind).load(folder)
+    return spark.read.format(kind).load(list(paths))  # fails if no file fits
+
+
 def _first_lines(batches):
     """For each file path in the batches, its first line (read from the start of the file only)."""
     import urllib.parse
@@ -80,7 +95,7 @@ def tsv_header_report(spark: SparkSession, paths: str | Sequence[str], declared:
     is read), and each task opens its files and reads only up to the first line break, so
     the check costs one small read per file however large the files are.
     """
-    files = spark.read.format("binaryFile").load(_paths(paths)).select("path")
+    files = _load(spark, "binaryFile", _paths(paths)).select("path")
     first = files.mapInPandas(_first_lines, "file_name string, header string")
     fields = F.split(F.col("header"), "\t", -1)
     expected = F.array(*[F.lit(c) for c in declared])
@@ -122,7 +137,7 @@ def _split_lines(spark: SparkSession, paths: str | Sequence[str], names: Sequenc
     source = "source_file string, source_modified_at timestamp"
     if not _paths(paths):
         return spark.createDataFrame([], ", ".join([*(f"`{name}` string" for name in names), source]))
-    lines = spark.read.text([*dict.fromkeys(_paths(paths))]).select(
+    lines = _load(spark, "text", [*dict.fromkeys(_paths(paths))]).select(
         "value",
         F.col("_metadata.file_name").alias("source_file"),
         landing_time().alias("source_modified_at"),
