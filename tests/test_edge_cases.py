@@ -493,3 +493,17 @@ def test_reading_a_folder_of_files_lists_it_once(spark, tmp_path):
     assert sorted(r.series_id for r in rows.collect()) == sorted(f"S{k}" for k in range(40))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         landed.scan_tsv_declared(spark, f"{tmp_path}/pq.none.*", ["series_id"]).collect()
+
+
+def test_revisions_are_sorted_in_partitions_that_grow_in_number(spark, monkeypatch):
+    from tsrefinery.plans import history
+
+    monkeypatch.setattr(history, "PARTITION_ROWS", 10)
+    rows = [(f"f{b}", f"S{s}", "2000", "Q01", str(v), None, f"2024-01-0{b} 00:00:00")
+            for s in range(100) for b, v in ((1, s), (1, s - 1), (2, s), (3, s + 1), (3, "-"))]
+    raw = spark.createDataFrame(rows, "file_name string, series_id string, year string, period string, value string, "
+                                      "footnote_codes string, landed_at string").withColumn("landed_at", F.to_timestamp("landed_at"))
+    found = history.observation_revisions(raw)
+    assert found.rdd.getNumPartitions() == 51
+    assert sorted((r["series_id"], r["file_name"], r["previous_value"], r["value"]) for r in found.collect()) == sorted(
+        (f"S{s}", "f3", float(s), float(s + 1)) for s in range(100))

@@ -30,6 +30,8 @@ from tsrefinery.sources.sinks import current_versions, write_version
 FACT_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes", "landed_at")
 #: A stored fact row also says which file set it.
 STORED_COLUMNS = (*FACT_COLUMNS, "file_name")
+#: Rows that a partition holds at most, more or less, while they are sorted.
+PARTITION_ROWS = 1_000_000
 
 # Merge order of the keyed fact: later landing wins, then the greater value (NULL last),
 # then the smaller footnote text (NULL first) and file name.  A total order on rows makes merging
@@ -45,8 +47,16 @@ def merge_order() -> list[Column]:
 
 
 def batch_values(raw: DataFrame) -> DataFrame:
-    """One value per key and batch ``(landed_at, file_name)``: the greatest, NULL only if all are."""
-    return keyed_observations(raw).groupBy(*KEY, "landed_at", "file_name").agg(F.max("value").alias("value"))
+    """One value per key and batch ``(landed_at, file_name)``: the greatest, NULL only if all are.
+
+    Nearly every row is a batch of its own, so rows are sorted by key and batch rather than kept in a
+    hash table, and partitions grow in number, not in size, with the table.
+    """
+    rows = keyed_observations(raw).select(*KEY, "landed_at", "file_name", "value")
+    parts = raw.count() // PARTITION_ROWS + 1
+    many = parts > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_key = rows.repartition(parts, *KEY) if many else rows.repartition(*KEY)
+    return latest_per_key(by_key, (*KEY, "landed_at", "file_name"), [F.col("value").desc_nulls_last()])
 
 
 def observation_revisions(raw: DataFrame) -> DataFrame:
