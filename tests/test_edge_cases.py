@@ -507,3 +507,17 @@ def test_revisions_are_sorted_in_partitions_that_grow_in_number(spark, monkeypat
     assert found.rdd.getNumPartitions() == 51
     assert sorted((r["series_id"], r["file_name"], r["previous_value"], r["value"]) for r in found.collect()) == sorted(
         (f"S{s}", "f3", float(s), float(s + 1)) for s in range(100))
+
+
+def test_catalogue_history_says_when_each_line_landed(spark, tmp_path):
+    fields = "\t".join(landed.SERIES_COLUMNS)
+    line = "\t".join(["S1", *["x"] * 11])
+    (tmp_path / "pq.series.history.0").write_text(f"{fields}\tlanded_us\n{line}\t1700000000000001\n{line}\t1700000000000002\n{line}\t\n")
+    (tmp_path / "pq.series").write_text(f"{fields}\n{line}\t1700000000000003\n")  # a field too many is no moment
+    for name in ("pq.series.history.0", "pq.series"):
+        os.utime(tmp_path / name, (1_600_000_000, 1_600_000_000))
+    found = landed.scan_catalogue(spark, f"{tmp_path}/pq.series*")
+    assert found.columns == [*landed.SERIES_COLUMNS, "landed_at"]
+    micros = found.select(F.unix_micros("landed_at").alias("at"), "end_period").orderBy("at").collect()
+    assert [tuple(r) for r in micros] == [
+        (1_600_000_000_000_000, "x"), (1_600_000_000_000_000, "x"), (1_700_000_000_000_001, "x"), (1_700_000_000_000_002, "x")]

@@ -81,13 +81,13 @@ def _now() -> _dt.datetime:
 def read_raw(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     """The ten raw tables as lazy reads of the landing zone."""
     data = landed.scan_tsv_declared(spark, layout.landed(layout.data_dir, "pq.data.*"), landed.DATA_COLUMNS)
-    series = landed.scan_tsv_declared(spark, layout.landed(layout.data_dir, "pq.series*"), landed.SERIES_COLUMNS)
+    series = landed.scan_catalogue(spark, layout.landed(layout.data_dir, "pq.series*"))
     files = {f"raw_{x}": layout.landed(layout.data_dir, f"pq.{x}") for x in LOOKUP_FILES}
     lookups = landed.scan_tsv_lookups(spark, files, LOOKUP_COLUMNS)
     pop = landed.read_population_records(spark, layout.landed(layout.population_dir, "*.json"))
     out = {
         "raw_data": data.withColumnRenamed("source_file", "file_name").withColumnRenamed("source_modified_at", "landed_at"),
-        "raw_series": series.drop("source_file").withColumnRenamed("source_modified_at", "landed_at"),
+        "raw_series": series,
         **lookups,
         "raw_population": pop.withColumnRenamed("source_modified_at", "fetched_at"),
     }

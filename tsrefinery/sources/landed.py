@@ -29,6 +29,7 @@ SERIES_COLUMNS = (
     "series_id", "sector_code", "class_code", "measure_code", "duration_code", "seasonal", "base_year",
     "footnote_codes", "begin_year", "begin_period", "end_year", "end_period",
 )
+HISTORY_FILE = "pq.series.history"
 POPULATION_FIELDS = {
     "id_nation": "string", "nation": "string", "id_year": "bigint", "year": "string", "population": "double",
     "slug_nation": "string",
@@ -166,6 +167,17 @@ def scan_tsv_declared(
     return _split_lines(spark, paths, columns)
 
 
+def scan_catalogue(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Catalogue lines with the moment each landed.
+
+    A catalogue lands when its file does.  A catalogue history, a file named ``pq.series.history*``, holds
+    lines that landed at many moments; its field after the declared ones says when, in microseconds.
+    """
+    lines = scan_tsv_declared(spark, paths, (*SERIES_COLUMNS, "landed_us"))
+    own = F.when(F.startswith("source_file", F.lit(HISTORY_FILE)), F.timestamp_micros(F.col("landed_us").try_cast("bigint")))
+    return lines.select(*SERIES_COLUMNS, F.coalesce(own, "source_modified_at").alias("landed_at"))
+
+
 def scan_tsv_lookups(
     spark: SparkSession, files: Mapping[str, str | Sequence[str]], columns: Mapping[str, Sequence[str]] | None = None
 ) -> dict[str, DataFrame]:
