@@ -521,3 +521,18 @@ def test_catalogue_history_says_when_each_line_landed(spark, tmp_path):
     micros = found.select(F.unix_micros("landed_at").alias("at"), "end_period").orderBy("at").collect()
     assert [tuple(r) for r in micros] == [
         (1_600_000_000_000_000, "x"), (1_600_000_000_000_000, "x"), (1_700_000_000_000_001, "x"), (1_700_000_000_000_002, "x")]
+
+
+def test_population_documents_are_read_once(spark, tmp_path):
+    # Made up for the test: publishers write either form of the names, and numbers with or without quotes.
+    data = [{"ID Nation": "N1", "Nation": "One", "ID Year": k, "Year": str(k), "Population": k + 0.5, "slug_nation": None} for k in range(5000)]
+    path = tmp_path / "population-1.json"
+    path.write_text(json.dumps({"data": data}))
+
+    def bytes_read():
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    found = landed.read_population_records(spark, str(path)).drop("source_file", "source_modified_at").collect()
+    assert bytes_read() - before < 3 * path.stat().st_size
+    assert sorted(tuple(r) for r in found) == [("N1", "One", k, str(k), k + 0.5, None) for k in range(5000)]

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampType, VariantType
 
 from tsrefinery.session import run_dir
 from tsrefinery.sources.sinks import open_folder
@@ -34,8 +34,9 @@ POPULATION_FIELDS = {
     "id_nation": "string", "nation": "string", "id_year": "bigint", "year": "string", "population": "double",
     "slug_nation": "string",
 }
-# Publishers write a field as `id_nation` or `ID Nation`, so records are read as maps.
-POPULATION_DOCUMENT = StructType([StructField("data", ArrayType(MapType(StringType(), StringType())))])
+# Publishers write a field as `id_nation` or `ID Nation`, so records are read as maps.  Their values are
+# variants: for a number read as a string, Spark goes back to the file, once for every value.
+POPULATION_DOCUMENT = StructType([StructField("data", ArrayType(MapType(StringType(), VariantType())))])
 
 
 class HeaderDriftError(ValueError):
@@ -233,7 +234,7 @@ def read_population_records(spark: SparkSession, paths: str | Sequence[str]) ->
     """Population records of the fetched documents, with the document they came from."""
     records = scan_json_documents(spark, paths).select("source_file", "source_modified_at", F.explode("data").alias("record"))
     plain = F.transform_keys("record", lambda key, _: F.replace(F.lower(key), F.lit(" "), F.lit("_")))
-    fields = [F.try_element_at("plain", F.lit(name)).try_cast(kind).alias(name) for name, kind in POPULATION_FIELDS.items()]
+    fields = [F.try_element_at("plain", F.lit(name)).cast("string").try_cast(kind).alias(name) for name, kind in POPULATION_FIELDS.items()]
     return records.withColumn("plain", plain).select("source_file", "source_modified_at", *fields)
 
 
