@@ -111,7 +111,9 @@ def tsv_header_report(spark: SparkSession, paths: str | Sequence[str], declared:
 
 def landing_time() -> Column:
     """When a file landed: what its folder ``landed_us=<microseconds>`` says, else when it was modified."""
-    micros = F.regexp_extract("_metadata.file_path", r"/landed_us=(\d+)/", 1).try_cast("bigint")
+    # Evaluated for every line: a cast that fails costs far more than looking for the folder first.
+    folder = F.regexp_extract("_metadata.file_path", r"/landed_us=(\d+)/", 1)
+    micros = F.when(F.contains("_metadata.file_path", F.lit("/landed_us=")), folder.try_cast("bigint"))
     return F.coalesce(F.timestamp_micros(micros), F.col("_metadata.file_modification_time"))
 
 
