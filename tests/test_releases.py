@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import threading
 
 import duckdb
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from tsrefinery import jobs
 from tsrefinery.plans import refresh, sync
 from tsrefinery.plans import releases as release_jobs
+from tsrefinery.sources import sinks
 
 
 def folders(root: str) -> list[tuple[dt.datetime, dict[str, tuple[dt.datetime, str]]]]:
@@ -188,3 +190,39 @@ def test_a_listing_url_without_any_good_page_stops_the_sync(spark):
     assert [r["name"] for r in sync.checked_listing(pages).collect()] == ["pq.a"]
     with pytest.raises(sync.ListingFetchError, match="1 urls"):
         sync.checked_listing(pages.unionByName(spark.createDataFrame([(3, "v", at, 503, "")], columns)))
+
+
+def test_tables_of_a_layer_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    star = spark.createDataFrame([("A", 2001, "Q01"), ("A", 2001, "Q01"), ("B", 2001, "Q01")], "series_id string, year int, period string")
+    all_started, write = threading.Barrier(len(refresh.STAR_TABLES), timeout=60), sinks.write_snapshot
+
+    def write_together(*table):
+        all_started.wait()
+        return write(*table)
+
+    monkeypatch.setattr(sinks, "write_snapshot", write_together)
+    monkeypatch.setattr(refresh, "build_star", lambda *_: dict.fromkeys(refresh.STAR_TABLES, star))
+    written, layout = {}, refresh.Layout(f"{tmp_path}/landing", f"{tmp_path}/warehouse", star_db="together_test")
+    got = {tuple(r) for r in refresh.refresh_gold(spark, layout, written).collect()}
+    assert got == {("dim_series", 3, 2), ("fact_observations", 3, 2), ("ref_population", 3, 1)}
+    assert {t: layer for t, (layer, _at) in written.items()} == dict.fromkeys(refresh.STAR_TABLES, "star")
+
+
+def test_runs_are_compared_by_how_often_rows_occur_and_all_tables_at_once(spark, monkeypatch):
+    rows = "id string, value double"
+    tables = {"raw": [("A", 1.0), ("A", 1.0), ("B", None)], "raw_2": [("B", None), ("A", 1.0), ("A", 1.0)],
+              "cleaned": [("A", 1.0), ("A", 1.0), ("B", None)], "cleaned_2": [("A", 1.0), ("B", None), ("B", None)],
+              "star": [("A", 1.0)], "star_2": [("A", None)]}
+    tables = {db: spark.createDataFrame(content, rows) for db, content in tables.items()}
+    count = len(refresh.RAW_TABLES + refresh.CLEAN_TABLES + refresh.STAR_TABLES)
+    all_started = threading.Barrier(count, timeout=60)
+
+    def table(_spark, db, _name):
+        all_started.wait()
+        return tables[db]
+
+    monkeypatch.setattr(refresh, "_table", table)
+    runs = [refresh.Layout("", "", raw_db=f"raw{n}", cleaned_db=f"cleaned{n}", star_db=f"star{n}") for n in ("", "_2")]
+    got = {r["table_name"]: (r["row_count"], r["same_as_clean_run"]) for r in refresh.compare_runs(spark, *runs).collect()}
+    assert got == dict.fromkeys(refresh.RAW_TABLES, (3, True)) | dict.fromkeys(refresh.CLEAN_TABLES, (3, False)) | dict.fromkeys(
+        refresh.STAR_TABLES, (1, False))

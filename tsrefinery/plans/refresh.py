@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import fnmatch
+import functools
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tsrefinery.functions import is_digits, strip_spaces
 from tsrefinery.plans import catalog, observations, population, serving
+from tsrefinery.session import side_by_side
 from tsrefinery.sources import landed, sinks
 
 LOOKUP_FILES = ("measure", "sector", "seasonal", "class", "duration", "period", "footnote")
@@ -76,6 +79,24 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
+def _write_layer(spark: SparkSession, tables: Mapping[str, DataFrame], layout: Layout, db: str, layer: str,
+                 written: dict | None) -> None:
+    """Write the tables of one layer, which don't read each other, at the same time."""
+    def write(name: str, df: DataFrame) -> _dt.datetime:
+        sinks.write_snapshot(df, db, name, layout.warehouse)
+        return _now()
+
+    sinks.ensure_database(spark, db, layout.warehouse)
+    done = side_by_side([functools.partial(write, name, df) for name, df in tables.items()])
+    if written is not None:
+        written.update({name: (layer, at) for name, at in zip(tables, done)})
+
+
+def _row_counts(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> list[int]:
+    """Row count of each ``(database, table)`` (Parquet footers answer these counts)."""
+    return side_by_side([_table(spark, db, name).count for db, name in tables])
+
+
 # -- raw ------------------------------------------------------------------------------------
 
 def read_raw(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
@@ -113,15 +134,13 @@ def refresh_bronze(spark: SparkSession, layout: Layout, written: dict | None = N
 
     The counts are observed while each table is written, so the rules cost no extra pass.
     """
-    report = []
-    for name, df in read_raw(spark, layout).items():
-        rules = RAW_RULES.get(name, {})
-        observed, ob = _observe(df, name, {r: F.col(c).isNull() for r, c in rules.items()})
-        sinks.write_snapshot(observed, layout.raw_db, name, layout.warehouse)
-        if written is not None:
-            written[name] = ("raw", _now())
-        metrics = ob.get
-        report += [(name, r, metrics["rows"] - metrics[r], metrics[r]) for r in rules]
+    observed = {
+        name: _observe(df, name, {r: F.col(c).isNull() for r, c in RAW_RULES.get(name, {}).items()})
+        for name, df in read_raw(spark, layout).items()
+    }
+    _write_layer(spark, {name: df for name, (df, _ob) in observed.items()}, layout, layout.raw_db, "raw", written)
+    metrics = {name: observed[name][1].get for name in RAW_RULES}
+    report = [(t, r, metrics[t]["rows"] - metrics[t][r], metrics[t][r]) for t, rules in RAW_RULES.items() for r in rules]
     return spark.createDataFrame(report, "table_name string, rule string, passed bigint, failed bigint")
 
 
@@ -171,11 +190,8 @@ CLEAN_RULES = {
 def refresh_silver(spark: SparkSession, layout: Layout, written: dict | None = None) -> DataFrame:
     """Write the six cleaned tables; report rows dropped per rule and each table's final size."""
     tables, counters = build_cleaned(spark, layout)
-    for name, df in tables.items():
-        sinks.write_snapshot(df, layout.cleaned_db, name, layout.warehouse)
-        if written is not None:
-            written[name] = ("cleaned", _now())
-    sizes = {t: _table(spark, layout.cleaned_db, t).count() for t in CLEAN_TABLES}
+    _write_layer(spark, tables, layout, layout.cleaned_db, "cleaned", written)
+    sizes = dict(zip(CLEAN_TABLES, _row_counts(spark, [(layout.cleaned_db, t) for t in CLEAN_TABLES])))
     rows = [(t, r, counters[t].get[r], sizes[t]) for t, rules in CLEAN_RULES.items() for r in rules]
     rows += [(t, "none", 0, sizes[t]) for t in ("clean_measure", "clean_sector", "clean_seasonal")]
     return spark.createDataFrame(rows, "table_name string, rule string, failed bigint, rows_out bigint")
@@ -208,10 +224,7 @@ STAR_KEYS = {"dim_series": ("series_id",), "fact_observations": observations.KEY
 
 def refresh_gold(spark: SparkSession, layout: Layout, written: dict | None = None) -> DataFrame:
     """Write the three star tables; report each table's rows and distinct keys."""
-    for name, df in build_star(spark, layout).items():
-        sinks.write_snapshot(df, layout.star_db, name, layout.warehouse)
-        if written is not None:
-            written[name] = ("star", _now())
+    _write_layer(spark, build_star(spark, layout), layout, layout.star_db, "star", written)
     parts = [
         _table(spark, layout.star_db, t).agg(
             F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
@@ -237,10 +250,12 @@ def full_refresh(spark: SparkSession, layout: Layout, written: dict | None = Non
 
 
 def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Row count of every stored table (Parquet footers answer these counts)."""
+    """Row count of every stored table."""
     dbs = {"raw": (layout.raw_db, RAW_TABLES), "cleaned": (layout.cleaned_db, CLEAN_TABLES),
            "star": (layout.star_db, STAR_TABLES)}
-    rows = [(layer, t, _table(spark, db, t).count()) for layer, (db, tables) in dbs.items() for t in tables]
+    stored = [(layer, db, t) for layer, (db, tables) in dbs.items() for t in tables]
+    counts = _row_counts(spark, [(db, t) for _layer, db, t in stored])
+    rows = [(layer, t, n) for (layer, _db, t), n in zip(stored, counts)]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
@@ -299,13 +314,20 @@ def write_star_from_tables(spark: SparkSession, layout: Layout, obs: DataFrame,
                          layout.star_db, "ref_population", layout.warehouse)
 
 
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often, in one pass over both."""
+    if a.dtypes != b.dtypes:
+        return False
+    both = a.withColumn("__n", F.lit(1)).unionAll(b.withColumn("__n", F.lit(-1)))
+    return both.groupBy(*[f"`{c}`" for c in a.columns]).agg(F.sum("__n").alias("__n")).filter("__n <> 0").isEmpty()
+
+
 def compare_runs(spark: SparkSession, a: Layout, b: Layout) -> DataFrame:
     """Per table of two runs: row count of the first and whether both hold exactly the same rows."""
-    rows = []
-    for db_a, db_b, tables in ((a.raw_db, b.raw_db, RAW_TABLES), (a.cleaned_db, b.cleaned_db, CLEAN_TABLES),
-                               (a.star_db, b.star_db, STAR_TABLES)):
-        for t in tables:
-            x, y = _table(spark, db_a, t), _table(spark, db_b, t)
-            same = x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
-            rows.append((t, x.count(), same))
+    def compare(db_a: str, db_b: str, name: str) -> tuple[str, int, bool]:
+        x, y = _table(spark, db_a, name), _table(spark, db_b, name)
+        return name, x.count(), _same_rows(x, y)
+
+    dbs = ((a.raw_db, b.raw_db, RAW_TABLES), (a.cleaned_db, b.cleaned_db, CLEAN_TABLES), (a.star_db, b.star_db, STAR_TABLES))
+    rows = side_by_side([functools.partial(compare, x, y, t) for x, y, tables in dbs for t in tables])
     return spark.createDataFrame(rows, "table_name string, row_count bigint, same_as_clean_run boolean")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampType, VariantType
 
-from tsrefinery.session import run_dir
+from tsrefinery.session import run_dir, side_by_side
 from tsrefinery.sources.sinks import open_folder
 
 DATA_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
@@ -188,12 +188,12 @@ def scan_tsv_lookups(
 
     A table without a file is empty and has its names in ``columns``.
     """
-    out = {}
-    for table, path in files.items():
+    def scan(table: str, path: str | Sequence[str]) -> DataFrame:
         headers = tsv_header_report(spark, path, [""]).select("fields").orderBy("file_name").head(1) if _paths(path) else []
         names = _distinct_names(headers[0]["fields"] or [""]) if headers else (columns or {}).get(table, ("code", "text"))
-        out[table] = _split_lines(spark, path, names).select(*names)
-    return out
+        return _split_lines(spark, path, names).select(*names)
+
+    return dict(zip(files, side_by_side([functools.partial(scan, table, path) for table, path in files.items()])))
 
 
 def _distinct_names(fields: Sequence[str]) -> list[str]:

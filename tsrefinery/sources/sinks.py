@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 VERSIONS = "key string, path string, written bigint"
 
@@ -88,13 +89,14 @@ def write_snapshot(df: DataFrame, database: str, table: str, root: str) -> str:
     location = f"{root.rstrip('/')}/{database}/{table}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}") and spark.table(name).schema == spark.read.parquet(location).schema:
+    if spark.catalog.tableExists(f"{database}.{table}") and spark.table(name).dtypes == df.dtypes:
         # Same shape: repoint in place, so readers never find the table missing.
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        # With its schema given, Spark need not read it from the files again.
+        spark.catalog.createTable(name, path=location, source="parquet", schema=StructType([StructField(f.name, f.dataType) for f in df.schema]))
     return location
 
 
