@@ -536,3 +536,17 @@ def test_population_documents_are_read_once(spark, tmp_path):
     found = landed.read_population_records(spark, str(path)).drop("source_file", "source_modified_at").collect()
     assert bytes_read() - before < 3 * path.stat().st_size
     assert sorted(tuple(r) for r in found) == [("N1", "One", k, str(k), k + 0.5, None) for k in range(5000)]
+
+
+def test_a_change_log_is_read_from_its_base_and_has_one_file_for_each_partition(spark, tmp_path):
+    from tsrefinery.streaming import jobs as streams
+
+    folder = str(tmp_path / "log")
+    for bid in range(4):  # made-up changes for the test, spread over several tasks
+        changes = spark.range(60).selectExpr("id k", f"id * 10 + {bid} v", "cast(id % 3 as int) part").repartition(5)
+        streams._write_batch(changes, folder, bid, ["part"])
+        if bid == 2:
+            streams.compact_log(spark, folder, ["k"], bid, ["part"])
+    names = [f.split("/log/")[1] for f in streams.read_log(spark, folder).inputFiles()]
+    assert sorted(os.path.dirname(name) for name in names) == [f"{top}/part={n}" for top in ("__base/upto=2", "__batch=3") for n in range(3)]
+    assert {(r["k"], r["v"]) for r in streams.read_latest(spark, folder, ["k"]).collect()} == {(k, k * 10 + 3) for k in range(60)}
