@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tsrefinery.llm import exact_dedup, jaccard_join, mixing, packing, search, simple8b, tallies, token_counts, token_files
+from tsrefinery.llm import exact_dedup, jaccard_join, mixing, packing, search, simple8b, tallies, token_counts, token_files, tokens
 from tsrefinery.llm.main_text import main_text
 from tsrefinery.llm.tokens import PieceEncoder, tokenizer_path
 
@@ -223,3 +223,32 @@ def test_a_task_answers_each_query_once_from_all_its_shards(spark, monkeypatch,
         batches = search._searcher(str(tmp_path / "queries"), 5, 4.5)(iter([docs]))
         answers.append(sorted((*row.values(),) for row in pa.Table.from_batches(batches).to_pylist()))
     assert answers[0] == answers[1] and len(answers[0]) == 100
+
+
+def test_common_pieces_stay_remembered(monkeypatch):
+    # Made-up words: a few common ones, and new ones in every text.
+    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 100)
+    path = tokenizer_path("byte_bpe_50k.json")
+    whole = Tokenizer.from_file(path)
+    for encoder in (PieceEncoder(path), token_counts.PieceCounter(path)):
+        for start in range(0, 600, 60):
+            texts = [f" the and of word{n}" for n in range(start, start + 60)]
+            assert encoder.encode(texts)[1].tolist() == [len(whole.encode(text, add_special_tokens=False).ids) for text in texts]
+            assert len(encoder.numbers) <= 200 and encoder.numbers[" the"] == 0
+
+
+def test_packing_encodes_few_texts_at_a_time():
+    encoder = PieceEncoder(tokenizer_path("byte_bpe_50k.json"))
+    asked = []
+
+    class Watched:
+        def encode(self, texts):
+            asked.append(len(texts))
+            return encoder.encode(texts)
+
+    texts = [None, "", *(f"text {n}" for n in range(1998))]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(2000), pa.int64()), "text": texts})
+    [(doc_ids, ids, lengths)] = packing._portions(batch, Watched(), 1)
+    want, want_lengths = encoder.encode(texts)
+    assert max(asked) <= 250 and doc_ids == [*range(2000)]
+    assert lengths.tolist() == (want_lengths + 1).tolist() and ids[ids != 1].tolist() == want[want != 1].tolist()

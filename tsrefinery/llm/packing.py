@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tsrefinery.llm.tokens import ids_crc32, piece_encoder, tokenizer_path, with_end
+from tsrefinery.llm.tokens import PieceEncoder, ids_crc32, piece_encoder, tokenizer_path, with_end
 
 #: Price, in tokens of padding, of a cut after a sentence and of one inside a sentence.
 SENTENCE_CUT, INNER_CUT = 4, 16
@@ -25,6 +25,8 @@ SENTENCE_CUT, INNER_CUT = 4, 16
 INNER_STEP = 64
 #: Ids whose cuts are chosen together; it bounds the memory of a task.
 STREAM_IDS = 1 << 20
+#: Texts encoded together.
+TEXTS = 250
 
 PIECES = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"""
 
@@ -102,16 +104,28 @@ def _pieces(
     encoder, ends_sentence = piece_encoder(path), sentence_ends(path)
     packer = _Packer(length, ends_sentence, TaskContext.get().partitionId() << 40)
     for batch in batches:
-        ids, lengths = with_end(*encoder.encode(batch["text"].to_pylist()), end_id)
-        upto, row, doc_ids = np.cumsum(lengths), 0, batch["doc_id"].to_pylist()
-        while row < len(lengths):
-            first = upto[row] - lengths[row]
-            last = max(row + 1, int(np.searchsorted(upto, first + STREAM_IDS, side="right")))
-            yield packer.add(ids[first : upto[last - 1]], doc_ids[row:last], lengths[row:last])
-            row = last
+        for doc_ids, ids, lengths in _portions(batch, encoder, end_id):
+            yield packer.add(ids, doc_ids, lengths)
     yield packer.finish()
 
 
+def _portions(
+    batch: pa.RecordBatch, encoder: PieceEncoder, end_id: int
+) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
+    """Documents of a batch with their ids, as many together as have STREAM_IDS ids, or one that has more."""
+    ids, lengths, row = np.zeros(0, np.uint32), np.zeros(0, np.int64), 0
+    for at in range(0, len(batch), TEXTS):
+        new_ids, new_lengths = with_end(*encoder.encode(batch["text"].slice(at, TEXTS).to_pylist()), end_id)
+        ids, lengths = np.concatenate([ids, new_ids]), np.concatenate([lengths, new_lengths])
+        while len(lengths):
+            upto = np.cumsum(lengths)
+            n = max(1, int(np.searchsorted(upto, STREAM_IDS, side="right")))
+            if n == len(lengths) and row + n < len(batch):
+                break  # the next texts may belong to it
+            yield batch["doc_id"].slice(row, n).to_pylist(), ids[: upto[n - 1]], lengths[:n]
+            ids, lengths, row = ids[upto[n - 1] :], lengths[n:], row + n
+
+
 class _Packer:
     """Packs the stream of one task; holds back the end of what it has seen until more follows."""
 

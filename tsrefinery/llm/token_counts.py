@@ -36,6 +36,11 @@ class PieceCounter(PieceEncoder):
         lengths[rest] = self._ids_of([pieces[k] for k in rest])[1]
         self.ids = np.concatenate([self.ids, lengths.astype(np.uint32)])
 
+    def _keep_first(self, n: int) -> None:
+        lengths = self.ids[:n]
+        super()._keep_first(n)
+        self.ids = lengths
+
     def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         which, counts = self._numbers_of(texts)
         upto = np.concatenate([[0], np.cumsum(self.ids[which], dtype=np.int64)])

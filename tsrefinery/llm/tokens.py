@@ -31,8 +31,8 @@ FINE_BARE_PIECE = re.compile(f"[^{WHITE_SPACE}.,]+|[.,][^{WHITE_SPACE}]*")
 #: İ is no such letter here: lower-cased, it ends in a combining mark.
 NO_CUT = re.compile(f"[^a-zA-Z0-9À-ÖØ-öø-įı-ɏ{WHITE_SPACE}.,][.,]")
 
-#: Remembered pieces per process; beyond them the memory starts afresh, which costs time only.
-REMEMBERED_PIECES = 1_500_000
+#: Remembered pieces per process; beyond them the later half is forgotten, which costs time only.
+REMEMBERED_PIECES = 500_000
 
 #: Characters looked at together, which bounds memory whatever the texts' lengths.
 PORTION = 1_000_000
@@ -63,14 +63,17 @@ class PieceEncoder:
         plain = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("a", " \t\n a", "a  ")]
         bare = plain.count(plain[0]) == len(plain)
         self.piece, self.fine_piece = (BARE_PIECE, FINE_BARE_PIECE) if bare else (PIECE, FINE_PIECE)
-        self._forget()
-
-    def _forget(self) -> None:
         #: A piece not seen before gets the next number as it is looked up.
         self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _keep_first(self, n: int) -> None:
+        """Forget all but the first `n` pieces; common words are among the first that texts bring."""
+        self.numbers = defaultdict(count(n).__next__, islice(self.numbers.items(), n))
+        self.starts = self.starts[: n + 1]
+        self.ids = self.ids[: self.starts[-1]]
+
     def _ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces one after another, and their number per piece."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -105,7 +108,7 @@ class PieceEncoder:
         lengths, found = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)]
         for rows, parts in _portions(texts):
             if len(self.numbers) > REMEMBERED_PIECES:
-                self._forget()
+                self._keep_first(REMEMBERED_PIECES // 2)
             ids, counts = self._look_up(parts)
             found.append(ids)
             np.add.at(lengths, rows, counts)
