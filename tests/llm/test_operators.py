@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -252,3 +253,17 @@ def test_packing_encodes_few_texts_at_a_time():
     want, want_lengths = encoder.encode(texts)
     assert max(asked) <= 250 and doc_ids == [*range(2000)]
     assert lengths.tolist() == (want_lengths + 1).tolist() and ids[ids != 1].tolist() == want[want != 1].tolist()
+
+
+def test_an_index_takes_little_more_memory_than_its_words():
+    # Made-up documents of random words.
+    pick = np.random.default_rng(3)
+    texts = [" ".join(map(str, pick.integers(0, 50_000, 400))) for _ in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(4000), pa.int64()), "text": texts})
+    tracemalloc.start()
+    try:
+        [(_, _, index)] = search._shards(iter([batch]), 400.0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 * len(index.documents)
